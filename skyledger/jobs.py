@@ -358,3 +358,24 @@ def replay_crawl_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return replay(spark, _obs(spark, data_dir), TB.read_fetch_results(spark, data_dir),
                   _run_dir(spark, "replay_crawl_runs"))
+
+
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the fetch log into a fresh history store; returns each key's origin afterwards.
+
+    Output: ``province_name``, ``ts``, ``origin`` (``stored`` or ``fetched``)
+    and ``source_id`` (``ingest_seq`` or ``fetch_id``), as the batch merge of
+    committed valid answers gives.
+    """
+    from .streaming.ingest import seed_history, start_ingest_stream
+
+    run = _run_dir(spark, "ingest_stream")
+    seed_history(_obs(spark, data_dir), run + "/history")
+    q = start_ingest_stream(spark, data_dir, run + "/history", run + "/checkpoint", glob=f"{TB.FETCH_RESULTS}.parquet")
+    q.awaitTermination()
+    out = spark.read.parquet(run + "/history")
+    return out.select(
+        "province_name", "ts",
+        F.when(F.col("fetch_id").isNull(), F.lit(I.STORED)).otherwise(F.lit(I.FETCHED)).alias("origin"),
+        F.coalesce(F.col("ingest_seq"), F.col("fetch_id")).alias("source_id"),
+    )

@@ -179,7 +179,7 @@ def new_rows(history_keys: DataFrame, increment: DataFrame) -> DataFrame:
         F.col("position").alias("position"), *[F.col(c) for c in carry])).alias("_c"))
     fresh = firsts.join(history_keys.select(*KEY), KEY, "left_anti")
     return fresh.select(S.PROVINCE, *[F.col("_c")[c].alias(c) for c in carry], S.TS,
-                        F.col("_c.fetch_id").alias("fetch_id"))
+                        F.lit(None).cast("long").alias(ARRIVAL), F.col("_c.fetch_id").alias("fetch_id"))
 
 
 def fetch_status_summary(fetch_results: DataFrame) -> DataFrame:
