@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from .. import schema as S
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Text is kept byte for byte: Spark trims surrounding spaces of CSV values unless told not to.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def to_interchange(history: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def labelled_schema() -> T.StructType:
 
 def write_history_csv(history: DataFrame, path: str, mode: str = "error", max_records: int | None = None) -> None:
     """Writes the history as headered UTF-8 CSV parts, at most ``max_records`` rows per file."""
-    w = to_interchange(history).write.mode(mode).option("header", True).option("encoding", "UTF-8")
+    w = to_interchange(history).write.mode(mode).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES)
     if max_records:
         w = w.option("maxRecordsPerFile", int(max_records))
     w.csv(path)
@@ -42,7 +44,7 @@ def write_history_csv(history: DataFrame, path: str, mode: str = "error", max_re
 
 def read_history_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Reads interchange CSV back: ASCII names, time text in ``obs_time``, file in ``_path``."""
-    df = (spark.read.schema(labelled_schema()).option("header", True).option("encoding", "UTF-8")
+    df = (spark.read.schema(labelled_schema()).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES)
           .option("enforceSchema", False).csv(paths))
     back = {S.CSV_LABELS[c]: c for c in S.HISTORY_COLUMNS}
     cols = [F.col(f"`{label}`").alias("obs_time" if name == S.TS else name) for label, name in back.items()]

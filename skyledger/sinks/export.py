@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .csv import KEEP_SPACES
 from .mart_store import DATE_DIM, FACTS, LOCATION_DIM, MONTHLY, RAINFALL, TRENDS, Mart
 
 # Published objects, in publishing order, with their descriptions.
@@ -39,14 +40,14 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "parquet":
         w.parquet(path)
     else:
-        w.option("header", True).option("encoding", "UTF-8").csv(path)
+        w.option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
     """Reads one exported object back (CSV with the object's schema)."""
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path)
 
 
 def export_mart(spark: SparkSession, mart: Mart, root: str, fmt: str = "parquet",
