@@ -46,22 +46,19 @@ def date_dim(clean: DataFrame) -> DataFrame:
     return dates.select("date_key", *calendar_parts("date_key"))
 
 
-def daily_facts(clean: DataFrame, locations: DataFrame | None = None) -> DataFrame:
-    """Per place and day: ten measures and the number of hourly rows.
+def daily_aggregates(clean: DataFrame) -> DataFrame:
+    """Per place and day: the ten measures and the row count, without the place id.
 
     Inputs narrow to 32-bit float first (the code to int); averages and sums are
     doubles, extremes stay float, and an empty result defaults to 0. The daily
     extremes come from the day's reported maximum and minimum columns, not from
-    the hourly readings. ``locations`` is the place dimension; without it, it is
-    built from ``clean``.
+    the hourly readings.
     """
-    if locations is None:
-        locations = location_dim(clean)
 
     def f(c: str):
         return F.col(c).cast("float")
 
-    grouped = clean.groupBy(F.to_date(S.TS).alias("date_key"), S.PROVINCE).agg(
+    return clean.groupBy(F.to_date(S.TS).alias("date_key"), S.PROVINCE).agg(
         F.coalesce(F.avg(f("temperature_2m")), F.lit(0.0)).alias("avg_temp_c"),
         F.coalesce(F.max(f("daily_temperature_2m_max")), F.lit(0.0).cast("float")).alias("max_temp_c"),
         F.coalesce(F.min(f("daily_temperature_2m_min")), F.lit(0.0).cast("float")).alias("min_temp_c"),
@@ -74,7 +71,31 @@ def daily_facts(clean: DataFrame, locations: DataFrame | None = None) -> DataFra
         F.coalesce(F.max(F.col("daily_weather_code").cast("int")), F.lit(0)).alias("weather_code"),
         F.count(F.lit(1)).alias("record_count"),
     )
-    return attach_location(grouped, locations).select(*FACT_COLUMNS)
+
+
+def location_dim_from_days(days: DataFrame) -> DataFrame:
+    """The place dimension from daily aggregates or facts: the same places and row counts."""
+    counts = days.groupBy(S.PROVINCE).agg(F.sum("record_count").cast("long").alias("record_count"))
+    w = Window.orderBy(F.asc_nulls_last(S.PROVINCE))
+    return counts.select(F.row_number().over(w).cast("long").alias("location_id"), S.PROVINCE, "record_count")
+
+
+def date_dim_from_days(days: DataFrame) -> DataFrame:
+    """The calendar dimension from daily aggregates or facts: their distinct dates."""
+    return days.select("date_key").distinct().select("date_key", *calendar_parts("date_key"))
+
+
+def daily_facts(clean: DataFrame, locations: DataFrame | None = None) -> DataFrame:
+    """Per place and day: ten measures, the place id and the number of hourly rows.
+
+    The history is grouped once; without ``locations`` the place dimension is
+    derived from that grouped result (one row per place and day), so the
+    history is not scanned a second time.
+    """
+    days = daily_aggregates(clean)
+    if locations is None:
+        locations = location_dim_from_days(days)
+    return attach_location(days, locations).select(*FACT_COLUMNS)
 
 
 def attach_location(df: DataFrame, locations: DataFrame) -> DataFrame:

@@ -98,13 +98,12 @@ def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing
     existed = keep_existing and _exists(spark, raw_path)
     clean.write.mode(mode).parquet(raw_path)
     raw = spark.read.parquet(raw_path)
-    loc = M.location_dim(raw)
-    loc.write.mode(mode).parquet(_path(root, LOCATION_DIM))
-    loc = spark.read.parquet(_path(root, LOCATION_DIM))
-    M.date_dim(raw).write.mode(mode).parquet(_path(root, DATE_DIM))
-    facts = M.daily_facts(raw, loc).withColumn("year", F.year("date_key"))
+    facts = M.daily_facts(raw).withColumn("year", F.year("date_key"))
     (facts.repartition("year").sortWithinPartitions("province_name", "date_key")
      .write.mode(mode).partitionBy("year").parquet(_path(root, FACTS)))
+    stored = spark.read.parquet(_path(root, FACTS))
+    M.location_dim_from_days(stored).write.mode(mode).parquet(_path(root, LOCATION_DIM))
+    M.date_dim_from_days(stored).write.mode(mode).parquet(_path(root, DATE_DIM))
     mart = open_mart(spark, root)
     if obs is not None and not existed:
         got = obs.get
