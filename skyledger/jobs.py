@@ -379,3 +379,26 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("fetch_id").isNull(), F.lit(I.STORED)).otherwise(F.lit(I.FETCHED)).alias("origin"),
         F.coalesce(F.col("ingest_seq"), F.col("fetch_id")).alias("source_id"),
     )
+
+
+def mart_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: raw rows, fact rows, places, first and last fact date of the mart."""
+    clean = clean_observations(_obs(spark, data_dir))
+    return M.mart_statistics(clean, M.daily_facts(clean))
+
+
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facts with both dimensions attached, the wide table a report tool models."""
+    clean = clean_observations(_obs(spark, data_dir))
+    facts = M.daily_facts(clean)
+    return M.star_join(facts, M.location_dim_from_days(facts), M.date_dim(clean))
+
+
+def export_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes only the daily fact table as Parquet; status of that one object."""
+    from .sinks.export import EXPORT_OBJECTS, export_mart
+    from .sinks.mart_store import FACTS, write_mart
+
+    run = _run_dir(spark, "export_facts")
+    mart = write_mart(spark, _obs(spark, data_dir), run + "/mart")
+    return export_mart(spark, mart, run + "/exports", "parquet", objects=[o for o in EXPORT_OBJECTS if o[0] == FACTS])

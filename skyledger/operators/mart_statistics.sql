@@ -1,0 +1,8 @@
+-- Raw rows, fact rows, places, first and last fact date.
+WITH v AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') THEN TRY_CAST(replace(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), 'T', ' ') AS TIMESTAMP) END AS ts FROM observations),
+c AS (SELECT * FROM v WHERE ts IS NOT NULL)
+SELECT (SELECT count(*) FROM c) AS raw_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT province_name, CAST(ts AS DATE) FROM c)) AS fact_rows,
+       (SELECT count(DISTINCT province_name) FROM c) AS provinces,
+       (SELECT min(CAST(ts AS DATE)) FROM c) AS first_date,
+       (SELECT max(CAST(ts AS DATE)) FROM c) AS last_date
