@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 # Shape of a valid day text, as in the daily arrays of an archive answer.
 LOCAL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Surrounding white space.
-EDGE_SPACE = r"^\s+|\s+$"
+# White space characters trimmed from both ends of a text (Java's \\s set).
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """Text without leading or trailing white space of any kind."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def local_time(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def local_time(c: Column | str) -> Column:
     t = trimmed(c)
     return F.when(
         t.rlike(LOCAL_TIME_PATTERN),
-        F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"),
+        F.translate(t, "T", " ").try_cast("timestamp_ntz"),
     )
 
 

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 
-ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 TIMEZONE = "Asia/Ho_Chi_Minh"
 MAX_ATTEMPTS = 6
 RETRY_STATUSES = (500, 502, 503, 504)
@@ -39,9 +38,13 @@ RESULT_SCHEMA = (
 
 
 class HttpTransport:
-    """Requests one block from the archive service over HTTPS; returns (http status, body)."""
+    """Requests one block from the archive service at ``url``; returns (http status, body).
 
-    def __init__(self, url: str = ARCHIVE_URL, timeout: float = 120.0):
+    Asks for the hourly and daily variables of the history in local time, with
+    temperatures in Celsius, wind in m/s and pressure in hPa.
+    """
+
+    def __init__(self, url: str, timeout: float = 120.0):
         self.url = url
         self.timeout = timeout
 
@@ -113,14 +116,14 @@ def _crawl(transport_factory, sleep, seed: int):
     return run
 
 
-def fetch_blocks(blocks: DataFrame, transport_factory: Callable[[], Callable] = HttpTransport,
+def fetch_blocks(blocks: DataFrame, transport_factory: Callable[[], Callable],
                  partitions: int | None = None, sleep: Callable[[float], None] = time.sleep,
                  seed: int = 0) -> DataFrame:
     """Requests every planned block; one output row per request made.
 
     All blocks of a place go to one task, in date order, because a place's
     crawl must stop at its first exhausted block. ``transport_factory`` builds
-    the transport once per task.
+    the transport once per task, e.g. ``lambda: HttpTransport(url)``.
     """
     n = partitions or blocks.sparkSession.sparkContext.defaultParallelism
     ordered = blocks.repartition(n, S.PROVINCE).sortWithinPartitions(S.PROVINCE, "block_start")
