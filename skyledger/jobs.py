@@ -269,16 +269,20 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_observations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated history as interchange CSV rows (labelled columns, time as text)."""
+    from .operators.clean import sorted_history
     from .sinks.csv import to_interchange
 
-    return to_interchange(H.deduplicated_history(_obs(spark, data_dir)))
+    return to_interchange(sorted_history(H.deduplicated_history(_obs(spark, data_dir))))
 
 
 def write_snapshot_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the deduplicated history as CSV chunks plus a manifest; one row per chunk."""
     from .sinks.chunks import write_snapshot_chunks as write_chunks
 
-    report, _ = write_chunks(spark, H.deduplicated_history(_obs(spark, data_dir)), _run_dir(spark, "snapshot"))
+    from .operators.clean import sorted_history
+
+    history = sorted_history(H.deduplicated_history(_obs(spark, data_dir)))
+    report, _ = write_chunks(spark, history, _run_dir(spark, "snapshot"))
     return report
 
 

@@ -81,3 +81,12 @@ def clean_observations(observations: DataFrame, fill: float | None = 0, text_col
     else:
         base = observations.select(*extra, *cols, S.TS)
     return fill_numeric(base.where(F.col(S.TS).isNotNull()), fill)
+
+
+def sorted_history(df: DataFrame) -> DataFrame:
+    """The history ordered by place, then time, nulls last, for ordered output only.
+
+    A global sort range-partitions on both columns, so one hot place spreads
+    over many tasks instead of landing in one.
+    """
+    return df.orderBy(F.asc_nulls_last(S.PROVINCE), F.asc_nulls_last(S.TS))

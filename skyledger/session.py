@@ -11,7 +11,6 @@ run (or the plan being written) still reads.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -87,12 +86,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         ckpt = tempfile.mkdtemp(prefix="skyledger-ckpt-")
     sc.setCheckpointDir(ckpt)
     return sc.getCheckpointDir() or ckpt
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

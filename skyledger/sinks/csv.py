@@ -49,3 +49,22 @@ def read_history_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     back = {S.CSV_LABELS[c]: c for c in S.HISTORY_COLUMNS}
     cols = [F.col(f"`{label}`").alias("obs_time" if name == S.TS else name) for label, name in back.items()]
     return df.select(*cols, F.col("_metadata.file_path").alias("_path"))
+
+
+# CSV label of the place name column in the place list.
+LOCATION_LABEL = "Tinh_thanh"
+
+
+def write_locations_csv(locations: DataFrame, path: str, mode: str = "error") -> None:
+    """Writes the place list (name, lat, lon) as headered UTF-8 CSV."""
+    out = locations.select(F.col(S.PROVINCE).alias(LOCATION_LABEL), "lat", "lon")
+    out.write.mode(mode).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path)
+
+
+def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a place list CSV back as ``province_name``, ``lat``, ``lon``."""
+    schema = T.StructType([T.StructField(LOCATION_LABEL, T.StringType()), T.StructField("lat", T.DoubleType()),
+                           T.StructField("lon", T.DoubleType())])
+    df = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES)
+          .option("enforceSchema", False).csv(path))
+    return df.select(F.col(LOCATION_LABEL).alias(S.PROVINCE), "lat", "lon")

@@ -117,3 +117,18 @@ def test_derby_load_is_complete_and_keyed_reload_adds_nothing(spark, obs):
     n1 = J.load_new_keys(spark, keys, url, "keys", ["province_name", "ts"], props, dialect="derby")
     n2 = J.load_new_keys(spark, keys, url, "keys", ["province_name", "ts"], props, dialect="derby")
     assert n1 == keys.count() and n2 == 0
+
+
+def test_locations_csv_round_trip(spark, sf001, scratch):
+    from skyledger.sinks.csv import read_locations_csv, write_locations_csv
+
+    loc = TB.read_locations(spark, sf001)
+    write_locations_csv(loc, scratch + "/loc")
+    assert sorted(read_locations_csv(spark, scratch + "/loc").collect()) == sorted(loc.collect())
+
+
+def test_sorted_history_orders_place_then_time(spark, obs):
+    from skyledger.operators.clean import sorted_history
+
+    rows = [(r[0], r[1]) for r in sorted_history(H.deduplicated_history(obs)).select(S.PROVINCE, S.TS).collect()]
+    assert rows == sorted(rows)
