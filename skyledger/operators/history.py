@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.text import nfc
+from .mart import broadcast_if_small
 from ..functions.times import is_blank, local_time, trimmed
 
 KEY = [S.PROVINCE, S.TS]
@@ -205,11 +206,11 @@ def unknown_places(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """
     names = observations.groupBy(S.PROVINCE).agg(F.count(F.lit(1)).alias("rows"))
     listed = locations.select(S.PROVINCE).distinct()
-    unknown = names.join(F.broadcast(listed), S.PROVINCE, "left_anti")
+    unknown = names.join(broadcast_if_small(listed), S.PROVINCE, "left_anti")
     norm = listed.select(
         nfc(trimmed(S.PROVINCE)).alias("_norm"),
         F.col(S.PROVINCE).alias("close_match"),
     )
     matched = unknown.withColumn("_norm", nfc(trimmed(S.PROVINCE))).join(
-        F.broadcast(norm), "_norm", "left")
+        broadcast_if_small(norm), "_norm", "left")
     return matched.groupBy(S.PROVINCE, "rows").agg(F.min("close_match").alias("close_match"))

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.calendar import calendar_parts, round2
 
+# Largest estimated size of a dimension that is broadcast to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
 # Window length of the moving averages, in fact rows (not calendar days).
 MOVING_AVERAGE_ROWS = 30
 
@@ -98,31 +101,47 @@ def daily_facts(clean: DataFrame, locations: DataFrame | None = None) -> DataFra
     return attach_location(days, locations).select(*FACT_COLUMNS)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, an upper bound without running it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Marks a dimension for broadcast when its estimated size is within ``limit``.
+
+    A stored dimension is estimated from its files. A dimension derived in the
+    same plan is estimated from its inputs, which over-states it; it then
+    joins by shuffle, and adaptive execution may still broadcast it once its
+    real size is known.
+    """
+    return F.broadcast(dim) if estimated_bytes(dim) <= limit else dim
+
+
 def attach_location(df: DataFrame, locations: DataFrame) -> DataFrame:
-    """Left join of the place id by name; the place dimension is broadcast.
+    """Left join of the place id by name, broadcasting the place dimension when small.
 
     The dimension has one row per place (tens to a few thousand), a size that
-    does not grow with the history, so broadcasting it is always safe.
+    does not grow with the history.
     """
     dim = locations.select(S.PROVINCE, "location_id")
-    return df.join(F.broadcast(dim), S.PROVINCE, "left")
+    return df.join(broadcast_if_small(dim), S.PROVINCE, "left")
 
 
 def attach_calendar(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Left join of year, month and season by ``date_key``; the date dimension is broadcast.
+    """Left join of year, month and season by ``date_key``, broadcasting the date dimension when small.
 
     It has one row per observed calendar day, at most 366 per year of history.
     """
     dim = dates.select("date_key", "year", "month", "season")
-    return facts.join(F.broadcast(dim), "date_key", "left")
+    return facts.join(broadcast_if_small(dim), "date_key", "left")
 
 
 def star_join(facts: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
     """Facts with the place dimension's row count and every calendar part."""
     loc = locations.select("location_id", F.col("record_count").alias("place_record_count"))
     return (
-        facts.join(F.broadcast(loc), "location_id", "left")
-        .join(F.broadcast(dates), "date_key", "left")
+        facts.join(broadcast_if_small(loc), "location_id", "left")
+        .join(broadcast_if_small(dates), "date_key", "left")
     )
 
 
