@@ -187,9 +187,7 @@ def out_of_order_arrivals(observations: DataFrame, bucket: int = ARRIVAL_BUCKET)
     inside = rows.withColumn("_inside", F.max(S.TS).over(wi))
     joined = inside.join(before, [S.PROVINCE, "_bucket"], "left")
     prev_max = F.greatest(F.col("_before"), F.col("_inside"))
-    hours = F.floor(
-        (F.unix_micros(prev_max.cast("timestamp")) - F.unix_micros(F.col(S.TS).cast("timestamp"))) / 3_600_000_000
-    )
+    hours = F.timestamp_diff("HOUR", F.col(S.TS), prev_max)
     with_delay = joined.withColumn("delay", F.when(prev_max > F.col(S.TS), hours).cast("long"))
     return with_delay.groupBy(S.PROVINCE).agg(
         F.count(F.lit(1)).alias("rows"),
