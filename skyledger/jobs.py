@@ -406,3 +406,14 @@ def export_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, "export_facts")
     mart = write_mart(spark, _obs(spark, data_dir), run + "/mart")
     return export_mart(spark, mart, run + "/exports", "parquet", objects=[o for o in EXPORT_OBJECTS if o[0] == FACTS])
+
+
+def daily_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh over a stored, deduplicated history: seeds the store, appends new keys, rebuilds the mart."""
+    from .plans.refresh import refresh_store
+    from .streaming.ingest import seed_history
+
+    run = _run_dir(spark, "daily_refresh_incremental")
+    seed_history(_obs(spark, data_dir), run + "/store")
+    mart, _, _ = refresh_store(spark, run + "/store", TB.read_fetch_results(spark, data_dir), run)
+    return mart.report()

@@ -41,3 +41,19 @@ def test_refresh_raw_equals_merged_history(spark, sf001, scratch):
     assert counts["raw_weather"] == crawl_increment(obs, fr).count()
     assert all(r["status"] == "ok" for r in status.collect())
     assert counts["raw_weather"] >= H.deduplicate(obs).count()
+
+
+def test_store_refresh_equals_batch_merge_and_repeats_add_nothing(spark, sf001, scratch):
+    from skyledger.plans.refresh import refresh_store
+    from skyledger.streaming.ingest import seed_history
+
+    obs = TB.read_observations(spark, sf001)
+    fr = TB.read_fetch_results(spark, sf001)
+    seed_history(obs, scratch + "/store")
+    mart, status, added = refresh_store(spark, scratch + "/store", fr, scratch + "/r1")
+    store = spark.read.parquet(scratch + "/store").select("province_name", "ts")
+    batch = crawl_increment(obs, fr).select("province_name", "ts")
+    assert store.exceptAll(batch).count() == 0 and batch.exceptAll(store).count() == 0
+    assert mart.objects["raw_weather"].count() == batch.count()
+    _, _, again = refresh_store(spark, scratch + "/store", fr, scratch + "/r2")
+    assert again == 0 and added == batch.count() - H.deduplicate(obs).count()
