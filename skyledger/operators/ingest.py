@@ -63,9 +63,20 @@ def _first_exhausted(fetch_results: DataFrame) -> DataFrame:
         F.min(F.struct("requested_at", "fetch_id")).alias("_stop"))
 
 
-def with_commit_flag(fetch_results: DataFrame) -> DataFrame:
-    """Adds ``committed``: status ok and no earlier exhausted request in the same run and place."""
+def first_exhausted(fetch_results: DataFrame) -> DataFrame:
+    """Per run and place: ``_stop``, the (requested_at, fetch_id) of its first exhausted request."""
+    return _first_exhausted(fetch_results)
+
+
+def with_commit_flag(fetch_results: DataFrame, known_stops: DataFrame | None = None) -> DataFrame:
+    """Adds ``committed``: status ok and no earlier exhausted request in the same run and place.
+
+    ``known_stops`` adds stops seen before (same shape as :func:`first_exhausted`),
+    for records that arrive in several batches.
+    """
     stops = _first_exhausted(fetch_results)
+    if known_stops is not None:
+        stops = stops.unionByName(known_stops).groupBy("run_id", S.PROVINCE).agg(F.min("_stop").alias("_stop"))
     joined = fetch_results.join(stops, ["run_id", S.PROVINCE], "left")
     me = F.struct("requested_at", "fetch_id")
     before_stop = F.col("_stop").isNull() | (me < F.col("_stop"))
@@ -103,9 +114,9 @@ def skipped_blocks(fetch_results: DataFrame) -> DataFrame:
     return out.where(F.col("reason").isNotNull())
 
 
-def committed_increment(fetch_results: DataFrame) -> DataFrame:
+def committed_increment(fetch_results: DataFrame, known_stops: DataFrame | None = None) -> DataFrame:
     """Hourly rows of committed, valid answers (the rows a crawl run adds)."""
-    committed = commit_partial(fetch_results).select("fetch_id")
+    committed = with_commit_flag(fetch_results, known_stops).where(F.col("committed")).select("fetch_id")
     return attach_daily(fetch_results.join(committed, "fetch_id", "left_semi"))
 
 

@@ -6,7 +6,10 @@ the history store only the place-hours it lacks. The merge is an anti-join on
 the key, so it needs no streaming state, accepts backfills of any age, and a
 batch replayed after a failure adds nothing twice. Timestamps stay
 ``TIMESTAMP_NTZ`` (wall-clock), which is why no event-time watermark is used.
-A crawl run's records land together, so its commit rule sees the whole run.
+A run's records may land over several batches: the first exhausted request of
+each run and place is kept in a small stop table beside the store, so later
+batches of the run still commit nothing after it. An ok record requested after
+the stop but landing in an earlier batch than the stop cannot be held back.
 """
 
 from __future__ import annotations
@@ -30,12 +33,27 @@ def fetch_record_schema() -> T.StructType:
     ])
 
 
+def stops_path(history_path: str) -> str:
+    return history_path.rstrip("/") + "_stops"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def merge_batch(spark: SparkSession, records: DataFrame, history_path: str) -> int:
-    """Appends the new place-hours of one batch of fetch records; returns rows appended."""
-    existing = spark.read.parquet(history_path).select(*H.KEY)
-    fresh = I.new_rows(existing, I.committed_increment(records))
+    """Appends the new place-hours of one batch of fetch records; returns rows appended.
+
+    The batch's stops are stored first, so a replayed batch sees them too.
+    """
     from pyspark.sql import Observation
 
+    stops_at = stops_path(history_path)
+    I.first_exhausted(records).write.mode("append").parquet(stops_at)
+    known = spark.read.parquet(stops_at) if _exists(spark, stops_at) else None
+    existing = spark.read.parquet(history_path).select(*H.KEY)
+    fresh = I.new_rows(existing, I.committed_increment(records, known))
     obs = Observation("stream_batch")
     fresh = fresh.observe(obs, F.count(F.lit(1)).alias("rows"))
     fresh.write.mode("append").parquet(history_path)
@@ -43,11 +61,13 @@ def merge_batch(spark: SparkSession, records: DataFrame, history_path: str) -> i
 
 
 def start_ingest_stream(spark: SparkSession, landing: str, history_path: str, checkpoint: str,
-                        glob: str | None = None, available_now: bool = True):
+                        glob: str | None = None, available_now: bool = True, files_per_batch: int | None = None):
     """Starts the stream from ``landing`` into ``history_path``; returns the running query."""
     reader = spark.readStream.schema(fetch_record_schema())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.parquet(landing)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:

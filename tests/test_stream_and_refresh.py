@@ -57,3 +57,17 @@ def test_store_refresh_equals_batch_merge_and_repeats_add_nothing(spark, sf001,
     assert mart.objects["raw_weather"].count() == batch.count()
     _, _, again = refresh_store(spark, scratch + "/store", fr, scratch + "/r2")
     assert again == 0 and added == batch.count() - H.deduplicate(obs).count()
+
+
+def test_stream_over_many_small_batches_equals_batch(spark, sf001, scratch):
+    """Each crawl run lands as its own files and the stream takes one file per batch."""
+    obs = TB.read_observations(spark, sf001)
+    fr = TB.read_fetch_results(spark, sf001)
+    fr.repartition(4, "fetch_id").write.partitionBy("run_id").parquet(scratch + "/landing")
+    landed = spark.read.parquet(scratch + "/landing")
+    seed_history(obs, scratch + "/h")
+    q = start_ingest_stream(spark, scratch + "/landing", scratch + "/h", scratch + "/ck", files_per_batch=1)
+    q.awaitTermination()
+    streamed = spark.read.parquet(scratch + "/h").select("province_name", "ts")
+    batch = crawl_increment(obs, landed.select(*fr.columns)).select("province_name", "ts")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
