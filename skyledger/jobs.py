@@ -409,11 +409,19 @@ def export_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refresh over a stored, deduplicated history: seeds the store, appends new keys, rebuilds the mart."""
+    """The refresh over a stored, deduplicated history and an existing mart.
+
+    Seeds the store with the stored first arrivals and builds the mart on it,
+    then appends the crawl's new keys to both, re-aggregating only the years
+    they touch. Returns the mart objects with their row counts.
+    """
     from .plans.refresh import refresh_store
+    from .sinks.mart_store import write_mart
     from .streaming.ingest import seed_history
 
     run = _run_dir(spark, "daily_refresh_incremental")
     seed_history(_obs(spark, data_dir), run + "/store")
-    mart, _, _ = refresh_store(spark, run + "/store", TB.read_fetch_results(spark, data_dir), run)
+    write_mart(spark, spark.read.parquet(run + "/store"), run + "/mart")
+    mart, _, _ = refresh_store(spark, run + "/store", TB.read_fetch_results(spark, data_dir), run + "/refresh",
+                               mart_root=run + "/mart")
     return mart.report()

@@ -9,6 +9,7 @@ replaces the stored tables; ``keep_existing=True`` keeps what is there.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def _path(root: str, name: str) -> str:
 
 def open_mart(spark: SparkSession, root: str, register_views: bool = True) -> Mart:
     """Opens a stored mart read-only and defines the summary views over its facts."""
-    raw = spark.read.parquet(_path(root, RAW))
+    raw = spark.read.parquet(_path(root, RAW)).select(*S.HISTORY_COLUMNS)
     loc = spark.read.parquet(_path(root, LOCATION_DIM))
     dates = spark.read.parquet(_path(root, DATE_DIM))
     facts = spark.read.parquet(_path(root, FACTS)).select(*M.FACT_COLUMNS)
@@ -77,6 +78,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _write_raw(clean: DataFrame, path: str, mode: str) -> None:
+    """Stores clean rows partitioned by year of their time, sorted by place and time in each file."""
+    (clean.withColumn("year", F.year(S.TS)).sortWithinPartitions("year", S.PROVINCE, S.TS)
+     .write.mode(mode).partitionBy("year").parquet(path))
+
+
+def _write_facts(facts: DataFrame, path: str, mode: str) -> None:
+    """Stores facts partitioned by year, sorted by place and date inside each file.
+
+    Facts hold one row per place and day, so a year's facts (places times 366
+    rows) fit one task.
+    """
+    (facts.withColumn("year", F.year("date_key")).repartition("year")
+     .sortWithinPartitions("year", "province_name", "date_key")
+     .write.mode(mode).partitionBy("year").parquet(path))
+
+
+def _write_dims(spark: SparkSession, root: str, mode: str) -> None:
+    """Both dimensions from the stored facts (one row per place and day)."""
+    stored = spark.read.parquet(_path(root, FACTS))
+    M.location_dim_from_days(stored).write.mode(mode).parquet(_path(root, LOCATION_DIM))
+    M.date_dim_from_days(stored).write.mode(mode).parquet(_path(root, DATE_DIM))
+
+
 def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing: bool = False,
                fill: float | None = 0) -> Mart:
     """Cleans ``history`` and stores the mart under ``root``; returns it opened.
@@ -96,16 +121,62 @@ def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing
         clean = C.fill_numeric(history.where(F.col("ts").isNotNull()).select(*S.HISTORY_COLUMNS), fill)
     raw_path = _path(root, RAW)
     existed = keep_existing and _exists(spark, raw_path)
-    clean.write.mode(mode).parquet(raw_path)
-    raw = spark.read.parquet(raw_path)
-    facts = M.daily_facts(raw).withColumn("year", F.year("date_key"))
-    (facts.repartition("year").sortWithinPartitions("province_name", "date_key")
-     .write.mode(mode).partitionBy("year").parquet(_path(root, FACTS)))
-    stored = spark.read.parquet(_path(root, FACTS))
-    M.location_dim_from_days(stored).write.mode(mode).parquet(_path(root, LOCATION_DIM))
-    M.date_dim_from_days(stored).write.mode(mode).parquet(_path(root, DATE_DIM))
+    _write_raw(clean, raw_path, mode)
+    raw = spark.read.parquet(raw_path).select(*S.HISTORY_COLUMNS)
+    _write_facts(M.daily_facts(raw), _path(root, FACTS), mode)
+    _write_dims(spark, root, mode)
     mart = open_mart(spark, root)
     if obs is not None and not existed:
         got = obs.get
         mart.rows_read, mart.rows_dropped = int(got.get("rows_read", 0)), int(got.get("rows_dropped", 0))
     return mart
+
+
+def append_to_mart(spark: SparkSession, root: str, new_rows: DataFrame, fill: float | None = 0) -> Mart:
+    """Adds new history rows to a stored mart, recomputing facts only for the years they touch.
+
+    ``new_rows`` are history rows with ``ts`` whose keys the mart lacks. They
+    are cleaned and appended to the raw table; the facts of every year that
+    received rows are recomputed from that year's raw rows alone (partition
+    pruning) and replace just those year folders; the two small dimensions
+    are rebuilt from the facts. A new place shifts every place id, so it
+    makes the facts of all years be recomputed.
+    """
+    clean = C.fill_numeric(new_rows.where(F.col(S.TS).isNotNull()).select(*S.HISTORY_COLUMNS), fill)
+    raw_path, facts_path = _path(root, RAW), _path(root, FACTS)
+    batch = uuid.uuid4().hex[:12]
+    staged = f"{root.rstrip('/')}/_incoming/{batch}"
+    clean.withColumn("year", F.year(S.TS)).write.mode("error").parquet(staged)
+    incoming = spark.read.parquet(staged)
+    years = [r["year"] for r in incoming.select("year").distinct().collect()]
+    known = spark.read.parquet(_path(root, LOCATION_DIM)).select(S.PROVINCE)
+    new_places = incoming.select(S.PROVINCE).distinct().join(known, S.PROVINCE, "left_anti").limit(1).count() > 0
+    _write_raw(incoming.drop("year"), raw_path, "append")
+    raw = spark.read.parquet(raw_path)
+    if new_places:
+        _write_facts(M.daily_facts(raw.select(*S.HISTORY_COLUMNS)), facts_path, "overwrite")
+    elif years:
+        dim = spark.read.parquet(_path(root, LOCATION_DIM))
+        touched = raw.where(F.col("year").isin(*years)).select(*S.HISTORY_COLUMNS)
+        conf = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(conf)
+        spark.conf.set(conf, "dynamic")
+        try:
+            _write_facts(M.daily_facts(touched, dim), facts_path, "overwrite")
+        finally:
+            spark.conf.set(conf, before)
+    _rebuild_dims(spark, root, f"{root.rstrip('/')}/_dims/{batch}")
+    return open_mart(spark, root)
+
+
+def _rebuild_dims(spark: SparkSession, root: str, tmp: str) -> None:
+    """Rebuilds both dimensions from the facts through a staging folder.
+
+    The place dimension is also read by the fact refresh, so it is written
+    aside first and then copied over, never overwritten by a plan reading it.
+    """
+    stored = spark.read.parquet(_path(root, FACTS))
+    M.location_dim_from_days(stored).write.mode("error").parquet(f"{tmp}/{LOCATION_DIM}")
+    M.date_dim_from_days(stored).write.mode("error").parquet(f"{tmp}/{DATE_DIM}")
+    for name in (LOCATION_DIM, DATE_DIM):
+        spark.read.parquet(f"{tmp}/{name}").write.mode("overwrite").parquet(_path(root, name))

@@ -71,3 +71,21 @@ def test_stream_over_many_small_batches_equals_batch(spark, sf001, scratch):
     streamed = spark.read.parquet(scratch + "/h").select("province_name", "ts")
     batch = crawl_increment(obs, landed.select(*fr.columns)).select("province_name", "ts")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_incremental_mart_equals_full_rebuild(spark, sf001, scratch):
+    from skyledger.plans.refresh import refresh_store
+    from skyledger.sinks.mart_store import write_mart
+    from skyledger.streaming.ingest import seed_history
+
+    obs = TB.read_observations(spark, sf001)
+    fr = TB.read_fetch_results(spark, sf001)
+    seed_history(obs, scratch + "/store")
+    write_mart(spark, spark.read.parquet(scratch + "/store"), scratch + "/mart")
+    mart, _, added = refresh_store(spark, scratch + "/store", fr, scratch + "/run", mart_root=scratch + "/mart")
+    assert added > 0
+    full = write_mart(spark, spark.read.parquet(scratch + "/store"), scratch + "/full")
+    for name in ("raw_weather", "location_dim", "date_dim", "weather_daily_facts", "rainfall_patterns"):
+        a, b = mart.objects[name], full.objects[name]
+        assert a.count() == b.count(), name
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
