@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ["skyledger.operators", "skyledger.sources", "skyledger.sinks", "skyledger.plans"]
+_PACKAGES = ["skyledger.operators", "skyledger.sources", "skyledger.sinks", "skyledger.plans", "skyledger.streaming"]
 
 
 def all_expected_sql() -> dict[str, str]:
