@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of a valid local time once trimmed; the calendar check is the cast.
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+# Shape of a valid local time, white space around it allowed; the calendar check is the cast.
+LOCAL_TIME_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\s*$"
 # Shape of a valid day text, as in the daily arrays of an archive answer.
-LOCAL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LOCAL_DATE_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"
 # White space characters trimmed from both ends of a text (Java's \\s set).
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -32,18 +32,20 @@ def trimmed(c: Column | str) -> Column:
 
 
 def local_time(c: Column | str) -> Column:
-    """The valid local time a text names, as TIMESTAMP_NTZ, else null."""
-    t = trimmed(c)
-    return F.when(
-        t.rlike(LOCAL_TIME_PATTERN),
-        F.translate(t, "T", " ").try_cast("timestamp_ntz"),
-    )
+    """The valid local time a text names, as TIMESTAMP_NTZ, else null.
+
+    One regular expression checks the shape; Spark's cast then trims the
+    surrounding white space, accepts the ``T`` and rejects impossible dates
+    and hours, so the text is scanned by one pattern per row only.
+    """
+    c = _col(c)
+    return F.when(c.rlike(LOCAL_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def local_date(c: Column | str) -> Column:
     """The real calendar day a ``YYYY-MM-DD`` text names, else null."""
-    t = trimmed(c)
-    return F.when(t.rlike(LOCAL_DATE_PATTERN), t.try_cast("date"))
+    c = _col(c)
+    return F.when(c.rlike(LOCAL_DATE_PATTERN), c.try_cast("date"))
 
 
 def is_blank(c: Column | str) -> Column:

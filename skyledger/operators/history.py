@@ -45,6 +45,9 @@ def first_arrivals(rows: DataFrame, key: list[str] = KEY, order: str = ARRIVAL,
     """
     if keep is None:
         keep = [c for c in rows.columns if c not in key and c != order]
+    if not keep:
+        agg = rows.groupBy(*key).agg(F.min(order).alias(order), F.count(F.lit(1)).alias("copies"))
+        return agg.select(*key, order, "copies")
     first = F.min(F.struct(F.col(order).alias(order), *[F.col(c) for c in keep])).alias("_first")
     agg = rows.groupBy(*key).agg(first, F.count(F.lit(1)).alias("copies"))
     return agg.select(*key, *[F.col("_first")[c].alias(c) for c in [order, *keep]], "copies")
