@@ -68,17 +68,20 @@ def deduplicated_history(observations: DataFrame) -> DataFrame:
 def history_summary(observations: DataFrame) -> DataFrame:
     """Per place: first and last hour, rows, distinct hours and days, repeated rows.
 
-    Distinct counts are exact: hours are first reduced per (place, hour), so the
-    second aggregate sees each hour once.
+    Distinct counts are exact and need no distinct aggregate: rows roll up
+    to (place, hour), then to (place, day), then to the place, each step a
+    partial aggregate over the one before.
     """
     per_hour = valid_rows(observations).groupBy(S.PROVINCE, S.TS).agg(F.count(F.lit(1)).alias("n"))
-    per_day = per_hour.withColumn("d", F.to_date(S.TS))
+    per_day = per_hour.groupBy(S.PROVINCE, F.to_date(S.TS).alias("d")).agg(
+        F.min(S.TS).alias("first_ts"), F.max(S.TS).alias("last_ts"),
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("hours"))
     out = per_day.groupBy(S.PROVINCE).agg(
-        F.min(S.TS).alias("first_ts"),
-        F.max(S.TS).alias("last_ts"),
-        F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_hours"),
-        F.count_distinct("d").alias("distinct_days"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("hours").cast("long").alias("distinct_hours"),
+        F.count(F.lit(1)).alias("distinct_days"),
     )
     return out.withColumn("repeated_rows", F.col("rows") - F.col("distinct_hours"))
 
