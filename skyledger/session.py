@@ -1,6 +1,6 @@
 """Session settings and the shared folders that jobs write to.
 
-Jobs that store tables, exports or checkpoints need a folder every executor can
+Jobs that store tables or exports need a folder every executor can
 reach. They use, in this order, the ``spark.skyledger.output.dir`` setting or a
 ``skyledger`` folder under ``spark.checkpoint.dir``. Only a local-mode session
 without either falls back to a fresh folder under the system temporary folder.
@@ -73,16 +73,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: the cluster's folder, else a local one."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    ckpt = _conf(spark, CHECKPOINT_DIR_CONF)
-    if not ckpt:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
-        ckpt = tempfile.mkdtemp(prefix="skyledger-ckpt-")
-    sc.setCheckpointDir(ckpt)
-    return sc.getCheckpointDir() or ckpt
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its Hadoop file system (local, HDFS, object stores)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..session import path_exists
 from ..operators import clean as C
 from ..operators import mart as M
 
@@ -73,11 +74,6 @@ def open_mart(spark: SparkSession, root: str, register_views: bool = True) -> Ma
     return Mart(root=root, objects=objects)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write_raw(clean: DataFrame, path: str, mode: str) -> None:
     """Stores clean rows partitioned by year of their time, sorted by place and time in each file."""
     (clean.withColumn("year", F.year(S.TS)).sortWithinPartitions("year", S.PROVINCE, S.TS)
@@ -120,7 +116,7 @@ def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing
         obs = None
         clean = C.fill_numeric(history.where(F.col("ts").isNotNull()).select(*S.HISTORY_COLUMNS), fill)
     raw_path = _path(root, RAW)
-    existed = keep_existing and _exists(spark, raw_path)
+    existed = keep_existing and path_exists(spark, raw_path)
     _write_raw(clean, raw_path, mode)
     raw = spark.read.parquet(raw_path).select(*S.HISTORY_COLUMNS)
     _write_facts(M.daily_facts(raw), _path(root, FACTS), mode)

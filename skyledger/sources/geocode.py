@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..session import path_exists
 
 COUNTRY_SUFFIX = ", Vietnam"
 
@@ -38,9 +39,7 @@ def unresolved_names(names: DataFrame, gazetteer: DataFrame, suffix: str = COUNT
 
 def resolve_locations(spark: SparkSession, names: DataFrame, gazetteer: DataFrame, saved_path: str) -> DataFrame:
     """Geocoded places, reusing the result saved at ``saved_path`` when one exists."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(saved_path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if path_exists(spark, saved_path):
         return spark.read.parquet(saved_path)
     geocode_locations(names, gazetteer).write.mode("error").parquet(saved_path)
     return spark.read.parquet(saved_path)

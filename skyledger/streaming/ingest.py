@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import history as H
+from ..session import path_exists
 from ..operators import ingest as I
 
 
@@ -37,11 +38,6 @@ def stops_path(history_path: str) -> str:
     return history_path.rstrip("/") + "_stops"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_batch(spark: SparkSession, records: DataFrame, history_path: str) -> int:
     """Appends the new place-hours of one batch of fetch records; returns rows appended.
 
@@ -51,7 +47,7 @@ def merge_batch(spark: SparkSession, records: DataFrame, history_path: str) -> i
 
     stops_at = stops_path(history_path)
     I.first_exhausted(records).write.mode("append").parquet(stops_at)
-    known = spark.read.parquet(stops_at) if _exists(spark, stops_at) else None
+    known = spark.read.parquet(stops_at) if path_exists(spark, stops_at) else None
     existing = spark.read.parquet(history_path).select(*H.KEY)
     fresh = I.new_rows(existing, I.committed_increment(records, known))
     obs = Observation("stream_batch")
