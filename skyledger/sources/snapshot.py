@@ -115,15 +115,12 @@ def read_snapshot_files(spark: SparkSession, manifest_path: str, root: str | Non
     names = sorted({r["chunk_file"] for r in listing.select("chunk_file").distinct().collect()})
     if root is None:
         root = manifest_path.rsplit("/", 2)[0]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    present, missing = [], []
-    for n in names:
-        p = jvm.org.apache.hadoop.fs.Path(f"{root}/{n}")
-        (present if p.getFileSystem(conf).exists(p) else missing).append(n)
+    present, missing = _split_present(spark, root, names)
     if not present:
         empty = spark.createDataFrame([], S.history_schema(T.StringType()).add("chunk_file", T.StringType()))
         return empty.withColumn("position", F.lit(None).cast("int")), missing
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     qualified = []
     for n in present:
         p = jvm.org.apache.hadoop.fs.Path(f"{root}/{n}")
@@ -132,3 +129,29 @@ def read_snapshot_files(spark: SparkSession, manifest_path: str, root: str | Non
     rows = read_history_csv(spark, [q for q, _ in qualified])
     located = rows.join(paths, "_path").drop("_path")
     return located.join(listing, "chunk_file"), missing
+
+
+def _split_present(spark: SparkSession, root: str, names: list[str]) -> tuple[list[str], list[str]]:
+    """Listed chunk names that exist and those that do not.
+
+    Each chunk folder is listed once, so the cost is one listing per folder
+    rather than one file-system call per chunk.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    by_folder: dict[str, list[str]] = {}
+    for n in names:
+        folder, _, _ = n.rpartition("/")
+        by_folder.setdefault(folder, []).append(n)
+    present, missing = [], []
+    for folder, members in by_folder.items():
+        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}" if folder else root)
+        fs = path.getFileSystem(conf)
+        found = set()
+        if fs.exists(path):
+            for st in fs.listStatus(path):
+                if st.isFile():
+                    found.add(st.getPath().getName())
+        for n in members:
+            (present if n.rpartition("/")[2] in found else missing).append(n)
+    return present, missing

@@ -132,3 +132,20 @@ def test_sorted_history_orders_place_then_time(spark, obs):
 
     rows = [(r[0], r[1]) for r in sorted_history(H.deduplicated_history(obs)).select(S.PROVINCE, S.TS).collect()]
     assert rows == sorted(rows)
+
+
+def test_snapshot_reader_skips_and_reports_missing_chunks(spark, obs, scratch):
+    hist = H.deduplicated_history(obs)
+    report, manifest = CH.write_snapshot_chunks(spark, hist, scratch, chunk_rows=1000)
+    with open(manifest, encoding="utf-8") as f:
+        m = json.load(f)
+    # A made-up manifest listing one chunk twice and one chunk that was never uploaded.
+    first = m["chunks"][0]["filename"]
+    m["chunks"] = m["chunks"] + [{"filename": first}, {"filename": first.rsplit("/", 1)[0] + "/lost.csv"}]
+    edited = manifest.replace(".json", "_edited.json")
+    with open(edited, "w", encoding="utf-8") as f:
+        json.dump(m, f)
+    back, missing = SN.read_snapshot_files(spark, edited, scratch)
+    assert missing == [first.rsplit("/", 1)[0] + "/lost.csv"]
+    first_rows = [r["rows"] for r in report.collect() if r["filename"] == first][0]
+    assert back.count() == hist.count() + first_rows
