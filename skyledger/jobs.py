@@ -375,7 +375,14 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = _run_dir(spark, "ingest_stream")
     seed_history(_obs(spark, data_dir), run + "/history")
-    q = start_ingest_stream(spark, data_dir, run + "/history", run + "/checkpoint", glob=f"{TB.FETCH_RESULTS}.parquet")
+    table = TB.table_path(data_dir, TB.FETCH_RESULTS)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        landing, glob = table, None
+    else:
+        landing, glob = data_dir, f"{TB.FETCH_RESULTS}.parquet"
+    q = start_ingest_stream(spark, landing, run + "/history", run + "/checkpoint", glob=glob)
     q.awaitTermination()
     out = spark.read.parquet(run + "/history")
     return out.select(
