@@ -28,6 +28,8 @@ MONTHLY = "weather_monthly_summary"
 TRENDS = "temperature_trends"
 RAINFALL = "rainfall_patterns"
 
+BUILD_LOG = "_build_log"
+
 STORED_OBJECTS = [RAW, LOCATION_DIM, DATE_DIM, FACTS]
 VIEW_OBJECTS = [MONTHLY, TRENDS, RAINFALL]
 MART_OBJECTS = STORED_OBJECTS + VIEW_OBJECTS
@@ -125,6 +127,8 @@ def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing
     if obs is not None and not existed:
         got = obs.get
         mart.rows_read, mart.rows_dropped = int(got.get("rows_read", 0)), int(got.get("rows_dropped", 0))
+        log = spark.createDataFrame([(mart.rows_read, mart.rows_dropped)], "rows_read long, rows_dropped long")
+        log.write.mode("overwrite").parquet(_path(root, BUILD_LOG))
     return mart
 
 

@@ -89,3 +89,22 @@ def test_incremental_mart_equals_full_rebuild(spark, sf001, scratch):
         a, b = mart.objects[name], full.objects[name]
         assert a.count() == b.count(), name
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_refresh_quarantines_malformed_answers_and_logs_drops(spark, data_root, scratch):
+    import os
+
+    from skyledger.operators.payloads import validate_payloads
+
+    folder = os.path.join(data_root, "odd")
+    obs = TB.read_observations(spark, folder)
+    fr = TB.read_fetch_results(spark, folder)
+    daily_refresh(spark, obs, fr, scratch + "/run")
+    q = spark.read.parquet(scratch + "/run/quarantine")
+    want = validate_payloads(fr).where("verdict NOT IN ('valid', 'empty')").count()
+    assert q.count() == want and "payload" in q.columns and "verdict" in q.columns
+    from skyledger.sinks.mart_store import write_mart
+
+    write_mart(spark, obs, scratch + "/m")
+    log = spark.read.parquet(scratch + "/m/_build_log").first()
+    assert log["rows_read"] == obs.count() and log["rows_dropped"] == obs.count() - H.valid_rows(obs).count()
