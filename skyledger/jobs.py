@@ -432,3 +432,19 @@ def daily_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     mart, _, _ = refresh_store(spark, run + "/store", TB.read_fetch_results(spark, data_dir), run + "/refresh",
                                mart_root=run + "/mart")
     return mart.report()
+
+
+def yearly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the expected hours each place has per year, inside its observed span."""
+    return H.yearly_completeness(_obs(spark, data_dir))
+
+
+def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three hottest and three wettest days of each place."""
+    facts, _ = _facts_and_dates(spark, data_dir)
+    return M.extreme_days(facts)
+
+
+def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each listed place lies from its geocoder's best answer, in km."""
+    return G.coordinate_drift(TB.read_locations(spark, data_dir), TB.read_gazetteer(spark, data_dir))

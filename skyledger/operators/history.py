@@ -218,3 +218,23 @@ def unknown_places(observations: DataFrame, locations: DataFrame) -> DataFrame:
     matched = unknown.withColumn("_norm", nfc(trimmed(S.PROVINCE))).join(
         broadcast_if_small(norm), "_norm", "left")
     return matched.groupBy(S.PROVINCE, "rows").agg(F.min("close_match").alias("close_match"))
+
+
+def yearly_completeness(observations: DataFrame) -> DataFrame:
+    """Per place and calendar year: distinct valid hours against the hours its span should hold.
+
+    A place's span runs from its first to its last observed day; inside each
+    year the expected hours are 24 per day of the span that falls in that
+    year. Exact distinct counts come from a roll-up through (place, hour).
+    """
+    hours = valid_rows(observations).select(S.PROVINCE, S.TS).distinct()
+    span = hours.groupBy(S.PROVINCE).agg(F.to_date(F.min(S.TS)).alias("first_day"), F.to_date(F.max(S.TS)).alias("last_day"))
+    per_year = hours.groupBy(S.PROVINCE, F.year(S.TS).alias("year")).agg(F.count(F.lit(1)).alias("hours"))
+    joined = per_year.join(span, S.PROVINCE)
+    start = F.greatest(F.col("first_day"), F.make_date(F.col("year"), F.lit(1), F.lit(1)))
+    end = F.least(F.col("last_day"), F.make_date(F.col("year"), F.lit(12), F.lit(31)))
+    expected = ((F.datediff(end, start) + 1) * 24).cast("long")
+    return joined.select(
+        S.PROVINCE, F.col("year").cast("long").alias("year"), F.col("hours").cast("long").alias("hours"),
+        expected.alias("expected_hours"), (F.col("hours") / expected).alias("completeness"),
+    )

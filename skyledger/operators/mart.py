@@ -258,3 +258,19 @@ def mart_statistics(raw: DataFrame, facts: DataFrame) -> DataFrame:
         F.max("date_key").alias("last_date"),
     )
     return r.join(f.withColumn("_one", F.lit(1)), "_one").drop("_one")
+
+
+def extreme_days(facts: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` hottest days (by daily maximum) and wettest days (by rain) of each place.
+
+    Ties go to the earlier date. The window runs over facts, one row per
+    place and day, so each place's partition is bounded by its days.
+    """
+    measures = [("max_temp", F.col("max_temp_c").cast("double")), ("rain", F.col("total_precipitation_mm"))]
+    parts = []
+    for name, value in measures:
+        ranked = facts.select(S.PROVINCE, "date_key", value.alias("value")).withColumn(
+            "rank", F.row_number().over(Window.partitionBy(S.PROVINCE).orderBy(F.desc("value"), F.asc("date_key"))))
+        parts.append(ranked.where(F.col("rank") <= top).select(
+            S.PROVINCE, F.lit(name).alias("measure"), F.col("rank").cast("int"), "date_key", "value"))
+    return parts[0].unionByName(parts[1])

@@ -43,3 +43,25 @@ def resolve_locations(spark: SparkSession, names: DataFrame, gazetteer: DataFram
         return spark.read.parquet(saved_path)
     geocode_locations(names, gazetteer).write.mode("error").parquet(saved_path)
     return spark.read.parquet(saved_path)
+
+
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def coordinate_drift(locations: DataFrame, gazetteer: DataFrame, suffix: str = COUNTRY_SUFFIX) -> DataFrame:
+    """Per listed place with an answer: listed and geocoded coordinates and their distance in km.
+
+    The geocoded point is the best answer, unrounded; the distance is the
+    haversine great-circle distance.
+    """
+    q = locations.select(S.PROVINCE, "lat", "lon").withColumn(
+        "place_query", F.concat(F.col(S.PROVINCE), F.lit(suffix)))
+    best = best_candidates(gazetteer).select("place_query", F.col("lat").alias("geo_lat"), F.col("lon").alias("geo_lon"))
+    j = q.join(best, "place_query")
+    p1, p2 = F.radians("lat"), F.radians("geo_lat")
+    dphi, dlmb = F.radians(F.col("geo_lat") - F.col("lat")), F.radians(F.col("geo_lon") - F.col("lon"))
+    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
+    dist = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return j.select(S.PROVINCE, F.col("lat").alias("listed_lat"), F.col("lon").alias("listed_lon"),
+                    "geo_lat", "geo_lon", dist.alias("distance_km"))
