@@ -2,8 +2,9 @@
 
 Each of the six published objects is written to
 ``<root>/<format>/<YYYY-MM-DD>/<name>.<format>`` (a folder of part files, as
-Spark writes them). One object failing does not stop the others; every object
-gets its own status. The manifest records the format, the export time, the
+Spark writes them). Nothing is overwritten: an object whose folder already
+exists is reported as failed, so each export run takes a new root. One object
+failing does not stop the others; every object gets its own status. The manifest records the format, the export time, the
 source mart, and each object's name, description, path and size in MiB,
 measured by a distributed scan of the written files.
 """
@@ -36,7 +37,7 @@ def export_folder(root: str, fmt: str, export_date: _dt.date) -> str:
 
 
 def _write(df: DataFrame, path: str, fmt: str) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("error")
     if fmt == "parquet":
         w.parquet(path)
     else:
@@ -72,7 +73,8 @@ def export_mart(spark: SparkSession, mart: Mart, root: str, fmt: str = "parquet"
         except Exception:
             results.append((name, description, path, None, "failed"))
     written = [(n, d, p) for n, d, p, _, st in results if st == "ok"]
-    write_export_manifest(spark, fmt, folder, mart.root, written)
+    if written:
+        write_export_manifest(spark, fmt, folder, mart.root, written)
     status = spark.createDataFrame(
         [(n, d, c, st) for n, d, _, c, st in results],
         "name string, description string, row_count long, status string",
@@ -111,7 +113,7 @@ def write_export_manifest(spark: SparkSession, fmt: str, folder: str, source: st
         F.round(F.coalesce(F.sum("size_mb"), F.lit(0.0)), 2).alias("total_size_mb"),
     ).select(F.lit(fmt).alias("format"), F.lit(exported_at).alias("export_date"),
              F.lit(source).alias("source"), "files", "total_size_mb")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{folder}/export_manifest_{fmt}.json")
+    manifest.coalesce(1).write.mode("error").json(f"{folder}/export_manifest_{fmt}.json")
     return manifest
 
 

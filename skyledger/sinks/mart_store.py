@@ -1,14 +1,25 @@
 """Storing the mart: raw table, dimensions and facts as tables, summaries as views.
 
+A mart lives under a root folder as a series of builds. Each build writes only
+into its own new folder ``<root>/build-<stamp>-<id>`` and finishes by writing
+``_manifest.json``, which lists the table paths that make up that version of
+the mart. Readers open the greatest build name that has a manifest, so a new
+build replaces the mart for readers without anything being overwritten or
+deleted, and a build that fails half way is simply never opened. Removing old
+builds is left to the store's retention policy.
+
 Facts are stored partitioned by year and sorted by place and date inside each
-file, so a filter on ``year`` prunes whole folders and a filter on place or
-date skips row groups through Parquet statistics. The three summaries are
-views over the stored facts, never stored themselves. By default a rebuild
-replaces the stored tables; ``keep_existing=True`` keeps what is there.
+file, so reading a year reads only its folder and a filter on place or date
+skips row groups through Parquet statistics. The three summaries are views
+over the stored facts, never stored themselves. An incremental build (see
+:func:`append_to_mart`) stores only the new raw rows and the re-aggregated
+years, and lists the earlier paths for everything else.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -16,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..session import path_exists
 from ..operators import clean as C
 from ..operators import mart as M
 
@@ -29,6 +39,8 @@ TRENDS = "temperature_trends"
 RAINFALL = "rainfall_patterns"
 
 BUILD_LOG = "_build_log"
+MANIFEST = "_manifest.json"
+BUILD_PREFIX = "build-"
 
 STORED_OBJECTS = [RAW, LOCATION_DIM, DATE_DIM, FACTS]
 VIEW_OBJECTS = [MONTHLY, TRENDS, RAINFALL]
@@ -37,9 +49,11 @@ MART_OBJECTS = STORED_OBJECTS + VIEW_OBJECTS
 
 @dataclass
 class Mart:
-    """Handles to a stored mart: every object as a DataFrame, plus the build counts."""
+    """Handles to one build of a stored mart: every object as a DataFrame, plus the build counts."""
 
     root: str
+    build: str | None = None
+    paths: dict = field(default_factory=dict)
     objects: dict[str, DataFrame] = field(default_factory=dict)
     rows_read: int | None = None
     rows_dropped: int | None = None
@@ -54,16 +68,78 @@ class Mart:
         return out
 
 
-def _path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
-def open_mart(spark: SparkSession, root: str, register_views: bool = True) -> Mart:
-    """Opens a stored mart read-only and defines the summary views over its facts."""
-    raw = spark.read.parquet(_path(root, RAW)).select(*S.HISTORY_COLUMNS)
-    loc = spark.read.parquet(_path(root, LOCATION_DIM))
-    dates = spark.read.parquet(_path(root, DATE_DIM))
-    facts = spark.read.parquet(_path(root, FACTS)).select(*M.FACT_COLUMNS)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    """A small text file read through the Hadoop file system (Spark's readers skip ``_`` names)."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _new_build(root: str) -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/{BUILD_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_build(spark: SparkSession, root: str) -> str | None:
+    """The build folder with the greatest name that holds a manifest, or None."""
+    fs, p = _fs(spark, root.rstrip("/"))
+    if not fs.exists(p):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p)
+                    if st.isDirectory() and st.getPath().getName().startswith(BUILD_PREFIX)), reverse=True)
+    for name in names:
+        build = f"{root.rstrip('/')}/{name}"
+        mfs, mp = _fs(spark, f"{build}/{MANIFEST}")
+        if mfs.exists(mp):
+            return build
+    return None
+
+
+def read_raw(spark: SparkSession, raw_paths: list[str]) -> DataFrame:
+    """The raw rows of every stored part, each a year-partitioned folder, with ``year``.
+
+    Each part is scanned on its own (with its own year pruning) and the scans
+    are stacked by name.
+    """
+    parts = [spark.read.parquet(p) for p in raw_paths]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _open(spark: SparkSession, root: str, build: str, paths: dict, register_views: bool) -> Mart:
+    raw = read_raw(spark, paths[RAW]).select(*S.HISTORY_COLUMNS)
+    loc = spark.read.parquet(paths[LOCATION_DIM])
+    dates = spark.read.parquet(paths[DATE_DIM])
+    fact_paths = [paths[FACTS][y] for y in sorted(paths[FACTS])]
+    facts = (spark.read.parquet(*fact_paths).select(*M.FACT_COLUMNS) if fact_paths
+             else spark.createDataFrame([], M.daily_facts(raw).schema))
     objects = {
         RAW: raw, LOCATION_DIM: loc, DATE_DIM: dates, FACTS: facts,
         MONTHLY: M.monthly_summary(facts, dates),
@@ -73,110 +149,125 @@ def open_mart(spark: SparkSession, root: str, register_views: bool = True) -> Ma
     if register_views:
         for name, df in objects.items():
             df.createOrReplaceTempView(name)
-    return Mart(root=root, objects=objects)
+    return Mart(root=root, build=build, paths=paths, objects=objects)
 
 
-def _write_raw(clean: DataFrame, path: str, mode: str) -> None:
+def open_mart(spark: SparkSession, root: str, register_views: bool = True) -> Mart:
+    """Opens the latest complete build of a stored mart and defines the summary views."""
+    build = latest_build(spark, root)
+    if build is None:
+        raise FileNotFoundError(f"no complete mart build under {root}")
+    paths = json.loads(_read_text(spark, f"{build}/{MANIFEST}"))
+    return _open(spark, root, build, paths, register_views)
+
+
+def _write_raw(clean: DataFrame, path: str) -> None:
     """Stores clean rows partitioned by year of their time, sorted by place and time in each file."""
     (clean.withColumn("year", F.year(S.TS)).sortWithinPartitions("year", S.PROVINCE, S.TS)
-     .write.mode(mode).partitionBy("year").parquet(path))
+     .write.mode("error").partitionBy("year").parquet(path))
 
 
-def _write_facts(facts: DataFrame, path: str, mode: str) -> None:
-    """Stores facts partitioned by year, sorted by place and date inside each file.
+def _write_facts(facts: DataFrame, path: str) -> list[int]:
+    """Stores facts partitioned by year, sorted by place and date inside each file; returns the years.
 
     Facts hold one row per place and day, so a year's facts (places times 366
     rows) fit one task.
     """
     (facts.withColumn("year", F.year("date_key")).repartition("year")
      .sortWithinPartitions("year", "province_name", "date_key")
-     .write.mode(mode).partitionBy("year").parquet(path))
-
-
-def _write_dims(spark: SparkSession, root: str, mode: str) -> None:
-    """Both dimensions from the stored facts (one row per place and day)."""
-    stored = spark.read.parquet(_path(root, FACTS))
-    M.location_dim_from_days(stored).write.mode(mode).parquet(_path(root, LOCATION_DIM))
-    M.date_dim_from_days(stored).write.mode(mode).parquet(_path(root, DATE_DIM))
+     .write.mode("error").partitionBy("year").parquet(path))
+    fs, p = _fs(facts.sparkSession, path)
+    years = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("year="):
+            years.append(int(name[len("year="):]))
+    return sorted(years)
+
+
+def _write_dims(spark: SparkSession, facts_paths: dict, build: str) -> dict:
+    """Both dimensions from the facts (one row per place and day), written into the build."""
+    stored = spark.read.parquet(*[facts_paths[y] for y in sorted(facts_paths)])
+    M.location_dim_from_days(stored).write.mode("error").parquet(f"{build}/{LOCATION_DIM}")
+    M.date_dim_from_days(stored).write.mode("error").parquet(f"{build}/{DATE_DIM}")
+    return {LOCATION_DIM: f"{build}/{LOCATION_DIM}", DATE_DIM: f"{build}/{DATE_DIM}"}
+
+
+def _finish(spark: SparkSession, root: str, build: str, paths: dict) -> Mart:
+    text = json.dumps({k: ({str(y): p for y, p in v.items()} if k == FACTS else v) for k, v in paths.items()})
+    _write_text(spark, f"{build}/{MANIFEST}", text)
+    return open_mart(spark, root)
 
 
 def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing: bool = False,
                fill: float | None = 0) -> Mart:
-    """Cleans ``history`` and stores the mart under ``root``; returns it opened.
+    """Cleans ``history`` and stores a new build of the mart under ``root``; returns it opened.
 
     ``history`` is either the landed table (time text in ``obs_time``) or a
-    merged history with ``ts``. Rows dropped for invalid times are counted
-    while the raw table is written. The dimensions and facts are then built
-    from the stored raw table, so the cleaning runs once.
+    merged history with ``ts``. With ``keep_existing=True`` an existing complete
+    build is opened instead. Rows dropped for invalid times are counted while
+    the raw table is written and stored in the build's ``_build_log``. The
+    facts are then built from the stored raw table in one pass, and both
+    dimensions from the stored facts, so the history is cleaned once and
+    aggregated once.
     """
-    mode = "ignore" if keep_existing else "overwrite"
-    text_col = "obs_time" if "obs_time" in history.columns else None
-    if text_col:
+    if keep_existing and latest_build(spark, root) is not None:
+        return open_mart(spark, root)
+    build = _new_build(root)
+    if "obs_time" in history.columns:
         cleaned, obs = C.observed_drop_count(history, "clean_history")
         clean = C.fill_numeric(cleaned.select(*S.HISTORY_COLUMNS), fill)
     else:
         obs = None
-        clean = C.fill_numeric(history.where(F.col("ts").isNotNull()).select(*S.HISTORY_COLUMNS), fill)
-    raw_path = _path(root, RAW)
-    existed = keep_existing and path_exists(spark, raw_path)
-    _write_raw(clean, raw_path, mode)
-    raw = spark.read.parquet(raw_path).select(*S.HISTORY_COLUMNS)
-    _write_facts(M.daily_facts(raw), _path(root, FACTS), mode)
-    _write_dims(spark, root, mode)
-    mart = open_mart(spark, root)
-    if obs is not None and not existed:
+        clean = C.fill_numeric(history.where(F.col(S.TS).isNotNull()).select(*S.HISTORY_COLUMNS), fill)
+    raw_path = f"{build}/{RAW}"
+    _write_raw(clean, raw_path)
+    rows_read = rows_dropped = None
+    if obs is not None:
         got = obs.get
-        mart.rows_read, mart.rows_dropped = int(got.get("rows_read", 0)), int(got.get("rows_dropped", 0))
-        log = spark.createDataFrame([(mart.rows_read, mart.rows_dropped)], "rows_read long, rows_dropped long")
-        log.write.mode("overwrite").parquet(_path(root, BUILD_LOG))
+        rows_read, rows_dropped = int(got.get("rows_read", 0)), int(got.get("rows_dropped", 0))
+        log = spark.createDataFrame([(rows_read, rows_dropped)], "rows_read long, rows_dropped long")
+        log.write.mode("error").parquet(f"{build}/{BUILD_LOG}")
+    raw = spark.read.parquet(raw_path).select(*S.HISTORY_COLUMNS)
+    facts_root = f"{build}/{FACTS}"
+    years = _write_facts(M.daily_facts(raw), facts_root)
+    facts_paths = {y: f"{facts_root}/year={y}" for y in years}
+    paths = {RAW: [raw_path], FACTS: facts_paths, **_write_dims(spark, facts_paths, build)}
+    mart = _finish(spark, root, build, paths)
+    mart.rows_read, mart.rows_dropped = rows_read, rows_dropped
     return mart
 
 
 def append_to_mart(spark: SparkSession, root: str, new_rows: DataFrame, fill: float | None = 0) -> Mart:
-    """Adds new history rows to a stored mart, recomputing facts only for the years they touch.
+    """Stores a new build that adds history rows to the latest one, re-aggregating only touched years.
 
     ``new_rows`` are history rows with ``ts`` whose keys the mart lacks. They
-    are cleaned and appended to the raw table; the facts of every year that
-    received rows are recomputed from that year's raw rows alone (partition
-    pruning) and replace just those year folders; the two small dimensions
+    are cleaned and stored as a raw delta inside the new build; the facts of
+    every year that received rows are recomputed from that year's raw rows
+    (partition pruning on every raw part) and stored in the new build, while
+    the other years keep the earlier build's paths. The two small dimensions
     are rebuilt from the facts. A new place shifts every place id, so it
-    makes the facts of all years be recomputed.
+    makes all years be recomputed.
     """
+    current = open_mart(spark, root, register_views=False)
+    build = _new_build(root)
     clean = C.fill_numeric(new_rows.where(F.col(S.TS).isNotNull()).select(*S.HISTORY_COLUMNS), fill)
-    raw_path, facts_path = _path(root, RAW), _path(root, FACTS)
-    batch = uuid.uuid4().hex[:12]
-    staged = f"{root.rstrip('/')}/_incoming/{batch}"
-    clean.withColumn("year", F.year(S.TS)).write.mode("error").parquet(staged)
-    incoming = spark.read.parquet(staged)
-    years = [r["year"] for r in incoming.select("year").distinct().collect()]
-    known = spark.read.parquet(_path(root, LOCATION_DIM)).select(S.PROVINCE)
-    new_places = incoming.select(S.PROVINCE).distinct().join(known, S.PROVINCE, "left_anti").limit(1).count() > 0
-    _write_raw(incoming.drop("year"), raw_path, "append")
-    raw = spark.read.parquet(raw_path)
+    delta_path = f"{build}/{RAW}_delta"
+    _write_raw(clean, delta_path)
+    raw_paths = current.paths[RAW] + [delta_path]
+    delta = spark.read.parquet(delta_path)
+    years = sorted(r["year"] for r in delta.select("year").distinct().collect())
+    new_places = delta.select(S.PROVINCE).distinct().join(
+        current.objects[LOCATION_DIM].select(S.PROVINCE), S.PROVINCE, "left_anti").limit(1).count() > 0
+    raw = read_raw(spark, raw_paths)
+    facts_root = f"{build}/{FACTS}"
+    facts_paths = {int(y): p for y, p in current.paths[FACTS].items()}
     if new_places:
-        _write_facts(M.daily_facts(raw.select(*S.HISTORY_COLUMNS)), facts_path, "overwrite")
+        written = _write_facts(M.daily_facts(raw.select(*S.HISTORY_COLUMNS)), facts_root)
+        facts_paths = {y: f"{facts_root}/year={y}" for y in written}
     elif years:
-        dim = spark.read.parquet(_path(root, LOCATION_DIM))
         touched = raw.where(F.col("year").isin(*years)).select(*S.HISTORY_COLUMNS)
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(conf)
-        spark.conf.set(conf, "dynamic")
-        try:
-            _write_facts(M.daily_facts(touched, dim), facts_path, "overwrite")
-        finally:
-            spark.conf.set(conf, before)
-    _rebuild_dims(spark, root, f"{root.rstrip('/')}/_dims/{batch}")
-    return open_mart(spark, root)
-
-
-def _rebuild_dims(spark: SparkSession, root: str, tmp: str) -> None:
-    """Rebuilds both dimensions from the facts through a staging folder.
-
-    The place dimension is also read by the fact refresh, so it is written
-    aside first and then copied over, never overwritten by a plan reading it.
-    """
-    stored = spark.read.parquet(_path(root, FACTS))
-    M.location_dim_from_days(stored).write.mode("error").parquet(f"{tmp}/{LOCATION_DIM}")
-    M.date_dim_from_days(stored).write.mode("error").parquet(f"{tmp}/{DATE_DIM}")
-    for name in (LOCATION_DIM, DATE_DIM):
-        spark.read.parquet(f"{tmp}/{name}").write.mode("overwrite").parquet(_path(root, name))
+        written = _write_facts(M.daily_facts(touched, current.objects[LOCATION_DIM]), facts_root)
+        facts_paths.update({y: f"{facts_root}/year={y}" for y in written})
+    paths = {RAW: raw_paths, FACTS: facts_paths, **_write_dims(spark, facts_paths, build)}
+    return _finish(spark, root, build, paths)

@@ -44,17 +44,28 @@ def test_mart_build_counts_and_partitions(spark, obs, scratch):
     assert mart.rows_dropped == obs.count() - valid
     facts = mart.objects["weather_daily_facts"]
     assert facts.agg(F.sum("record_count")).first()[0] == valid
-    assert os.path.isdir(glob.glob(scratch + "/mart/weather_daily_facts/year=*")[0])
-    years = spark.read.parquet(scratch + "/mart/weather_daily_facts").where("year = 2001")
+    assert os.path.isdir(glob.glob(mart.build + "/weather_daily_facts/year=*")[0])
+    years = spark.read.parquet(mart.build + "/weather_daily_facts").where("year = 2001")
     plan = years._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
 
 
 def test_rerun_can_keep_existing_tables(spark, obs, scratch):
-    write_mart(spark, obs, scratch + "/mart")
+    first = write_mart(spark, obs, scratch + "/mart")
     small = obs.limit(10)
     kept = write_mart(spark, small, scratch + "/mart", keep_existing=True)
+    assert kept.build == first.build
     assert kept.objects["raw_weather"].count() == H.valid_rows(obs).count()
+    replaced = write_mart(spark, small, scratch + "/mart")
+    assert replaced.build > first.build and replaced.objects["raw_weather"].count() <= 10
+    assert os.path.isdir(first.build + "/raw_weather")
+
+
+def test_export_never_overwrites(spark, obs, scratch):
+    mart = write_mart(spark, obs, scratch + "/mart")
+    EX.export_mart(spark, mart, scratch + "/x", "parquet", dt.date(2026, 1, 2))
+    again = EX.export_mart(spark, mart, scratch + "/x", "parquet", dt.date(2026, 1, 2)).collect()
+    assert all(r["status"] == "failed" for r in again)
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])

@@ -105,6 +105,6 @@ def test_refresh_quarantines_malformed_answers_and_logs_drops(spark, data_root,
     assert q.count() == want and "payload" in q.columns and "verdict" in q.columns
     from skyledger.sinks.mart_store import write_mart
 
-    write_mart(spark, obs, scratch + "/m")
-    log = spark.read.parquet(scratch + "/m/_build_log").first()
+    m = write_mart(spark, obs, scratch + "/m")
+    log = spark.read.parquet(m.build + "/_build_log").first()
     assert log["rows_read"] == obs.count() and log["rows_dropped"] == obs.count() - H.valid_rows(obs).count()
