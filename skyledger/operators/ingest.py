@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from .history import ARRIVAL, KEY, high_water_marks, valid_rows
-from .payloads import ACCEPTED_VERDICTS, VALID, attach_daily, classify_payloads
+from .payloads import ACCEPTED_VERDICTS, attach_daily, classify_payloads
 
 # First day the archive is crawled from, when a place has no history.
 CRAWL_ORIGIN = _dt.date(2000, 1, 1)

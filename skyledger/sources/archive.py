@@ -13,7 +13,6 @@ run at once.
 
 from __future__ import annotations
 
-import json
 import random
 import time
 import urllib.error
