@@ -145,16 +145,21 @@ def merge_increment(observations: DataFrame, increment: DataFrame) -> DataFrame:
     A stored key keeps its first arrival (``origin`` ``stored``, ``source_id`` its
     ``ingest_seq``); a new key takes the increment row first by request time,
     request id and array position (``fetched``, ``source_id`` the ``fetch_id``).
-    A single grouping over both inputs decides every key, with a map-side
-    partial minimum, so merging the same increment twice changes nothing.
+    Each side is first reduced to one row per key, the history by a hash
+    aggregate of its arrival number, so the outer join that decides every key
+    pairs at most one row with one row and needs no further shuffle. Merging
+    the same increment twice changes nothing.
     """
-    history = valid_rows(observations).select(*KEY, ARRIVAL)
-    cands = _candidates(history, increment, [])
-    best = cands.groupBy(*KEY).agg(F.min("_c").alias("_c"))
-    return best.select(
+    stored = valid_rows(observations).groupBy(*KEY).agg(F.min(ARRIVAL).alias("_seq"))
+    fetched = increment.where(F.col(S.TS).isNotNull()).groupBy(*KEY).agg(F.min(F.struct(
+        F.col("requested_at").cast("timestamp_ntz").alias("requested_at"),
+        F.col("fetch_id").cast("long").alias("fetch_id"),
+        F.col("position").cast("int").alias("position"))).alias("_c"))
+    decided = stored.join(fetched, KEY, "full")
+    return decided.select(
         *KEY,
-        F.when(F.col("_c.prio") == 0, F.lit(STORED)).otherwise(F.lit(FETCHED)).alias("origin"),
-        F.coalesce(F.col("_c.seq"), F.col("_c.fetch_id")).alias("source_id"),
+        F.when(F.col("_seq").isNotNull(), F.lit(STORED)).otherwise(F.lit(FETCHED)).alias("origin"),
+        F.coalesce(F.col("_seq"), F.col("_c.fetch_id")).alias("source_id"),
     )
 
 
