@@ -24,15 +24,15 @@ def with_valid_time(observations: DataFrame, text_col: str = "obs_time") -> Data
 def drop_invalid_times(df: DataFrame, text_col: str = "obs_time") -> DataFrame:
     """Rows whose time text is a valid local time, with that time as ``ts``.
 
-    Repeated rows stay. Count the rows dropped with :func:`count_invalid_times`
-    or :func:`observed_drop_count`.
+    Repeated rows stay. Count the rows dropped with ``df.agg(count_invalid_times())``
+    or, while writing, with :func:`observed_drop_count`.
     """
     if text_col in df.columns:
         df = with_valid_time(df, text_col)
     return df.where(F.col(S.TS).isNotNull())
 
 
-def count_invalid_times(df: DataFrame, text_col: str = "obs_time") -> Column:
+def count_invalid_times(text_col: str = "obs_time") -> Column:
     """Aggregate expression: rows whose time text is not a valid time."""
     return F.count_if(local_time(text_col).isNull())
 

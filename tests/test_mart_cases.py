@@ -89,3 +89,8 @@ def test_fill_can_be_turned_off(spark):
     clean = C.clean_observations(observation_rows(spark, ROWS), fill=None)
     f = M.daily_facts(clean).where("date_key = DATE'2024-04-30'").collect()[0]
     assert f["avg_temp_c"] == pytest.approx(30.0)
+
+
+def test_invalid_time_count(spark):
+    obs = observation_rows(spark, ROWS)
+    assert obs.agg(C.count_invalid_times()).first()[0] == 4
