@@ -55,5 +55,8 @@ def is_blank(c: Column | str) -> Column:
 
 
 def clock_time(c: Column | str) -> Column:
-    """``HH:MM`` of a full ``YYYY-MM-DDTHH:MM`` text; null when unreadable."""
-    return F.date_format(local_time(c), "HH:mm")
+    """``HH:MM`` of a full ``YYYY-MM-DDTHH:MM`` text; null when unreadable.
+
+    Taken from the wall-clock time's own text, so no session time zone applies.
+    """
+    return F.substring(local_time(c).cast("string"), 12, 5)

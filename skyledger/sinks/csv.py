@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 
+# Text form of a wall-clock time; written by casting TIMESTAMP_NTZ to text, which never applies a time zone.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Text is kept byte for byte: Spark trims surrounding spaces of CSV values unless told not to.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -23,7 +24,7 @@ def to_interchange(history: DataFrame) -> DataFrame:
     """The 45 history columns under their CSV labels, the time as text."""
     cols = []
     for c in S.HISTORY_COLUMNS:
-        col = F.date_format(F.col(c), TIME_FORMAT) if c == S.TS else F.col(c)
+        col = F.col(c).cast("string") if c == S.TS else F.col(c)
         cols.append(col.alias(S.CSV_LABELS[c]))
     return history.select(*cols)
 
