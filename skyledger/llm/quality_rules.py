@@ -27,15 +27,20 @@ WINDOW = 5
 #: Labelled rows from which rules are learned at most.
 LEARNING_ROWS = 50_000
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks",
+           "n_echoes"]
 
 
-def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
-    """How many words lie in a run of ``window`` words that occurs twice or more."""
-    n = len(words) - window + 1
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit number for every word, the same for equal words of one process."""
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+
+
+def repeated_words(one: np.ndarray, window: int = WINDOW) -> int:
+    """How many words, given as hashes, lie in a run of ``window`` words that occurs twice or more."""
+    n = len(one) - window + 1
     if n < 2:
         return 0
-    one = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
     runs = one[:n].copy()
     for i in range(1, window):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + one[i:i + n]
@@ -44,7 +49,7 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     again = np.zeros(n, bool)
     again[order[1:][same]] = True
     again[order[:-1][same]] = True
-    change = np.zeros(len(words) + 1, np.int64)
+    change = np.zeros(len(one) + 1, np.int64)
     np.add.at(change, np.flatnonzero(again), 1)
     np.add.at(change, np.flatnonzero(again) + window, -1)
     return int(np.count_nonzero(np.cumsum(change)))
@@ -55,10 +60,12 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
+    hashes = word_hashes(words)
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), len(lines),
-            len(data) - len(data.translate(None, _LETTERS)), sum(map(text.count, "!?")))
+            len(lines) - len(set(lines)), repeated_words(hashes), len(lines),
+            len(data) - len(data.translate(None, _LETTERS)), sum(map(text.count, "!?")),
+            int(np.count_nonzero(hashes[1:] == hashes[:-1])))
 
 
 def text_statistics(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,6 +95,7 @@ def rule_features() -> dict[str, Column]:
         "repeat_word_share": _share("n_repeat_words", "n_words"),
         "capital_share": _share("n_capitals", "word_chars"),
         "mark_share": _share("n_marks", "n_words"),
+        "echo_share": _share("n_echoes", "n_words"),
     }
 
 
