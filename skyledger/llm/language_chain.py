@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -195,13 +196,20 @@ def language_mass(scores: np.ndarray, letters: np.ndarray, lengths: np.ndarray,
 class Labeller:
     """Labels texts by a model and remembers the scores of words from task to task."""
 
-    _shared: dict[int, Labeller] = {}
+    _last: Labeller | None = None
 
     def __init__(self, model: ChainModel):
         self.model, self.known = model, {}
         self.scores = np.zeros((0, len(model.languages)), np.float32)
         self.letters = np.zeros(0, np.float32)
 
+    @classmethod
+    def of(cls, model: ChainModel) -> Labeller:
+        """The labeller of this worker, kept while the model stays the same."""
+        if cls._last is None or not np.array_equal(cls._last.model.weights, model.weights):
+            cls._last = cls(model)
+        return cls._last
+
     def _look_up(self, words: list[str]) -> np.ndarray:
         if len(self.known) > CACHED_WORDS:
             self.__init__(self.model)
@@ -227,7 +235,7 @@ class Labeller:
                 taken += 1
             part = sorted((i for i in range(taken) if split[i]), key=lambda i: -len(split[i]))
             if part:
-                rows = self._look_up([w for i in part for w in split[i]])
+                rows = self._look_up(list(chain.from_iterable(split[i] for i in part)))
                 lengths = np.array([len(split[i]) for i in part])
                 mass = language_mass(self.scores[rows], self.letters[rows], lengths, self.model.transitions)
                 for i, m in zip(part, mass):
@@ -260,15 +268,13 @@ def learn(documents: DataFrame, usable: Column | None = None, id_col: str = "doc
     return train([(language, run.split(" ")) for language, run in sorted(map(tuple, sample))])
 
 
-def identify(documents: DataFrame, model: ChainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id column, ``lang_pred`` and ``score`` of every whole text."""
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+def identifier(spark: SparkSession, model: ChainModel) -> Callable[[str], Column]:
+    """A function of a text column: a struct of its language ``lang_pred`` and the ``score``."""
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        labeller = Labeller(ChainModel(*shared.value))
-        for batch in batches:
-            languages, share = labeller.label(batch[text_col].tolist())
-            yield pd.DataFrame({id_col: batch[id_col], "lang_pred": languages, "score": share})
+    @F.pandas_udf("lang_pred string, score double")
+    def identify(texts: pd.Series) -> pd.DataFrame:
+        languages, share = Labeller.of(ChainModel(*shared.value)).label(texts.tolist())
+        return pd.DataFrame({"lang_pred": languages, "score": share})
 
-    kind = documents.schema[id_col].dataType.simpleString()
-    return documents.select(id_col, text_col).mapInPandas(label, f"`{id_col}` {kind}, lang_pred string, score double")
+    return identify

@@ -15,12 +15,12 @@ none, give that share (or 0.5) everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.quality_rules import repeated_words, word_hashes
@@ -123,17 +123,15 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     return fit(terms, np.array([r["label"] for r in sample], np.float32))
 
 
-def score(documents: DataFrame, model: LatentModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id column and the ``score`` (0 to 1, higher: label 1 is likelier) of every whole text."""
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+def scorer(spark: SparkSession, model: LatentModel) -> Callable[[str], Column]:
+    """A function of a text column: its score from 0 to 1, higher where label 1 is likelier."""
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = LatentModel(*shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.iloc[at:at + BLOCK]
-                terms = np.stack([term_vector(t) for t in part[text_col]])
-                yield pd.DataFrame({id_col: part[id_col], "score": known.scores(terms)})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        known, found = LatentModel(*shared.value), []
+        for at in range(0, len(texts), BLOCK):
+            found.append(known.scores(np.stack([term_vector(t) for t in texts.iloc[at:at + BLOCK]])))
+        return pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
-    kind = documents.schema[id_col].dataType.simpleString()
-    return documents.select(id_col, text_col).mapInPandas(judge, f"`{id_col}` {kind}, score double")
+    return score

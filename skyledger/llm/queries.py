@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bestfit_packing, minimax_sharding, quality_rules as rules_of, warc_archive
+from skyledger.llm import (bestfit_packing, bloom_lookup, jaccard_join, language_chain, latent_neighbours,
+                           minimax_sharding, quality_rules as rules_of, suffix_dedup, warc_archive)
 from skyledger.llm.tables import read_table, stored
 from skyledger.session import new_run_dir
 
@@ -21,6 +22,45 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_remainder(divisor: int) -> Column:
+    """CRC-32 of the document id as text, modulo ``divisor``; it splits documents into folds."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor, F.lit(0))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that also start elsewhere."""
+    found = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = latent_neighbours.learn(documents, read_table(spark, data_dir, "labels"), id_remainder(3) != 1)
+    scored = documents.select("doc_id", (id_remainder(3) == 1).alias("held_out"),
+                              latent_neighbours.scorer(spark, model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the table."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_chain.learn(documents, id_remainder(5) != 0)
+    return documents.select("doc_id", (id_remainder(5) == 0).alias("held_out"),
+                            language_chain.identifier(spark, model)("text").alias("found")).select(
+        "doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that each one is linked with by similar word shingles."""
+    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version of it, and how alike they are."""
+    return bloom_lookup.fingerprints(read_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences of 2048 tokens."""
     return bestfit_packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())

@@ -27,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.tables import stored
@@ -332,3 +332,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     marked = keyed.join(repeated_spans(keyed), ["k1", "k2"], "left")
     return marked.select("row", cut("text", "spans").alias("cut")).select("row", "cut.*")
+
+
+def whole_characters(kept: Column) -> Column:
+    """Bytes as text, without the characters of which only a part is left."""
+    return F.pandas_udf(lambda column: column.map(lambda b: b.decode("utf-8", "ignore")), "string",
+                        F.PandasUDFType.SCALAR)(kept)
