@@ -34,7 +34,7 @@ from skyledger.llm.tables import stored
 
 WINDOW, GRAM = 400, 200
 #: Bytes of one suffix array; windows merged by one task.
-SHARD_BYTES, MERGED_WINDOWS = 3_000_000, 2_000_000
+SHARD_BYTES, MERGED_WINDOWS = 2_000_000, 2_000_000
 _STEP = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

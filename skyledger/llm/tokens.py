@@ -2,19 +2,23 @@
 
 A byte-level pre-tokenizer always starts a new unit at a space that a
 non-space follows, so a text is the concatenation of such words, each encoded on
-its own, and a word met before costs one lookup.
+its own, and a word met before costs one lookup. A new word of letters alone is one
+unit; it is merged by ``tiktoken`` with the tokenizer's own merges, which gives the
+same ids in a fraction of the time. ``tokenizers`` encodes everything else.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 _WORD_START = re.compile(r" (?=\S)")
 #: Words kept by one worker; the cache starts anew when it is full.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -23,11 +27,38 @@ def tokenizer_json(path: str) -> str:
         return f.read()
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte: itself if it shows, else the next one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def word_merger(model: str) -> tuple[tiktoken.Encoding, np.ndarray] | None:
+    """An encoder of single units by rank and the id of each rank, or None if the file is of another kind."""
+    parts = json.loads(model)
+    bpe, split = parts["model"], parts.get("pre_tokenizer") or {}
+    if (bpe.get("type"), split.get("type"), parts.get("normalizer")) != ("BPE", "ByteLevel", None):
+        return None
+    if split.get("add_prefix_space") or not split.get("use_regex", True) or bpe.get("dropout"):
+        return None
+    alphabet = byte_alphabet()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in bpe["merges"]]
+    units = [*alphabet, *merged]
+    if len(set(units)) < len(units) or not set(units) <= bpe["vocab"].keys():
+        return None
+    ranks = {bytes(alphabet[c] for c in u): rank for rank, u in enumerate(units)}
+    encoding = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return encoding, np.array([bpe["vocab"][u] for u in units], "<u4")
+
+
 class CachedTokenizer:
     _shared: dict[int, CachedTokenizer] = {}
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.merger = word_merger(model)
+        self.marks = dict(zip(",.", self._encode([",", "."]))) if self.merger else {}
         self.words: dict[str, bytes] = {}
 
     @classmethod
@@ -42,6 +73,26 @@ class CachedTokenizer:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space."""
+        plain = [w for w in words if w.isalpha()] if self.merger else []
+        if plain:
+            encoding, ids = self.merger
+            found = [encoding.encode_ordinary(" " + w) for w in plain]
+            flat = ids[np.fromiter((r for f in found for r in f), np.int64)].tobytes()
+            end = 0
+            for word, ranks in zip(plain, found):
+                start, end = end, end + 4 * len(ranks)
+                self.words[word] = flat[start:end]
+        other = [w for w in words if w not in self.words]
+        marked = {w for w in other if w[-1] in self.marks and w[:-1].isalpha()}
+        if marked:
+            self._learn(list({w[:-1] for w in marked if w[:-1] not in self.words}))
+            self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
+        odd = [w for w in other if w not in marked]
+        if odd:
+            self.words.update(zip(odd, self._encode([" " + w for w in odd])))
+
     def encode_bytes(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         words = text.split(" ")
@@ -57,6 +108,6 @@ class CachedTokenizer:
             if any(w[:1].isspace() for w in missing):
                 head, *rest = _WORD_START.split(text)
                 missing = list({w for w in rest if w not in self.words})
-            self.words.update(zip(missing, self._encode([" " + w for w in missing])))
+            self._learn(missing)
             found = [self.words[w] for w in rest]
         return (self._encode([head])[0] if head else b"") + b"".join(found)
