@@ -5,8 +5,8 @@ sizes. The universe of shingles is cut into more segments than that, so similar
 sets agree on a whole segment, or on all but one shingle of it. Each size band has
 its own number of segments, and a cost model decides whether its sets are indexed by
 whole segments or also by each segment less one shingle; sets near the upper end of a
-band are indexed in the next one as well. Documents that share an entry are compared
-exactly.
+band are indexed in the next one as well. Documents that share as many entries as similar
+sets of their sizes must are compared exactly.
 
 Equal sets are one from the start. An entry shared by a few sets pairs them all; one
 shared by more pairs each of them with one pivot, which changes from entry to entry.
@@ -35,7 +35,9 @@ SHINGLE_WORDS = 5
 PAIRED, RANGE_BYTES = 10, 40_000_000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_PAIRS = "kind int, a long, b long, n int"
+_PAIRS = "kind int, a long, b long, n int, whole int"
+#: What a shared entry counts for a pair with a pivot, so that such pairs are always compared.
+_ALWAYS = 1_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -88,9 +90,13 @@ def band_plan(band: int) -> Plan:
     return Plan(*min(choices)[1:])
 
 
-def entries(found: np.ndarray) -> np.ndarray:
-    """The index entries of a set in its own size band and in the next if a similar larger set may be there."""
-    made, size = [], len(found)
+def entries(found: np.ndarray) -> tuple[np.ndarray, int]:
+    """The index entries of a set in its own size band and in the next if a similar larger set may be there.
+
+    Also how many entries its own band has if they are whole segments, each of
+    which a differing shingle spoils at most one of; else 0.
+    """
+    made, size, certain = [], len(found), 0
     own = size.bit_length() - 1
     for band in range(own, (4 * size // 3).bit_length()):
         segments, neighbours = band_plan(band)
@@ -102,24 +108,26 @@ def entries(found: np.ndarray) -> np.ndarray:
         whole = np.add.reduceat(found, first)
         made.append(_mix(whole + salt[of[first]]))
         poor = worth <= differing(size, size)
+        if band == own and not neighbours and not poor:
+            certain = worth
         if neighbours:
             less = np.repeat(whole, lengths) - found
             keep = slice(None) if poor else np.repeat(lengths, lengths) > 1
             made.append(_mix((less + salt[of])[keep]))
         if poor:
             made.append(_mix(np.delete(salt, of[first].astype(np.int64))))
-    return np.concatenate(made)
+    return np.concatenate(made), certain
 
 
 def _pair_up(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (smaller, larger) of different sets with an equal key, and which places hold keys of few sets."""
+    """Pairs (smaller, larger, times) of different sets with an equal key, and the sets in each crowded key."""
     order = np.lexsort((sets, keys))
     keys, sets = keys[order], sets[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))
     keys, sets = keys[new], sets[new]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     sizes = np.diff(np.append(first, len(keys)))
-    found = []
+    found, pivots = [], []
     few = np.repeat(sizes <= PAIRED, sizes)
     for step in range(1, PAIRED):
         a = np.flatnonzero((keys[step:] == keys[:-step]) & few[step:])
@@ -130,9 +138,14 @@ def _pair_up(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         own = sets[at:at + n]
         pivot = own[np.argmin(_mix(own.view(np.uint64) + (keys[at].astype(np.uint64) & np.uint64(3)) * _B))]
         other = own[own != pivot]
-        found.append(np.stack([np.minimum(other, pivot), np.maximum(other, pivot)]))
-    pairs = np.unique(np.concatenate(found, 1), axis=1) if found else np.zeros((2, 0), np.int64)
-    return pairs, order[new]
+        pivots.append(np.stack([np.minimum(other, pivot), np.maximum(other, pivot)]))
+    pairs = [_counted(f, weight) for f, weight in ((found, 1), (pivots, _ALWAYS)) if f]
+    return np.concatenate([np.zeros((3, 0), np.int64), *pairs], 1), sets[~few]
+
+
+def _counted(pairs: list[np.ndarray], weight: int) -> np.ndarray:
+    once, times = np.unique(np.concatenate(pairs, 1), axis=1, return_counts=True)
+    return np.concatenate([once, times[None] * weight])
 
 
 def _indexed(ranges: int):
@@ -142,12 +155,12 @@ def _indexed(ranges: int):
             keys, owners, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
             for row, text in zip(batch["row_key"], batch["text"]):
                 found = shingles(text)
-                name = int(_mix(found + _A).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0
-                rows.append((row, name, len(found)))
+                name, certain = int(_mix(found + _A).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0, 0
                 if len(found):
-                    made = entries(found)
+                    made, certain = entries(found)
                     keys.append(made)
                     owners.append(np.full(len(made), name))
+                rows.append((row, name, len(found), certain))
             keys, owners = np.concatenate(keys), np.concatenate(owners)
             of = ((keys >> np.uint64(48)) * np.uint64(ranges)) >> np.uint64(16)
             order, packed = np.argsort(of, kind="stable"), []
@@ -155,49 +168,53 @@ def _indexed(ranges: int):
             for i in range(ranges):
                 own = order[cuts[i]:cuts[i + 1]]
                 k, s = keys[own] & np.uint64(0xFFFFFFFFFFFF), owners[own]
-                pairs, kept = _crowded(k, s)
+                pairs, crowd, kept = _crowded(k, s)
                 k, s = k[kept], s[kept]
                 known, number = np.unique(s, return_inverse=True)
                 packed.append({"range": i, "low": k.astype("<u4").tobytes(),
                                "high": (k >> np.uint64(32)).astype("<u2").tobytes(),
                                "number": number.astype("<u2" if len(known) < 65536 else "<u4").tobytes(),
-                               "sets": known.tobytes(), "pairs": pairs.tobytes(),
+                               "sets": known.tobytes(), "pairs": pairs.tobytes(), "crowd": crowd.tobytes(),
                                "rows": np.array(rows[i::ranges], np.int64).tobytes()})
             yield pd.DataFrame(packed)
 
     return index
 
 
-def _crowded(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs with the pivot for keys of many sets, and the entries to pass on: of such keys a few sets only."""
+def _crowded(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs with the pivot and the sets for keys of many sets, and the entries to pass on: of such keys a few only."""
     order = np.argsort(keys, kind="stable")
     sorted_keys = keys[order]
     first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1])) if len(keys) else np.zeros(0, int)
     sizes = np.diff(np.append(first, len(keys)))
     many = np.repeat(sizes > 2 * PAIRED, sizes)
     if not many.any():
-        return np.zeros((2, 0), np.int64), np.arange(len(keys))
+        return np.zeros((3, 0), np.int64), np.zeros(0, np.int64), np.arange(len(keys))
     at = order[many]
-    pairs, _ = _pair_up(keys[at], sets[at])
+    pairs, crowd = _pair_up(keys[at], sets[at])
     rank = np.arange(len(keys)) - np.repeat(first, sizes)
     by = np.lexsort((_mix(sets.view(np.uint64) + (keys & np.uint64(3)) * _B), keys))
-    return pairs, by[~many | (rank <= PAIRED)]
+    return pairs, crowd, by[~many | (rank <= PAIRED)]
 
 
 def merge_entries(rows: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs (kind 0) of one key range, and the texts' sets (kind 1: row, set, size)."""
+    """What one key range tells: kind 0, two sets and their common entries; kind 1, a row, its set and their sizes;
+    kind 2, a set and how many of its entries are crowded."""
     keys, sets = [], []
     for low, high, number, known in zip(rows["low"], rows["high"], rows["number"], rows["sets"]):
         k = np.frombuffer(low, "<u4").astype(np.uint64) | np.frombuffer(high, "<u2").astype(np.uint64) << np.uint64(32)
         known = np.frombuffer(known, np.int64)
         keys.append(k)
         sets.append(known[np.frombuffer(number, "<u2" if len(known) < 65536 else "<u4")])
-    pairs = _pair_up(np.concatenate(keys), np.concatenate(sets))[0]
-    early = [np.frombuffer(p, np.int64).reshape(2, -1) for p in rows["pairs"]]
-    pairs = np.unique(np.concatenate([pairs, *early], 1), axis=1)
-    own = np.concatenate([np.frombuffer(r, np.int64) for r in rows["rows"]]).reshape(-1, 3)
-    return pd.concat([pd.DataFrame({"kind": 0, "a": pairs[0], "b": pairs[1], "n": 0}),
-                      pd.DataFrame({"kind": 1, "a": own[:, 0], "b": own[:, 1], "n": own[:, 2]})], ignore_index=True)
+    pairs, crowd = _pair_up(np.concatenate(keys), np.concatenate(sets))
+    pairs = np.concatenate([pairs, *[np.frombuffer(p, np.int64).reshape(3, -1) for p in rows["pairs"]]], 1)
+    crowd, times = np.unique(np.concatenate([crowd, *[np.frombuffer(c, np.int64) for c in rows["crowd"]]]),
+                             return_counts=True)
+    own = np.concatenate([np.frombuffer(r, np.int64) for r in rows["rows"]]).reshape(-1, 4)
+    return pd.concat([
+        pd.DataFrame({"kind": 0, "a": pairs[0], "b": pairs[1], "n": np.minimum(pairs[2], _ALWAYS), "whole": 0}),
+        pd.DataFrame({"kind": 1, "a": own[:, 0], "b": own[:, 1], "n": own[:, 2], "whole": own[:, 3]}),
+        pd.DataFrame({"kind": 2, "a": crowd, "b": 0, "n": times, "whole": 0})], ignore_index=True)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -242,6 +259,24 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def candidates(merged: DataFrame) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) of matching sizes with enough common entries.
+
+    Similar sets agree on all whole segments of the larger but as many as they
+    differ in; entries too crowded to have been counted are taken off.
+    """
+    crowd = merged.where("kind = 2").groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("crowded"))
+    sizes = stored(merged.where("kind = 1 and n > 0").groupBy(F.col("b").alias("set"))
+                   .agg(F.max("n").alias("size"), F.max("whole").alias("whole")).join(crowd, "set", "left")
+                   .select("set", "size", (F.col("whole") - F.coalesce("crowded", F.lit(0))).alias("sure")), "set_sizes")
+    pairs = merged.where("kind = 0").groupBy("a", "b").agg(F.sum("n").alias("common"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("set").alias(side), F.struct("size", "sure").alias(f"of_{side}")), side)
+    larger, smaller = F.greatest("of_a", "of_b"), F.least("of_a", "of_b")
+    needed = larger["sure"] - F.floor((larger["size"] + smaller["size"]) / 7)
+    return pairs.where((4 * smaller["size"] >= 3 * larger["size"]) & (F.col("common") >= needed)).select("a", "b")
+
+
 def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -249,9 +284,9 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     packed = rows.select("row_key", "text").mapInPandas(
         _indexed(max(1, round(size / RANGE_BYTES))),
-        "range int, low binary, high binary, number binary, sets binary, pairs binary, rows binary")
+        "range int, low binary, high binary, number binary, sets binary, pairs binary, crowd binary, rows binary")
     merged = stored(packed.groupBy("range").applyInPandas(merge_entries, _PAIRS), "shingle_index")
-    pairs = stored(merged.where("kind = 0").select("a", "b").distinct(), "candidate_pairs")
+    pairs = stored(candidates(merged), "candidate_pairs")
     sets = merged.where("kind = 1").select(F.col("a").alias("row_key"), F.col("b").alias("set"), F.col("n").alias("n_shingles"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     holders = sets.groupBy("set").agg(F.min("row_key").alias("row_key")).join(asked, "set")

@@ -72,4 +72,7 @@ def test_similar_sets_share_an_entry(size):
         added = rng.integers(0, 2**63, rng.integers(0, size // 3 + 1)).astype(np.uint64)
         b = np.union1d(a[lost:] if rng.random() < 0.5 else rng.permutation(a)[lost:], added)
         if len(b) and J.similar(a, b):
-            assert len(np.intersect1d(J.entries(a), J.entries(b)))
+            (x, _), (y, _) = J.entries(a), J.entries(b)
+            larger = max(a, b, key=len)
+            needed = J.entries(larger)[1] - J.differing(len(a), len(b))
+            assert len(np.intersect1d(x, y)) >= max(1, needed)
