@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (bestfit_packing, bloom_lookup, jaccard_join, language_chain, latent_neighbours,
-                           minimax_sharding, quality_rules as rules_of, suffix_dedup, warc_archive)
+                           minimax_sharding, piece_lattice, quality_rules as rules_of, suffix_dedup, warc_archive)
 from skyledger.llm.tables import read_table, stored
 from skyledger.session import new_run_dir
 
@@ -42,6 +42,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as ids of a SentencePiece vocabulary, and whether they decode to its text."""
+    return piece_lattice.encode(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the table."""
     documents = read_table(spark, data_dir, "documents")
