@@ -10,7 +10,9 @@ sets of their sizes must are compared exactly.
 
 Equal sets are one from the start. An entry shared by a few sets pairs them all; one
 shared by more pairs each of them with one pivot, which changes from entry to entry.
-Pairs whose every common entry is that frequent are linked through pivots.
+These pairs matter only to sets that have too few other entries to be sure of being
+paired with all similar ones: members of a large group of near copies, which are linked
+through the pivots.
 
 Documents without words have no shingles and no links; with fewer than five words the
 whole text is one shingle. Null texts count as empty, and an empty table gives no rows.
@@ -36,8 +38,6 @@ PAIRED, RANGE_BYTES = 10, 40_000_000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _PAIRS = "kind int, a long, b long, n int, whole int"
-#: What a shared entry counts for a pair with a pivot, so that such pairs are always compared.
-_ALWAYS = 1_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ def _pair_up(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         pivot = own[np.argmin(_mix(own.view(np.uint64) + (keys[at].astype(np.uint64) & np.uint64(3)) * _B))]
         other = own[own != pivot]
         pivots.append(np.stack([np.minimum(other, pivot), np.maximum(other, pivot)]))
-    pairs = [_counted(f, weight) for f, weight in ((found, 1), (pivots, _ALWAYS)) if f]
+    pairs = [_counted(f, weight) for f, weight in ((found, 1), (pivots, 0)) if f]
     return np.concatenate([np.zeros((3, 0), np.int64), *pairs], 1), sets[~few]
 
 
@@ -212,7 +212,7 @@ def merge_entries(rows: pd.DataFrame) -> pd.DataFrame:
                              return_counts=True)
     own = np.concatenate([np.frombuffer(r, np.int64) for r in rows["rows"]]).reshape(-1, 4)
     return pd.concat([
-        pd.DataFrame({"kind": 0, "a": pairs[0], "b": pairs[1], "n": np.minimum(pairs[2], _ALWAYS), "whole": 0}),
+        pd.DataFrame({"kind": 0, "a": pairs[0], "b": pairs[1], "n": pairs[2], "whole": 0}),
         pd.DataFrame({"kind": 1, "a": own[:, 0], "b": own[:, 1], "n": own[:, 2], "whole": own[:, 3]}),
         pd.DataFrame({"kind": 2, "a": crowd, "b": 0, "n": times, "whole": 0})], ignore_index=True)
 
