@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 _WORD_START = re.compile(r" (?=\S)")
 #: Words kept by one worker; the cache starts anew when it is full.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_300_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -48,7 +48,7 @@ def word_merger(model: str) -> tuple[tiktoken.Encoding, np.ndarray] | None:
     if len(set(units)) < len(units) or not set(units) <= bpe["vocab"].keys():
         return None
     ranks = {bytes(alphabet[c] for c in u): rank for rank, u in enumerate(units)}
-    encoding = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("words", pat_str=r"\n|[^\n]+", mergeable_ranks=ranks, special_tokens={})
     return encoding, np.array([bpe["vocab"][u] for u in units], "<u4")
 
 
@@ -78,12 +78,11 @@ class CachedTokenizer:
         plain = [w for w in words if w.isalpha()] if self.merger else []
         if plain:
             encoding, ids = self.merger
-            found = [encoding.encode_ordinary(" " + w) for w in plain]
-            flat = ids[np.fromiter((r for f in found for r in f), np.int64)].tobytes()
-            end = 0
-            for word, ranks in zip(plain, found):
-                start, end = end, end + 4 * len(ranks)
-                self.words[word] = flat[start:end]
+            ranks = np.array(encoding.encode_ordinary("".join([f" {w}\n" for w in plain])), np.int64)
+            ends, found, start = np.flatnonzero(ranks == encoding.encode_single_token(b"\n")), ids[ranks].tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.words[word] = found[4 * start:4 * end]
+                start = end + 1
         other = [w for w in words if w not in self.words]
         marked = {w for w in other if w[-1] in self.marks and w[:-1].isalpha()}
         if marked:
