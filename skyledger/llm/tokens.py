@@ -58,8 +58,9 @@ class CachedTokenizer:
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.merger = word_merger(model)
-        self.marks = dict(zip(",.", self._encode([",", "."]))) if self.merger else {}
+        self.marks = dict(zip(",.\n", self._encode([",", ".", "\n"]))) if self.merger else {}
         self.words: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, model: str) -> CachedTokenizer:
@@ -73,40 +74,60 @@ class CachedTokenizer:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _merge(self, units: list[str], lead: bytes, keys: list[str]) -> None:
+        """Remember under ``keys`` the ids of units of letters, after those of ``lead``."""
+        encoding, ids = self.merger
+        ranks = np.array(encoding.encode_ordinary("".join([f"{u}\n" for u in units])), np.int64)
+        ends, found, start = np.flatnonzero(ranks == encoding.encode_single_token(b"\n")), ids[ranks].tobytes(), 0
+        for key, end in zip(keys, ends.tolist()):
+            self.words[key] = lead + found[4 * start:4 * end]
+            start = end + 1
+
     def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space."""
-        plain = [w for w in words if w.isalpha()] if self.merger else []
-        if plain:
-            encoding, ids = self.merger
-            ranks = np.array(encoding.encode_ordinary("".join([f" {w}\n" for w in plain])), np.int64)
-            ends, found, start = np.flatnonzero(ranks == encoding.encode_single_token(b"\n")), ids[ranks].tobytes(), 0
-            for word, end in zip(plain, ends.tolist()):
-                self.words[word] = found[4 * start:4 * end]
-                start = end + 1
+        """Remember the ids of words that start a line (with the line end before it) or follow a space."""
+        if self.merger:
+            if plain := [w for w in words if w.isalpha()]:
+                self._merge([" " + w for w in plain], b"", plain)
+            if first := [w for w in words if w[0] == "\n" and w[1:].isalpha()]:
+                self._merge([w[1:] for w in first], self.marks["\n"], first)
         other = [w for w in words if w not in self.words]
-        marked = {w for w in other if w[-1] in self.marks and w[:-1].isalpha()}
+        marked = {w for w in other if w[-1] in ",." and w.lstrip("\n")[:-1].isalpha()} if self.merger else ()
         if marked:
             self._learn(list({w[:-1] for w in marked if w[:-1] not in self.words}))
             self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
         odd = [w for w in other if w not in marked]
         if odd:
-            self.words.update(zip(odd, self._encode([" " + w for w in odd])))
+            self.words.update(zip(odd, self._encode([w if w[0] == "\n" else " " + w for w in odd])))
+
+    def _encode_spaced(self, text: str) -> bytes:
+        """The ids of a text with runs of white space, which its words keep at their ends."""
+        words = _WORD_START.split(text)
+        missing = list({w for w in words[1:] if w not in self.spaced})
+        if len(self.spaced) + len(missing) > CACHED_WORDS // 4:
+            self.spaced, missing = {}, list(set(words[1:]))
+        if missing:
+            self.spaced.update(zip(missing, self._encode([" " + w for w in missing])))
+        return self._encode(words[:1])[0] + b"".join([self.spaced[w] for w in words[1:]])
 
     def encode_bytes(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        words = text.split(" ")
-        if not all(words):
-            words = _WORD_START.split(text)
-        head, rest = words[0], words[1:]
+        head, *rest = text.replace("\n", " \n").split(" ")
         try:
             found = [self.words[w] for w in rest]
         except KeyError:
             if len(self.words) > CACHED_WORDS:
                 self.words.clear()
             missing = list({w for w in rest if w not in self.words})
-            if any(w[:1].isspace() for w in missing):
-                head, *rest = _WORD_START.split(text)
-                missing = list({w for w in rest if w not in self.words})
+            if not all(map(_closed, missing)):
+                return self._encode_spaced(text)
             self._learn(missing)
             found = [self.words[w] for w in rest]
+        if head and not _closed(head):
+            return self._encode_spaced(text)
         return (self._encode([head])[0] if head else b"") + b"".join(found)
+
+
+def _closed(word: str) -> bool:
+    """Whether a word, after a line end at most, neither starts nor ends with white space."""
+    core = word[1:] if word[:1] == "\n" else word
+    return bool(core) and not core[0].isspace() and not core[-1].isspace()
