@@ -1,4 +1,4 @@
-"""skyledger: an hourly, per-place weather history and its star-schema mart, on Spark.
+"""skyledger: an hourly, per-place climate history and its star-schema mart, on Spark.
 
 The library crawls an archive service by date blocks, flattens the JSON answers,
 merges them into a deduplicated history, builds daily facts with dimensions and

@@ -1,8 +1,8 @@
 """Command line: run one job over a data folder and show or store its result.
 
     python -m skyledger list
-    python -m skyledger rainfall_patterns /data/weather --show 20
-    python -m skyledger daily_facts /data/weather --output /shared/out/daily_facts --format parquet
+    python -m skyledger rainfall_patterns /data/climate --show 20
+    python -m skyledger daily_facts /data/climate --output /shared/out/daily_facts --format parquet
 """
 
 from __future__ import annotations

@@ -322,7 +322,7 @@ def bulk_load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     labelled = rows.select(*[F.col(c).alias(S2.CSV_LABELS[c]) for c in S2.HISTORY_COLUMNS])
     labelled_types = [(S2.CSV_LABELS[n], t) for n, t in types]
-    report = bulk_load(spark, labelled, url, "weather_data", props, dialect, types=labelled_types)
+    report = bulk_load(spark, labelled, url, "climate_data", props, dialect, types=labelled_types)
     return report.select("rows_read", "rows_inserted", "table_rows")
 
 

@@ -27,10 +27,10 @@ inc AS (SELECT fetch_id, run_id, province_name, requested_at, pos, CASE WHEN reg
 hist AS (SELECT province_name, ts, min(ingest_seq) AS seq FROM v WHERE ts IS NOT NULL GROUP BY 1, 2),
 keys AS (SELECT province_name, ts FROM hist UNION SELECT province_name, ts FROM inc WHERE ts IS NOT NULL),
 days AS (SELECT DISTINCT province_name, CAST(ts AS DATE) AS d FROM keys)
-SELECT 'raw_weather' AS object, (SELECT count(*) FROM keys) AS row_count
+SELECT 'raw_climate' AS object, (SELECT count(*) FROM keys) AS row_count
 UNION ALL SELECT 'location_dim', (SELECT count(DISTINCT province_name) FROM keys)
 UNION ALL SELECT 'date_dim', (SELECT count(DISTINCT d) FROM days)
-UNION ALL SELECT 'weather_daily_facts', (SELECT count(*) FROM days)
-UNION ALL SELECT 'weather_monthly_summary', (SELECT count(*) FROM (SELECT DISTINCT year(d), month(d), province_name FROM days))
+UNION ALL SELECT 'climate_daily_facts', (SELECT count(*) FROM days)
+UNION ALL SELECT 'climate_monthly_summary', (SELECT count(*) FROM (SELECT DISTINCT year(d), month(d), province_name FROM days))
 UNION ALL SELECT 'temperature_trends', (SELECT count(*) FROM days)
 UNION ALL SELECT 'rainfall_patterns', (SELECT count(*) FROM (SELECT DISTINCT year(d), month(d), province_name FROM days))

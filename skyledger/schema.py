@@ -1,4 +1,4 @@
-"""Column names, types and interchange labels of the weather history.
+"""Column names, types and interchange labels of the climate history.
 
 Inside Spark every column has an ASCII name: the archive service's variable
 name, prefixed with ``daily_`` for the day's values that repeat on each hour.
@@ -72,7 +72,7 @@ INT_MEASURES = ["weather_code", "daily_weather_code"]
 DOUBLE_MEASURES = HOURLY_DOUBLES + [DAILY_PREFIX + c for c in DAILY_DOUBLES]
 SUN_COLUMNS = [DAILY_PREFIX + c for c in DAILY_SUN]
 
-# The 45 history columns in interchange order: place, both weather codes, hourly
+# The 45 history columns in interchange order: place, both condition codes, hourly
 # measures, daily measures, sunrise and sunset, and the local time last.
 HISTORY_COLUMNS = [PROVINCE] + NUMERIC_MEASURES + SUN_COLUMNS + [TS]
 

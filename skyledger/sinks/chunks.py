@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .csv import read_history_csv, write_history_csv
 
 DEFAULT_CHUNK_ROWS = 100_000
-STORE_FOLDER = "weather_data"
+STORE_FOLDER = "climate_data"
 
 
 def _fs(spark: SparkSession, path: str):

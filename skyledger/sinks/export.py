@@ -23,7 +23,7 @@ from .mart_store import DATE_DIM, FACTS, LOCATION_DIM, MONTHLY, RAINFALL, TRENDS
 EXPORT_OBJECTS = [
     (LOCATION_DIM, "Dimension table: locations"),
     (DATE_DIM, "Dimension table: dates"),
-    (FACTS, "Fact table: daily weather facts"),
+    (FACTS, "Fact table: daily facts"),
     (MONTHLY, "View: monthly aggregated summary"),
     (TRENDS, "View: temperature trends with 30-day MA"),
     (RAINFALL, "View: monthly rainfall patterns"),

@@ -30,14 +30,17 @@ from .. import schema as S
 from ..operators import clean as C
 from ..operators import mart as M
 
-RAW = "raw_weather"
+RAW = "raw_climate"
 LOCATION_DIM = "location_dim"
 DATE_DIM = "date_dim"
-FACTS = "weather_daily_facts"
-MONTHLY = "weather_monthly_summary"
+FACTS = "climate_daily_facts"
+MONTHLY = "climate_monthly_summary"
 TRENDS = "temperature_trends"
 RAINFALL = "rainfall_patterns"
 
+# Stored clean rows carry the year that their folder is named for.
+RAW_SCHEMA = S.history_schema().add("year", "integer")
+
 BUILD_LOG = "_build_log"
 MANIFEST = "_manifest.json"
 BUILD_PREFIX = "build-"
@@ -126,7 +129,7 @@ def read_raw(spark: SparkSession, raw_paths: list[str]) -> DataFrame:
     Each part is scanned on its own (with its own year pruning) and the scans
     are stacked by name.
     """
-    parts = [spark.read.parquet(p) for p in raw_paths]
+    parts = [spark.read.schema(RAW_SCHEMA).parquet(p) for p in raw_paths]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -163,17 +166,16 @@ def open_mart(spark: SparkSession, root: str, register_views: bool = True) -> Ma
 
 def _write_raw(clean: DataFrame, path: str) -> None:
     """Stores clean rows partitioned by year of their time, sorted by place and time in each file."""
-    (clean.withColumn("year", F.year(S.TS)).sortWithinPartitions("year", S.PROVINCE, S.TS)
+    (clean.withColumn("year", F.year(S.TS)).hint("rebalance", "year").sortWithinPartitions("year", S.PROVINCE, S.TS)
      .write.mode("error").partitionBy("year").parquet(path))
 
 
 def _write_facts(facts: DataFrame, path: str) -> list[int]:
     """Stores facts partitioned by year, sorted by place and date inside each file; returns the years.
 
-    Facts hold one row per place and day, so a year's facts (places times 366
-    rows) fit one task.
+    Rows of a year are brought together, and large years are split over several tasks.
     """
-    (facts.withColumn("year", F.year("date_key")).repartition("year")
+    (facts.withColumn("year", F.year("date_key")).hint("rebalance", "year")
      .sortWithinPartitions("year", "province_name", "date_key")
      .write.mode("error").partitionBy("year").parquet(path))
     fs, p = _fs(facts.sparkSession, path)
@@ -187,7 +189,10 @@ def _write_facts(facts: DataFrame, path: str) -> list[int]:
 
 def _write_dims(spark: SparkSession, facts_paths: dict, build: str) -> dict:
     """Both dimensions from the facts (one row per place and day), written into the build."""
-    stored = spark.read.parquet(*[facts_paths[y] for y in sorted(facts_paths)])
+    if facts_paths:
+        stored = spark.read.parquet(*[facts_paths[y] for y in sorted(facts_paths)])
+    else:
+        stored = M.daily_facts(spark.createDataFrame([], RAW_SCHEMA).select(*S.HISTORY_COLUMNS))
     M.location_dim_from_days(stored).write.mode("error").parquet(f"{build}/{LOCATION_DIM}")
     M.date_dim_from_days(stored).write.mode("error").parquet(f"{build}/{DATE_DIM}")
     return {LOCATION_DIM: f"{build}/{LOCATION_DIM}", DATE_DIM: f"{build}/{DATE_DIM}"}
@@ -228,7 +233,7 @@ def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing
         rows_read, rows_dropped = int(got.get("rows_read", 0)), int(got.get("rows_dropped", 0))
         log = spark.createDataFrame([(rows_read, rows_dropped)], "rows_read long, rows_dropped long")
         log.write.mode("error").parquet(f"{build}/{BUILD_LOG}")
-    raw = spark.read.parquet(raw_path).select(*S.HISTORY_COLUMNS)
+    raw = read_raw(spark, [raw_path]).select(*S.HISTORY_COLUMNS)
     facts_root = f"{build}/{FACTS}"
     years = _write_facts(M.daily_facts(raw), facts_root)
     facts_paths = {y: f"{facts_root}/year={y}" for y in years}
@@ -247,7 +252,7 @@ def append_to_mart(spark: SparkSession, root: str, new_rows: DataFrame, fill: fl
     (partition pruning on every raw part) and stored in the new build, while
     the other years keep the earlier build's paths. The two small dimensions
     are rebuilt from the facts. A new place shifts every place id, so it
-    makes all years be recomputed.
+    makes all years be recomputed. Without new rows the current build stays.
     """
     current = open_mart(spark, root, register_views=False)
     build = _new_build(root)
@@ -255,8 +260,10 @@ def append_to_mart(spark: SparkSession, root: str, new_rows: DataFrame, fill: fl
     delta_path = f"{build}/{RAW}_delta"
     _write_raw(clean, delta_path)
     raw_paths = current.paths[RAW] + [delta_path]
-    delta = spark.read.parquet(delta_path)
+    delta = read_raw(spark, [delta_path])
     years = sorted(r["year"] for r in delta.select("year").distinct().collect())
+    if not years:
+        return open_mart(spark, root)
     new_places = delta.select(S.PROVINCE).distinct().join(
         current.objects[LOCATION_DIM].select(S.PROVINCE), S.PROVINCE, "left_anti").limit(1).count() > 0
     raw = read_raw(spark, raw_paths)

@@ -1,4 +1,4 @@
-"""Requests to the remote weather archive, run inside Spark tasks.
+"""Requests to the remote archive, run inside Spark tasks.
 
 Planned blocks are spread over tasks by place; each task requests its places'
 blocks in date order through a transport and records status, attempts and

@@ -22,7 +22,7 @@ def observation_rows(spark, rows):
         rec = {f.name: None for f in fields}
         rec.update({"ingest_seq": seq, S.PROVINCE: prov, "obs_time": time_text, "temperature_2m": temp,
                     "precipitation": rain, "daily_temperature_2m_max": dmax, "daily_temperature_2m_min": dmin,
-                    "landed_at": dt.datetime(2025, 1, 1), "chunk_file": "weather_data/chunks/c0.csv"})
+                    "landed_at": dt.datetime(2025, 1, 1), "chunk_file": "climate_data/chunks/c0.csv"})
         out.append(tuple(rec[f.name] for f in fields))
     return spark.createDataFrame(out, schema)
 

@@ -40,12 +40,12 @@ def test_mart_build_counts_and_partitions(spark, obs, scratch):
     counts = {r["object"]: r["row_count"] for r in mart.report().collect()}
     assert set(counts) == set(MART_OBJECTS)
     valid = H.valid_rows(obs).count()
-    assert counts["raw_weather"] == valid
+    assert counts["raw_climate"] == valid
     assert mart.rows_dropped == obs.count() - valid
-    facts = mart.objects["weather_daily_facts"]
+    facts = mart.objects["climate_daily_facts"]
     assert facts.agg(F.sum("record_count")).first()[0] == valid
-    assert os.path.isdir(glob.glob(mart.build + "/weather_daily_facts/year=*")[0])
-    years = spark.read.parquet(mart.build + "/weather_daily_facts").where("year = 2001")
+    assert os.path.isdir(glob.glob(mart.build + "/climate_daily_facts/year=*")[0])
+    years = spark.read.parquet(mart.build + "/climate_daily_facts").where("year = 2001")
     plan = years._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
 
@@ -55,10 +55,10 @@ def test_rerun_can_keep_existing_tables(spark, obs, scratch):
     small = obs.limit(10)
     kept = write_mart(spark, small, scratch + "/mart", keep_existing=True)
     assert kept.build == first.build
-    assert kept.objects["raw_weather"].count() == H.valid_rows(obs).count()
+    assert kept.objects["raw_climate"].count() == H.valid_rows(obs).count()
     replaced = write_mart(spark, small, scratch + "/mart")
-    assert replaced.build > first.build and replaced.objects["raw_weather"].count() <= 10
-    assert os.path.isdir(first.build + "/raw_weather")
+    assert replaced.build > first.build and replaced.objects["raw_climate"].count() <= 10
+    assert os.path.isdir(first.build + "/raw_climate")
 
 
 def test_export_never_overwrites(spark, obs, scratch):

@@ -12,8 +12,8 @@ from skyledger.sources import tables as TB
 def test_fallback_to_file_when_snapshot_has_no_rows(spark, sf001):
     obs = TB.read_observations(spark, sf001)
     manifests = spark.createDataFrame(
-        [("weather_data/metadata_20990101_000000_x.json", dt.datetime(2099, 1, 1), 1, 5,
-          [{"filename": "weather_data/chunks/missing.csv"}])],
+        [("climate_data/metadata_20990101_000000_x.json", dt.datetime(2099, 1, 1), 1, 5,
+          [{"filename": "climate_data/chunks/missing.csv"}])],
         "manifest_name string, created_at timestamp_ntz, total_chunks long, total_rows long, "
         "chunks array<struct<filename:string>>")
     out = SN.read_with_fallback(manifests, obs, obs)

@@ -38,9 +38,9 @@ def test_refresh_raw_equals_merged_history(spark, sf001, scratch):
     fr = TB.read_fetch_results(spark, sf001)
     mart, status = daily_refresh(spark, obs, fr, scratch + "/run")
     counts = {r["object"]: r["row_count"] for r in mart.report().collect()}
-    assert counts["raw_weather"] == crawl_increment(obs, fr).count()
+    assert counts["raw_climate"] == crawl_increment(obs, fr).count()
     assert all(r["status"] == "ok" for r in status.collect())
-    assert counts["raw_weather"] >= H.deduplicate(obs).count()
+    assert counts["raw_climate"] >= H.deduplicate(obs).count()
 
 
 def test_store_refresh_equals_batch_merge_and_repeats_add_nothing(spark, sf001, scratch):
@@ -54,7 +54,7 @@ def test_store_refresh_equals_batch_merge_and_repeats_add_nothing(spark, sf001,
     store = spark.read.parquet(scratch + "/store").select("province_name", "ts")
     batch = crawl_increment(obs, fr).select("province_name", "ts")
     assert store.exceptAll(batch).count() == 0 and batch.exceptAll(store).count() == 0
-    assert mart.objects["raw_weather"].count() == batch.count()
+    assert mart.objects["raw_climate"].count() == batch.count()
     _, _, again = refresh_store(spark, scratch + "/store", fr, scratch + "/r2")
     assert again == 0 and added == batch.count() - H.deduplicate(obs).count()
 
@@ -85,7 +85,7 @@ def test_incremental_mart_equals_full_rebuild(spark, sf001, scratch):
     mart, _, added = refresh_store(spark, scratch + "/store", fr, scratch + "/run", mart_root=scratch + "/mart")
     assert added > 0
     full = write_mart(spark, spark.read.parquet(scratch + "/store"), scratch + "/full")
-    for name in ("raw_weather", "location_dim", "date_dim", "weather_daily_facts", "rainfall_patterns"):
+    for name in ("raw_climate", "location_dim", "date_dim", "climate_daily_facts", "rainfall_patterns"):
         a, b = mart.objects[name], full.objects[name]
         assert a.count() == b.count(), name
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
@@ -108,3 +108,30 @@ def test_refresh_quarantines_malformed_answers_and_logs_drops(spark, data_root,
     m = write_mart(spark, obs, scratch + "/m")
     log = spark.read.parquet(m.build + "/_build_log").first()
     assert log["rows_read"] == obs.count() and log["rows_dropped"] == obs.count() - H.valid_rows(obs).count()
+
+
+def test_refresh_after_an_interruption_and_on_a_quiet_day(spark, sf001, scratch):
+    """A refresh that stopped after storing its rows loses none of them, and one without new rows changes nothing."""
+    from skyledger.operators import ingest as I
+    from skyledger.plans.refresh import refresh_store
+    from skyledger.sinks.mart_store import RAW, write_mart
+
+    fr = TB.read_fetch_results(spark, sf001)
+    seed_history(TB.read_observations(spark, sf001), scratch + "/store")
+    write_mart(spark, spark.read.parquet(scratch + "/store"), scratch + "/mart")
+    stored = spark.read.parquet(scratch + "/store").select(*H.KEY)
+    I.new_rows(stored, I.committed_increment(fr)).write.parquet(scratch + "/landed")
+    spark.read.parquet(scratch + "/landed").write.mode("append").parquet(scratch + "/store")
+    mart, _, added = refresh_store(spark, scratch + "/store", fr, scratch + "/r1", mart_root=scratch + "/mart")
+    assert added == 0 and mart.objects[RAW].count() == spark.read.parquet(scratch + "/store").count()
+    again, _, added = refresh_store(spark, scratch + "/store", fr, scratch + "/r2", mart_root=scratch + "/mart")
+    assert added == 0 and again.build == mart.build
+
+
+def test_mart_of_a_history_without_valid_times(spark, scratch):
+    from skyledger.sinks.mart_store import write_mart
+    from tests.helpers import observation_rows
+
+    observation_rows(spark, [(1, "A", "not a time", 1.0, 0.0, 1.0, 1.0)]).write.parquet(scratch + "/landed")
+    mart = write_mart(spark, spark.read.parquet(scratch + "/landed"), scratch + "/mart")
+    assert all(df.count() == 0 for df in mart.objects.values())
