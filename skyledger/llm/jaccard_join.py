@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.tables import stored
+from skyledger.llm.worker_cache import forget
 
 SHINGLE_WORDS = 5
 #: Sets that one index entry pairs with each other; text bytes whose entries one task merges.
@@ -151,6 +152,7 @@ def _counted(pairs: list[np.ndarray], weight: int) -> np.ndarray:
 def _indexed(ranges: int):
     """For each key range the entries of a batch of texts, packed; frequent ones are paired off at once."""
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
             keys, owners, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
             for row, text in zip(batch["row_key"], batch["text"]):

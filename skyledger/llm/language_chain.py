@@ -24,11 +24,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.worker_cache import kept
+
 UNDETERMINED = "und"
 #: Labelled documents to learn from at most, the runs of words taken from each, and their length.
 LABELLED_ROWS, RUNS, RUN_WORDS = 5000, 3, 24
 #: Rows of the weight table, words that one worker remembers, words labelled at a time.
-WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE = 1 << 17, 500_000, 1_500_000
+WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE = 1 << 17, 400_000, 1_000_000
 #: First rows of the weight table, one for each language of the lexicon; letters of a word that count.
 LEXICON_ROWS, MAX_LETTERS = 256, 40
 _WORD = re.compile(r"[^\W\d_]+")
@@ -196,8 +198,6 @@ def language_mass(scores: np.ndarray, letters: np.ndarray, lengths: np.ndarray,
 class Labeller:
     """Labels texts by a model and remembers the scores of words from task to task."""
 
-    _last: Labeller | None = None
-
     def __init__(self, model: ChainModel):
         self.model, self.known = model, {}
         self.scores = np.zeros((0, len(model.languages)), np.float32)
@@ -206,9 +206,7 @@ class Labeller:
     @classmethod
     def of(cls, model: ChainModel) -> Labeller:
         """The labeller of this worker, kept while the model stays the same."""
-        if cls._last is None or not np.array_equal(cls._last.model.weights, model.weights):
-            cls._last = cls(model)
-        return cls._last
+        return kept(("languages", hash(model.weights.tobytes())), lambda: cls(model))
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         if len(self.known) > CACHED_WORDS:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.quality_rules import repeated_words, word_hashes
+from skyledger.llm.worker_cache import forget
 
 #: Labelled documents that the vectors are fitted on and compared with, at most; their dimensions; the voters.
 LABELLED_ROWS, DIMENSIONS, NEIGHBOURS = 6000, 48, 15
@@ -129,6 +130,7 @@ def scorer(spark: SparkSession, model: LatentModel) -> Callable[[str], Column]:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        forget()
         known, found = LatentModel(*shared.value), []
         for at in range(0, len(texts), BLOCK):
             found.append(known.scores(np.stack([term_vector(t) for t in texts.iloc[at:at + BLOCK]])))

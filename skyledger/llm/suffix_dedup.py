@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.tables import stored
+from skyledger.llm.worker_cache import forget
 
 WINDOW, GRAM = 400, 200
 #: Bytes of one suffix array; windows merged by one task.
@@ -75,6 +76,7 @@ def anchor_rows(documents: DataFrame) -> DataFrame:
     reach = WINDOW - GRAM
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
             owner, found = [], []
             for i, text in enumerate(batch["text"]):

@@ -16,9 +16,11 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from skyledger.llm.worker_cache import kept
+
 _WORD_START = re.compile(r" (?=\S)")
 #: Words kept by one worker; the cache starts anew when it is full.
-CACHED_WORDS = 1_300_000
+CACHED_WORDS = 700_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -53,8 +55,6 @@ def word_merger(model: str) -> tuple[tiktoken.Encoding, np.ndarray] | None:
 
 
 class CachedTokenizer:
-    _shared: dict[int, CachedTokenizer] = {}
-
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.merger = word_merger(model)
@@ -65,10 +65,7 @@ class CachedTokenizer:
     @classmethod
     def of(cls, model: str) -> CachedTokenizer:
         """The encoder of this worker for ``model``; tasks that follow each other share it."""
-        key = hash(model)
-        if key not in cls._shared:
-            cls._shared[key] = cls(model)
-        return cls._shared[key]
+        return kept(("tokenizer", hash(model)), lambda: cls(model))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
