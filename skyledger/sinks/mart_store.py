@@ -229,8 +229,11 @@ def write_mart(spark: SparkSession, history: DataFrame, root: str, keep_existing
     _write_raw(clean, raw_path)
     rows_read = rows_dropped = None
     if obs is not None:
-        got = obs.get
-        rows_read, rows_dropped = int(got.get("rows_read", 0)), int(got.get("rows_dropped", 0))
+        if read_raw(spark, [raw_path]).isEmpty():
+            rows_read = rows_dropped = history.count()
+        else:
+            got = obs.get
+            rows_read, rows_dropped = int(got.get("rows_read", 0)), int(got.get("rows_dropped", 0))
         log = spark.createDataFrame([(rows_read, rows_dropped)], "rows_read long, rows_dropped long")
         log.write.mode("error").parquet(f"{build}/{BUILD_LOG}")
     raw = read_raw(spark, [raw_path]).select(*S.HISTORY_COLUMNS)
