@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.session import new_run_dir
 
 
+#: Rows that a Python worker gets at a time: texts are long, and several copies of a batch exist at once.
+ROWS_AT_ONCE = 2000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder; from here on the session hands texts to Python in small batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_AT_ONCE:
+        spark.conf.set(setting, str(ROWS_AT_ONCE))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
