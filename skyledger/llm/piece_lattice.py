@@ -1,14 +1,15 @@
 """Encoding texts into the pieces of a SentencePiece vocabulary, and decoding them.
 
-Words, each with the mark that stands for the space before it, are encoded once for
-the whole corpus. Their substrings of bounded length are joined to the table of pieces;
+Words carry the mark that stands for the space before them. Their substrings of
+bounded length are joined to the table of pieces;
 the matches are the edges of a lattice, and a fold over the word's positions keeps the
 most probable path to each (Viterbi). A character without a piece becomes its bytes.
 Vocabularies of merged pairs have ranks in place of probabilities; there a piece's
 probability falls with its rank as Zipf's law says, so paths can differ from the merges'.
 
-The encodings of the most frequent words are broadcast; those of the others are joined
-to the documents that hold them. Decoding gives back every text without the mark itself.
+Words that come up again and again are encoded once and broadcast, up to a fixed number.
+All others are encoded next to the document that holds them, so that only they and the
+texts are shuffled, both by document. Decoding gives back every text without the mark itself.
 Null and empty texts have no ids. Repeated rows are encoded alike, and an empty table
 gives no rows.
 """
@@ -30,6 +31,8 @@ from skyledger.llm.tables import stored
 MARK = "▁"
 #: Words whose encodings are broadcast, at most, and the letters that such a word may have.
 COMMON_WORDS, COMMON_LETTERS = 400_000, 24
+#: Bytes of text whose other words one task encodes; their lattices take many times that.
+TASK_BYTES = 16_000_000
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -52,39 +55,48 @@ def _byte_ids(character: Column, first: int) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and its best ``ids`` for a table of distinct, non-empty words."""
+    """The best ``ids`` for every row of ``words``, distinct rows with a non-empty ``word``.
+
+    Rows that are already partitioned by some of their columns are not shuffled again.
+    """
     plain = pieces.where("not is_byte").select("piece", "id", "score")
     longest = plain.agg(F.max(F.length("piece"))).first()[0]
     first = pieces.where("piece = '<0x00>'").first()
-    place = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start")
-    spans = words.select("word", place).select(
-        "word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))).alias("n"))
+    keys = words.columns
+    spans = words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
+    reach = F.least(F.lit(longest), F.length("word") - F.col("start") + 1)
+    spans = spans.select("*", F.explode(F.sequence(F.lit(1), reach)).alias("n"))
     spans = spans.withColumn("piece", F.substring("word", F.col("start"), F.col("n")))
     matched = spans.join(F.broadcast(plain), "piece", "left").where("id is not null or n = 1")
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(_byte_ids(F.col("piece"), first["id"] if first else 0))
-    edges = matched.groupBy("word").agg(F.collect_list(F.struct(
-        F.col("start"), (F.col("start") + F.col("n")).alias("end"), F.coalesce("score", F.lit(-100.0)).alias("score"),
-        ids.alias("ids"))).alias("edges"))
+    edges = matched.groupBy(*keys).agg(F.collect_list(F.struct(
+        "start", (F.col("start") + F.col("n")).alias("end"), F.coalesce("score", F.lit(-100.0)).alias("score"),
+        "id")).alias("edges"))
+
+    def ids_of(edge: Column) -> Column:
+        in_bytes = _byte_ids(F.substring("word", edge["start"], F.lit(1)), first["id"] if first else 0)
+        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(in_bytes)
 
     def extend(best: Column, end: Column) -> Column:
         """The best path to ``end`` after those to all earlier positions."""
         arriving = F.filter("edges", lambda e: e["end"] == end)
         paths = F.transform(arriving, lambda e: F.struct(
             (F.element_at(best, e["start"])["score"] + e["score"]).alias("score"),
-            F.concat(F.element_at(best, e["start"])["ids"], e["ids"]).alias("ids")))
+            F.concat(F.element_at(best, e["start"])["ids"], ids_of(e)).alias("ids")))
         return F.concat(best, F.array(F.array_max(paths)))
 
     begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
     best = F.aggregate(F.sequence(F.lit(2), F.length("word") + 1), begin, extend)
-    return edges.select("word", F.element_at(best, -1)["ids"].alias("ids"))
+    return edges.select(*keys, F.element_at(best, -1)["ids"].alias("ids"))
 
 
-def _counted_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _repeated_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Short words that a batch of texts holds more than once, and how often."""
     for batch in batches:
         seen: Counter = Counter()
         for text in batch["text"]:
             seen.update(text.split(" "))
-        yield pd.DataFrame({"word": [MARK + w for w in seen], "n": list(seen.values())})
+        found = [(MARK + w, n) for w, n in seen.items() if n > 1 and len(w) < COMMON_LETTERS]
+        yield pd.DataFrame(found, columns=["word", "n"])
 
 
 def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,11 +105,11 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
     pieces = piece_table(spark, model)
     rows = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                             F.xxhash64(id_col, text_col).alias("row_key"))
-    counted = rows.where("text <> ''").select("text").mapInPandas(_counted_words, "word string, n long")
-    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    encoded = stored(encode_words(words.select("word"), pieces).join(words, "word"), "encoded_words")
-    top = encoded.where(F.length("word") <= COMMON_LETTERS).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
-    common = {r["word"][1:]: np.array(r["ids"], "<i4").tobytes() for r in top.select("word", "ids").toLocalIterator()}
+    counted = rows.where("text <> ''").select("text").mapInPandas(_repeated_words, "word string, n long")
+    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
+    tasks = spark.sparkContext.defaultParallelism
+    known = stored(encode_words(top.select("word").repartition(tasks, "word"), pieces), "common_words")
+    common = {r["word"][1:]: np.array(r["ids"], "<i4").tobytes() for r in known.toLocalIterator()}
     shared = spark.sparkContext.broadcast(common)
     names = {r["id"]: (r["piece"], r["is_byte"]) for r in pieces.collect()}
     letters = spark.sparkContext.broadcast({i: bytes([int(p[3:5], 16)]) if b else p.encode() for i, (p, b) in names.items()})
@@ -118,9 +130,10 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
             restored.append(decode_ids(found[-1].tolist(), letters.value) == text)
         return pd.DataFrame({"ids": found, "restored": restored})
 
-    rare = (rows.select("row_key", "text").mapInPandas(rare_words, "row_key long, word string").distinct()
-            .join(encoded.select("word", "ids"), "word").groupBy("row_key")
-            .agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    others = (rows.select("row_key", "text").mapInPandas(rare_words, "row_key long, word string")
+              .repartition(max(tasks, round(size / TASK_BYTES)), "row_key").distinct())
+    rare = encode_words(others, pieces).groupBy("row_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     return rows.join(rare, "row_key", "left").select(id_col, assemble("text", "rare").alias("found")).select(id_col, "found.*")
 
 
