@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 #: Labelled documents to learn from at most, the runs of words taken from each, and their length.
 LABELLED_ROWS, RUNS, RUN_WORDS = 5000, 3, 24
 #: Rows of the weight table, words that one worker remembers, words labelled at a time.
-WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE = 1 << 17, 400_000, 1_000_000
+WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE = 1 << 17, 400_000, 250_000
 #: First rows of the weight table, one for each language of the lexicon; letters of a word that count.
 LEXICON_ROWS, MAX_LETTERS = 256, 40
 _WORD = re.compile(r"[^\W\d_]+")
