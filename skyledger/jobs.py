@@ -17,7 +17,7 @@ from .operators import history as H
 from .operators import ingest as I
 from .operators import mart as M
 from .operators import payloads as P
-from .operators.clean import clean_observations, drop_invalid_times as _drop_invalid
+from .operators.clean import clean_observations, count_invalid_times, drop_invalid_times as _drop_invalid
 from .sources import geocode as G
 from .sources import snapshot as SN
 from .sources import tables as TB
@@ -27,9 +27,15 @@ def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.read_observations(spark, data_dir)
 
 
-def _facts_and_dates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    clean = clean_observations(_obs(spark, data_dir))
-    return M.daily_facts(clean), M.date_dim(clean)
+def _days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily facts without place ids, which the summaries do not need: one pass over the history."""
+    return M.daily_aggregates(clean_observations(_obs(spark, data_dir)))
+
+
+def _with_report(result: DataFrame, report: DataFrame, name: str) -> DataFrame:
+    """``result``, after ``report`` has been stored in a new run folder of the job ``name``."""
+    report.write.parquet(_run_dir(result.sparkSession, name))
+    return result
 
 
 # Stored history: keys, marks, quality.
@@ -40,8 +46,10 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_invalid_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with a valid time: ``ingest_seq`` and ``ts``."""
-    return _drop_invalid(_obs(spark, data_dir)).select("ingest_seq", "ts")
+    """Rows with a valid time: ``ingest_seq`` and ``ts``. Stores how many rows were read and dropped."""
+    obs = _obs(spark, data_dir)
+    counts = obs.agg(F.count(F.lit(1)).alias("rows_read"), count_invalid_times().alias("rows_dropped"))
+    return _with_report(_drop_invalid(obs).select("ingest_seq", "ts"), counts, "dropped_rows")
 
 
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +115,9 @@ def plan_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict and array lengths of every successful answer."""
-    return P.validate_payloads(TB.read_fetch_results(spark, data_dir))
+    """Verdict and array lengths of every successful answer. Stores the rejected answers with their verdict."""
+    fetched = TB.read_fetch_results(spark, data_dir)
+    return _with_report(P.validate_payloads(fetched), P.rejected_payloads(fetched), "rejected_payloads")
 
 
 def payload_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +152,18 @@ def merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates of each listed place from the geocoder's best answer."""
-    return G.geocode_locations(TB.read_locations(spark, data_dir), TB.read_gazetteer(spark, data_dir))
+    """Coordinates of each listed place from the geocoder's best answer. Stores them and the names without one."""
+    names, answers = TB.read_locations(spark, data_dir), TB.read_gazetteer(spark, data_dir)
+    found = G.resolve_locations(spark, names, answers, _run_dir(spark, "geocoded_places"))
+    return _with_report(found, G.unresolved_names(names, answers), "unresolved_names")
 
 
 # Snapshots.
 
 def load_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the latest chunk manifest, once per listed position."""
-    return SN.load_latest_snapshot(TB.read_manifests(spark, data_dir), _obs(spark, data_dir))
+    """Rows of the latest chunk manifest, once per listed position. Stores its failed chunks and row counts."""
+    manifests, obs = TB.read_manifests(spark, data_dir), _obs(spark, data_dir)
+    return _with_report(SN.load_latest_snapshot(manifests, obs), SN.snapshot_report(manifests, obs), "snapshot_report")
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,38 +196,37 @@ def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly summary per place."""
-    return M.monthly_summary(*_facts_and_dates(spark, data_dir))
+    return M.monthly_summary(_days(spark, data_dir))
 
 
 def rainfall_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rainfall per place and season."""
-    return M.rainfall_patterns(*_facts_and_dates(spark, data_dir))
+    return M.rainfall_patterns(_days(spark, data_dir))
 
 
 def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperatures with 30-row moving averages."""
-    return M.temperature_trends(*_facts_and_dates(spark, data_dir))
+    return M.temperature_trends(_days(spark, data_dir))
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly report measures per place."""
-    return M.dashboard_measures(*_facts_and_dates(spark, data_dir))
+    return M.dashboard_measures(_days(spark, data_dir))
 
 
 def latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most recent daily mean temperature per place."""
-    facts, _ = _facts_and_dates(spark, data_dir)
-    return M.latest_temperature(facts)
+    return M.latest_temperature(_days(spark, data_dir))
 
 
 def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-run monthly climate per place."""
-    return M.climate_normals(*_facts_and_dates(spark, data_dir))
+    return M.climate_normals(_days(spark, data_dir))
 
 
 def seasonal_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainfall per place, year and season."""
-    return M.seasonal_rainfall(*_facts_and_dates(spark, data_dir))
+    return M.seasonal_rainfall(_days(spark, data_dir))
 
 
 # Jobs that store tables or files. Each writes into a fresh run folder.
@@ -328,13 +339,6 @@ def bulk_load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Crawl, refresh and streaming.
 
-def fetch_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests every planned block; answered from the recorded archive answers of the fetch log."""
-    from .sources.archive import fetch_with_recorded
-
-    return fetch_with_recorded(plan_blocks(spark, data_dir), TB.read_fetch_results(spark, data_dir))
-
-
 def attach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rows of every accepted answer with their day's values."""
     return P.attach_daily(TB.read_fetch_results(spark, data_dir), P.ACCEPTED_VERDICTS)
@@ -441,8 +445,7 @@ def yearly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hottest and three wettest days of each place."""
-    facts, _ = _facts_and_dates(spark, data_dir)
-    return M.extreme_days(facts)
+    return M.extreme_days(_days(spark, data_dir))
 
 
 def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..functions.calendar import calendar_parts, round2
+from ..functions.calendar import calendar_parts, round2, season
 
-# Largest estimated size of a dimension that is broadcast to every task.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Largest estimated size of a dimension that is broadcast to every task. Stored tables are
+# estimated by their compressed files, so they may take several times that in memory.
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 # Window length of the moving averages, in fact rows (not calendar days).
 MOVING_AVERAGE_ROWS = 30
@@ -127,13 +128,11 @@ def attach_location(df: DataFrame, locations: DataFrame) -> DataFrame:
     return df.join(broadcast_if_small(dim), S.PROVINCE, "left")
 
 
-def attach_calendar(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Left join of year, month and season by ``date_key``, broadcasting the date dimension when small.
-
-    It has one row per observed calendar day, at most 366 per year of history.
-    """
-    dim = dates.select("date_key", "year", "month", "season")
-    return facts.join(broadcast_if_small(dim), "date_key", "left")
+def attach_calendar(facts: DataFrame) -> DataFrame:
+    """Adds year, month and season, computed from ``date_key`` as in the date dimension."""
+    parts = {"year": F.year("date_key").cast("long"), "month": F.month("date_key").cast("long"),
+             "season": season(F.month("date_key"))}
+    return facts.withColumns(parts)
 
 
 def star_join(facts: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
@@ -145,12 +144,12 @@ def star_join(facts: DataFrame, locations: DataFrame, dates: DataFrame) -> DataF
     )
 
 
-def monthly_summary(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def monthly_summary(facts: DataFrame) -> DataFrame:
     """Per year, month and place: days and seven measures, rounded to 2 places.
 
     Means are unweighted means of the daily values.
     """
-    joined = attach_calendar(facts, dates)
+    joined = attach_calendar(facts)
     return joined.groupBy("year", "month", S.PROVINCE).agg(
         F.count(F.lit(1)).alias("num_days"),
         round2(F.avg("avg_temp_c")).alias("avg_temperature"),
@@ -163,9 +162,9 @@ def monthly_summary(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def rainfall_patterns(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def rainfall_patterns(facts: DataFrame) -> DataFrame:
     """Per year, month, season and place: rainfall total, daily mean, rainy days and their share."""
-    joined = attach_calendar(facts, dates)
+    joined = attach_calendar(facts)
     rain = F.col("total_precipitation_mm")
     return joined.groupBy("year", "month", "season", S.PROVINCE).agg(
         F.count(F.lit(1)).alias("num_days"),
@@ -176,7 +175,7 @@ def rainfall_patterns(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def temperature_trends(facts: DataFrame, dates: DataFrame, rows: int = MOVING_AVERAGE_ROWS,
+def temperature_trends(facts: DataFrame, rows: int = MOVING_AVERAGE_ROWS,
                        ordered: bool = True) -> DataFrame:
     """Daily temperatures with moving averages over the last ``rows`` facts of each place.
 
@@ -184,7 +183,7 @@ def temperature_trends(facts: DataFrame, dates: DataFrame, rows: int = MOVING_AV
     the first days of a place average fewer rows. Facts hold one row per place
     and day, so each window partition is bounded by the days of history.
     """
-    joined = attach_calendar(facts, dates)
+    joined = attach_calendar(facts)
     w = Window.partitionBy(S.PROVINCE).orderBy("date_key").rowsBetween(-(rows - 1), 0)
     out = joined.select(
         "date_key", "year", "month", S.PROVINCE, "avg_temp_c",
@@ -197,9 +196,9 @@ def temperature_trends(facts: DataFrame, dates: DataFrame, rows: int = MOVING_AV
     return out
 
 
-def dashboard_measures(facts: DataFrame, dates: DataFrame, keys: tuple[str, ...] = (S.PROVINCE, "year")) -> DataFrame:
+def dashboard_measures(facts: DataFrame, keys: tuple[str, ...] = (S.PROVINCE, "year")) -> DataFrame:
     """Report measures for any grouping: mean daily temperature, total rain, rainy days."""
-    joined = attach_calendar(facts, dates)
+    joined = attach_calendar(facts)
     rain = F.col("total_precipitation_mm")
     return joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("days"),
@@ -217,9 +216,9 @@ def latest_temperature(facts: DataFrame) -> DataFrame:
     )
 
 
-def climate_normals(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def climate_normals(facts: DataFrame) -> DataFrame:
     """Long-run monthly climate per place over all observed years; every day weighs the same."""
-    joined = attach_calendar(facts, dates)
+    joined = attach_calendar(facts)
     return joined.groupBy(S.PROVINCE, "month").agg(
         F.count(F.lit(1)).alias("days"),
         F.count_distinct("year").alias("years"),
@@ -230,12 +229,12 @@ def climate_normals(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_rainfall(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def seasonal_rainfall(facts: DataFrame) -> DataFrame:
     """Per place, calendar year and season: days, total rain, rainy days and their share.
 
     The dry season of a year joins its January-February and November-December days.
     """
-    joined = attach_calendar(facts, dates)
+    joined = attach_calendar(facts)
     rain = F.col("total_precipitation_mm")
     return joined.groupBy(S.PROVINCE, "year", "season").agg(
         F.count(F.lit(1)).alias("days"),

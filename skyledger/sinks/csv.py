@@ -3,7 +3,8 @@
 Inside Spark columns have ASCII names; the CSV carries the Vietnamese labels
 of :data:`skyledger.schema.CSV_LABELS` and the time as ``YYYY-MM-DD HH:MM:SS``
 text. Reading always passes an explicit schema: inferring types would turn
-``HH:MM`` sunrise texts into timestamps.
+``HH:MM`` sunrise texts into timestamps. Names may hold line breaks, so a file is
+read by one task; ``max_records`` bounds the size of the files written.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 
-# Text form of a wall-clock time; written by casting TIMESTAMP_NTZ to text, which never applies a time zone.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Text is kept byte for byte: Spark trims surrounding spaces of CSV values unless told not to.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -46,7 +45,7 @@ def write_history_csv(history: DataFrame, path: str, mode: str = "error", max_re
 def read_history_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Reads interchange CSV back: ASCII names, time text in ``obs_time``, file in ``_path``."""
     df = (spark.read.schema(labelled_schema()).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES)
-          .option("enforceSchema", False).csv(paths))
+          .option("enforceSchema", False).option("multiLine", True).csv(paths))
     back = {S.CSV_LABELS[c]: c for c in S.HISTORY_COLUMNS}
     cols = [F.col(f"`{label}`").alias("obs_time" if name == S.TS else name) for label, name in back.items()]
     return df.select(*cols, F.col("_metadata.file_path").alias("_path"))
@@ -67,5 +66,5 @@ def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(LOCATION_LABEL, T.StringType()), T.StructField("lat", T.DoubleType()),
                            T.StructField("lon", T.DoubleType())])
     df = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES)
-          .option("enforceSchema", False).csv(path))
+          .option("enforceSchema", False).option("multiLine", True).csv(path))
     return df.select(F.col(LOCATION_LABEL).alias(S.PROVINCE), "lat", "lon")

@@ -145,9 +145,9 @@ def _open(spark: SparkSession, root: str, build: str, paths: dict, register_view
              else spark.createDataFrame([], M.daily_facts(raw).schema))
     objects = {
         RAW: raw, LOCATION_DIM: loc, DATE_DIM: dates, FACTS: facts,
-        MONTHLY: M.monthly_summary(facts, dates),
-        TRENDS: M.temperature_trends(facts, dates),
-        RAINFALL: M.rainfall_patterns(facts, dates),
+        MONTHLY: M.monthly_summary(facts),
+        TRENDS: M.temperature_trends(facts),
+        RAINFALL: M.rainfall_patterns(facts),
     }
     if register_views:
         for name, df in objects.items():

@@ -128,42 +128,3 @@ def fetch_blocks(blocks: DataFrame, transport_factory: Callable[[], Callable],
     ordered = blocks.repartition(n, S.PROVINCE).sortWithinPartitions(S.PROVINCE, "block_start")
     return ordered.select(S.PROVINCE, "lat", "lon", "block_start", "block_end").mapInPandas(
         _crawl(transport_factory, sleep, seed), RESULT_SCHEMA)
-
-
-class RecordedTransport:
-    """Answers requests from recorded answers keyed by (lat, lon, start, end); others get HTTP 404."""
-
-    def __init__(self, answers: dict[tuple[float, float, str, str], str]):
-        self.answers = answers
-
-    def __call__(self, lat, lon, start, end):
-        body = self.answers.get((round(float(lat), 4), round(float(lon), 4), start, end))
-        return (200, body) if body is not None else (404, None)
-
-
-def recorded_answers(fetch_results: DataFrame) -> DataFrame:
-    """Recorded ok answers, one per place and block: the latest request's payload."""
-    ok = fetch_results.where((F.col("status") == "ok") & F.col("payload").isNotNull())
-    best = ok.groupBy("lat", "lon", "block_start", "block_end").agg(
-        F.max_by("payload", F.struct("requested_at", "fetch_id")).alias("payload"))
-    return best
-
-
-def fetch_with_recorded(blocks: DataFrame, fetch_results: DataFrame) -> DataFrame:
-    """Requests blocks against recorded answers, joined in Spark instead of over the network.
-
-    Blocks with a recorded answer are ``ok`` after one attempt; the rest are
-    refused (HTTP 404, ``skipped``), as the live service does for blocks it
-    cannot serve.
-    """
-    answers = recorded_answers(fetch_results)
-    joined = blocks.join(answers, ["lat", "lon", "block_start", "block_end"], "left")
-    has = F.col("payload").isNotNull()
-    return joined.select(
-        S.PROVINCE, "lat", "lon", "block_start", "block_end",
-        F.when(has, F.lit("ok")).otherwise(F.lit("skipped")).alias("status"),
-        F.when(has, F.lit(200)).otherwise(F.lit(404)).cast("int").alias("http_status"),
-        F.lit(1).cast("int").alias("attempts"),
-        F.current_timestamp().alias("requested_at"),
-        "payload",
-    )

@@ -87,13 +87,12 @@ def read_with_fallback(manifests: DataFrame, stored: DataFrame, local_history: D
     """The history from the latest snapshot when it yields rows, else from the local file.
 
     Output: ``ingest_seq``, ``copies`` (times the source holds the row) and
-    ``source``. Whether the snapshot has rows is a one-row aggregate decided at
-    run time; both branches stay distributed.
+    ``source``. Looking for one row of the snapshot at run time decides which;
+    both branches stay distributed.
     """
-    snap = snapshot_rows(manifests, stored).groupBy("ingest_seq").agg(F.count(F.lit(1)).alias("copies"))
-    has_snapshot = snap.limit(1).count() > 0
-    if has_snapshot:
-        return snap.withColumn("source", F.lit("snapshot"))
+    snap = snapshot_rows(manifests, stored)
+    if not snap.isEmpty():
+        return snap.groupBy("ingest_seq").agg(F.count(F.lit(1)).alias("copies")).withColumn("source", F.lit("snapshot"))
     return local_history.select("ingest_seq", F.lit(1).cast("long").alias("copies"), F.lit("file").alias("source"))
 
 

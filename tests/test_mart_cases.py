@@ -56,15 +56,15 @@ def test_daily_facts_fill_before_averaging(clean):
 
 
 def test_moving_averages_count_rows(clean):
-    facts, dates = M.daily_facts(clean), M.date_dim(clean)
-    t = M.temperature_trends(facts, dates).where("province_name = 'Yên Bái'").orderBy("date_key").collect()
+    facts = M.daily_facts(clean)
+    t = M.temperature_trends(facts).where("province_name = 'Yên Bái'").orderBy("date_key").collect()
     assert [r["temp_30day_ma"] for r in t] == [20.0, 25.0, 25.33]
     assert [r["precip_30day_ma"] for r in t] == [1.5, 0.75, 1.25]
 
 
 def test_rainfall_patterns_may(clean):
-    facts, dates = M.daily_facts(clean), M.date_dim(clean)
-    r = M.rainfall_patterns(facts, dates).where("province_name = 'Yên Bái' AND month = 5").collect()
+    facts = M.daily_facts(clean)
+    r = M.rainfall_patterns(facts).where("province_name = 'Yên Bái' AND month = 5").collect()
     assert len(r) == 1
     r = r[0]
     assert (r["season"], r["num_days"], r["total_rainfall"], r["avg_daily_rainfall"], r["rainy_days"],
@@ -72,8 +72,8 @@ def test_rainfall_patterns_may(clean):
 
 
 def test_monthly_summary_extremes_are_float(clean):
-    facts, dates = M.daily_facts(clean), M.date_dim(clean)
-    ms = M.monthly_summary(facts, dates)
+    facts = M.daily_facts(clean)
+    ms = M.monthly_summary(facts)
     assert dict(ms.dtypes)["max_temperature"] == "float"
     apr = ms.where("province_name = 'Yên Bái' AND month = 4").collect()[0]
     assert apr["max_temperature"] == 41.0 and apr["num_days"] == 1

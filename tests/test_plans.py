@@ -10,10 +10,17 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["daily_facts", "monthly_summary", "rainfall_patterns", "temperature_trends"])
-def test_mart_path_is_jvm_only_with_broadcast_dims(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+def test_place_dimension_is_broadcast(spark, sf001):
+    plan = _plan(jobs.daily_facts(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["monthly_summary", "rainfall_patterns", "temperature_trends", "dashboard_measures",
+                                  "climate_normals", "seasonal_rainfall", "latest_temperature"])
+def test_summaries_scan_the_history_once_without_python(spark, sf001, name):
+    query = getattr(jobs, name)(spark, sf001)
+    assert query._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    plan = _plan(query)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
 
 
