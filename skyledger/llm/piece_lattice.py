@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from skyledger.llm.tables import stored
 
 MARK = "▁"
-#: Words whose encodings are broadcast, at most, and the letters that such a word may have.
-COMMON_WORDS, COMMON_LETTERS = 400_000, 24
+#: Words whose encodings are broadcast, at most, the letters that such a word may have, and how often a batch holds it.
+COMMON_WORDS, COMMON_LETTERS, COMMON_TIMES = 400_000, 24, 3
 #: Bytes of text whose other words one task encodes; their lattices take many times that.
-TASK_BYTES = 16_000_000
+TASK_BYTES = 4_000_000
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -90,12 +90,12 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _repeated_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Short words that a batch of texts holds more than once, and how often."""
+    """Short words that a batch of texts holds at least ``COMMON_TIMES`` times, and how often."""
     for batch in batches:
         seen: Counter = Counter()
         for text in batch["text"]:
             seen.update(text.split(" "))
-        found = [(MARK + w, n) for w, n in seen.items() if n > 1 and len(w) < COMMON_LETTERS]
+        found = [(MARK + w, n) for w, n in seen.items() if n >= COMMON_TIMES and len(w) < COMMON_LETTERS]
         yield pd.DataFrame(found, columns=["word", "n"])
 
 
@@ -116,9 +116,9 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
 
     def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(k, MARK + w) for k, t in zip(batch["row_key"], batch["text"]) if t
-                     for w in set(t.split(" ")) if w not in shared.value]
-            yield pd.DataFrame(found, columns=["row_key", "word"])
+            found = [(k, sorted({w for w in t.split(" ") if w not in shared.value}) if t else [])
+                     for k, t in zip(batch["row_key"], batch["text"])]
+            yield pd.DataFrame([(k, " ".join(own)) for k, own in found if own], columns=["row_key", "words"])
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def assemble(texts: pd.Series, rare: pd.Series) -> pd.DataFrame:
@@ -131,8 +131,10 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
         return pd.DataFrame({"ids": found, "restored": restored})
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    others = (rows.select("row_key", "text").mapInPandas(rare_words, "row_key long, word string")
-              .repartition(max(tasks, round(size / TASK_BYTES)), "row_key").distinct())
+    others = (rows.select("row_key", "text").mapInPandas(rare_words, "row_key long, words string")
+              .repartition(max(tasks, round(size / TASK_BYTES)), "row_key").distinct()
+              .select("row_key", F.explode(F.split("words", " ")).alias("word"))
+              .select("row_key", F.concat(F.lit(MARK), "word").alias("word")))
     rare = encode_words(others, pieces).groupBy("row_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     return rows.join(rare, "row_key", "left").select(id_col, assemble("text", "rare").alias("found")).select(id_col, "found.*")
 
