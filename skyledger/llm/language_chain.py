@@ -29,8 +29,8 @@ from skyledger.llm.worker_cache import kept
 UNDETERMINED = "und"
 #: Labelled documents to learn from at most, the runs of words taken from each, and their length.
 LABELLED_ROWS, RUNS, RUN_WORDS = 5000, 3, 24
-#: Rows of the weight table, words that one worker remembers, words labelled at a time.
-WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE = 1 << 17, 400_000, 250_000
+#: Rows of the weight table, words that one worker remembers, words labelled at a time, new words scored at a time.
+WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE, SCORED_AT_ONCE = 1 << 17, 400_000, 250_000, 20_000
 #: First rows of the weight table, one for each language of the lexicon; letters of a word that count.
 LEXICON_ROWS, MAX_LETTERS = 256, 40
 _WORD = re.compile(r"[^\W\d_]+")
@@ -214,7 +214,8 @@ class Labeller:
         fresh = list(dict.fromkeys(w for w in words if w not in self.known))
         if fresh:
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-            self.scores = np.concatenate([self.scores, self.model.word_scores(fresh)]).astype(np.float32)
+            scores = [self.model.word_scores(fresh[at:at + SCORED_AT_ONCE]) for at in range(0, len(fresh), SCORED_AT_ONCE)]
+            self.scores = np.concatenate([self.scores, *scores]).astype(np.float32)
             letters = [sum(map(str.isalpha, w)) for w in fresh]
             self.letters = np.concatenate([self.letters, letters]).astype(np.float32)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
