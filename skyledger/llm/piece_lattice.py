@@ -7,9 +7,11 @@ most probable path to each (Viterbi). A character without a piece becomes its by
 Vocabularies of merged pairs have ranks in place of probabilities; there a piece's
 probability falls with its rank as Zipf's law says, so paths can differ from the merges'.
 
-Words that come up again and again are encoded once and broadcast, up to a fixed number.
-All others are encoded next to the document that holds them, so that only they and the
-texts are shuffled, both by document. Decoding gives back every text without the mark itself.
+Where no piece of the vocabulary holds a letter beside another kind of character, words
+are cut there first: no path can cross such a place, and the units between come up more
+often than whole words. Units that come up again and again are encoded once and broadcast,
+up to a fixed number. All others are encoded next to the document that holds them, so that
+only they and the texts are shuffled, both by document. Decoding gives back every text without the mark itself.
 Null and empty texts have no ids. Repeated rows are encoded alike, and an empty table
 gives no rows.
 """
@@ -18,10 +20,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +32,11 @@ from pyspark.sql import functions as F
 from skyledger.llm.tables import stored
 
 MARK = "▁"
-#: Words whose encodings are broadcast, at most, the letters that such a word may have, and how often a batch holds it.
-COMMON_WORDS, COMMON_LETTERS, COMMON_TIMES = 400_000, 24, 3
-#: Bytes of text whose other words one task encodes; their lattices take many times that.
+#: Units whose encodings are broadcast, at most, the letters that such a unit may have, and how often a batch holds it.
+COMMON_UNITS, COMMON_LETTERS, COMMON_TIMES = 400_000, 24, 3
+#: Letters or other characters in a row, with the marks before them; and whole words.
+_LIKE, _WHOLE = regex.compile(rf"{MARK}*(?:\p{{L}}+|[^\p{{L}}{MARK}]+)|{MARK}+"), regex.compile("(?s:.+)")
+#: Bytes of text whose other units one task encodes; their lattices take many times that.
 TASK_BYTES = 4_000_000
 
 
@@ -89,14 +94,25 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return edges.select(*keys, F.element_at(best, -1)["ids"].alias("ids"))
 
 
-def _repeated_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Short words that a batch of texts holds at least ``COMMON_TIMES`` times, and how often."""
-    for batch in batches:
-        seen: Counter = Counter()
-        for text in batch["text"]:
-            seen.update(text.split(" "))
-        found = [(MARK + w, n) for w, n in seen.items() if n >= COMMON_TIMES and len(w) < COMMON_LETTERS]
-        yield pd.DataFrame(found, columns=["word", "n"])
+def unit_pattern(pieces: Iterable[str]) -> regex.Pattern:
+    """Finds the units of a marked word, which none of the ``pieces`` crosses."""
+    return _LIKE if all(map(_LIKE.fullmatch, pieces)) else _WHOLE
+
+
+def _repeated_units(units: regex.Pattern):
+    """Short units that a batch of texts holds at least ``COMMON_TIMES`` times, and how often."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, seen = Counter(), Counter()
+            for text in batch["text"]:
+                words.update(text.split(" "))
+            for word, n in words.items():
+                for unit in units.findall(MARK + word):
+                    seen[unit] += n
+            found = [(u, n) for u, n in seen.items() if n >= COMMON_TIMES and len(u) <= COMMON_LETTERS]
+            yield pd.DataFrame(found, columns=["word", "n"])
+
+    return count
 
 
 def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,36 +121,43 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
     pieces = piece_table(spark, model)
     rows = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                             F.xxhash64(id_col, text_col).alias("row_key"))
-    counted = rows.where("text <> ''").select("text").mapInPandas(_repeated_words, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
+    names = {r["id"]: (r["piece"], r["is_byte"]) for r in pieces.collect()}
+    units = unit_pattern(p for p, is_byte in names.values() if not is_byte)
+    counted = rows.where("text <> ''").select("text").mapInPandas(_repeated_units(units), "word string, n long")
+    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_UNITS)
     tasks = spark.sparkContext.defaultParallelism
-    known = stored(encode_words(top.select("word").repartition(tasks, "word"), pieces), "common_words")
-    common = {r["word"][1:]: np.array(r["ids"], "<i4").tobytes() for r in known.toLocalIterator()}
+    known = stored(encode_words(top.select("word").repartition(tasks, "word"), pieces), "common_units")
+    common = {r["word"]: np.array(r["ids"], "<i4").tobytes() for r in known.toLocalIterator()}
     shared = spark.sparkContext.broadcast(common)
-    names = {r["id"]: (r["piece"], r["is_byte"]) for r in pieces.collect()}
     letters = spark.sparkContext.broadcast({i: bytes([int(p[3:5], 16)]) if b else p.encode() for i, (p, b) in names.items()})
 
-    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rare_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(k, sorted({w for w in t.split(" ") if w not in shared.value}) if t else [])
-                     for k, t in zip(batch["row_key"], batch["text"])]
-            yield pd.DataFrame([(k, " ".join(own)) for k, own in found if own], columns=["row_key", "words"])
+            found, lacking = [], {}
+            for key, text in zip(batch["row_key"], batch["text"]):
+                own = set(text.split(" ")) if text else set()
+                for word in own - lacking.keys():
+                    lacking[word] = [u for u in units.findall(MARK + word) if u not in shared.value]
+                if rare := {u for word in own for u in lacking[word]}:
+                    found.append((key, " ".join(sorted(rare))))
+            yield pd.DataFrame(found, columns=["row_key", "words"])
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def assemble(texts: pd.Series, rare: pd.Series) -> pd.DataFrame:
-        found, restored = [], []
+        found, restored, known = [], [], {}
         for text, own in zip(texts, rare):
-            extra = {r["word"][1:]: np.array(r["ids"], "<i4").tobytes() for r in own} if own is not None else {}
-            ids = [shared.value.get(w) or extra[w] for w in text.split(" ")] if text else []
-            found.append(np.frombuffer(b"".join(ids), "<i4"))
+            extra = {r["word"]: np.array(r["ids"], "<i4").tobytes() for r in own} if own is not None else {}
+            words = text.split(" ") if text else []
+            for word in set(words) - known.keys():
+                known[word] = b"".join([shared.value.get(u) or extra[u] for u in units.findall(MARK + word)])
+            found.append(np.frombuffer(b"".join([known[w] for w in words]), "<i4"))
             restored.append(decode_ids(found[-1].tolist(), letters.value) == text)
         return pd.DataFrame({"ids": found, "restored": restored})
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    others = (rows.select("row_key", "text").mapInPandas(rare_words, "row_key long, words string")
+    others = (rows.select("row_key", "text").mapInPandas(rare_units, "row_key long, words string")
               .repartition(max(tasks, round(size / TASK_BYTES)), "row_key").distinct()
-              .select("row_key", F.explode(F.split("words", " ")).alias("word"))
-              .select("row_key", F.concat(F.lit(MARK), "word").alias("word")))
+              .select("row_key", F.explode(F.split("words", " ")).alias("word")))
     rare = encode_words(others, pieces).groupBy("row_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     return rows.join(rare, "row_key", "left").select(id_col, assemble("text", "rare").alias("found")).select(id_col, "found.*")
 

@@ -21,8 +21,8 @@ def best_path(word, scores, longest):
 
 @pytest.mark.parametrize("common", [400_000, 3])
 def test_texts_come_back_and_paths_are_best(spark, monkeypatch, model, common):
-    monkeypatch.setattr(L, "COMMON_WORDS", common)
-    texts = [None, "", " ", "The quick brown fox", "été  déjà\nvu ", "日本 🙂 \x01", "un" * 40, "The quick brown fox", "a▁b"]
+    monkeypatch.setattr(L, "COMMON_UNITS", common)
+    texts = [None, "", " ", "The quick, brown fox.\n(End)", "été  déjà\nvu ", "日本 🙂 \x01", "un" * 40, "The quick brown fox", "a▁b"]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(3, texts[3], "x")]
     found = L.encode(spark.createDataFrame(rows, "doc_id long, text string, ids string"), model).collect()
     assert len(found) == len(rows)
@@ -36,3 +36,9 @@ def test_texts_come_back_and_paths_are_best(spark, monkeypatch, model, common):
 
 def test_empty_table(spark, model):
     assert L.encode(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
+
+
+def test_units_are_cut_only_where_no_piece_crosses():
+    units = L.unit_pattern(["▁the", "the", ".\n", "▁(", "▁▁"])
+    assert units.findall("▁(the²cat.\n▁▁x") == ["▁(", "the", "²", "cat", ".\n", "▁▁x"]
+    assert L.unit_pattern(["▁the", "l'"]).findall("▁l'eau.\n") == ["▁l'eau.\n"]
