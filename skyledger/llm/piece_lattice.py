@@ -127,29 +127,30 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_UNITS)
     tasks = spark.sparkContext.defaultParallelism
     known = stored(encode_words(top.select("word").repartition(tasks, "word"), pieces), "common_units")
-    common = {r["word"]: np.array(r["ids"], "<i4").tobytes() for r in known.toLocalIterator()}
-    shared = spark.sparkContext.broadcast(common)
+    shared = spark.sparkContext.broadcast({r["word"]: np.array(r["ids"], "<i4").tobytes() for r in known.toLocalIterator()})
     letters = spark.sparkContext.broadcast({i: bytes([int(p[3:5], 16)]) if b else p.encode() for i, (p, b) in names.items()})
 
     def rare_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, lacking = [], {}
+            common, found, lacking = shared.value, [], {}
             for key, text in zip(batch["row_key"], batch["text"]):
                 own = set(text.split(" ")) if text else set()
-                for word in own - lacking.keys():
-                    lacking[word] = [u for u in units.findall(MARK + word) if u not in shared.value]
+                for word in own:
+                    if word not in lacking:
+                        lacking[word] = [u for u in units.findall(MARK + word) if u not in common]
                 if rare := {u for word in own for u in lacking[word]}:
                     found.append((key, " ".join(sorted(rare))))
             yield pd.DataFrame(found, columns=["row_key", "words"])
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def assemble(texts: pd.Series, rare: pd.Series) -> pd.DataFrame:
-        found, restored, known = [], [], {}
+        common, found, restored, known = shared.value, [], [], {}
         for text, own in zip(texts, rare):
             extra = {r["word"]: np.array(r["ids"], "<i4").tobytes() for r in own} if own is not None else {}
             words = text.split(" ") if text else []
-            for word in set(words) - known.keys():
-                known[word] = b"".join([shared.value.get(u) or extra[u] for u in units.findall(MARK + word)])
+            for word in words:
+                if word not in known:
+                    known[word] = b"".join([common.get(u) or extra[u] for u in units.findall(MARK + word)])
             found.append(np.frombuffer(b"".join([known[w] for w in words]), "<i4"))
             restored.append(decode_ids(found[-1].tolist(), letters.value) == text)
         return pd.DataFrame({"ids": found, "restored": restored})
