@@ -150,19 +150,22 @@ def _counted(pairs: list[np.ndarray], weight: int) -> np.ndarray:
 
 
 def _indexed(ranges: int):
-    """For each key range the entries of a batch of texts, packed; frequent ones are paired off at once."""
+    """For each key range the entries of a batch of texts, packed; frequent ones are paired off at once.
+
+    Copies of a text count as one set, so they take no places from other sets in a frequent entry.
+    """
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forget()
         for batch in batches:
-            keys, owners, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+            keys, owners, rows, known = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], {}
             for row, text in zip(batch["row_key"], batch["text"]):
                 found = shingles(text)
-                name, certain = int(_mix(found + _A).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0, 0
-                if len(found):
-                    made, certain = entries(found)
+                name = int(_mix(found + _A).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0
+                if len(found) and name not in known:
+                    made, known[name] = entries(found)
                     keys.append(made)
                     owners.append(np.full(len(made), name))
-                rows.append((row, name, len(found), certain))
+                rows.append((row, name, len(found), known.get(name, 0)))
             keys, owners = np.concatenate(keys), np.concatenate(owners)
             of = ((keys >> np.uint64(48)) * np.uint64(ranges)) >> np.uint64(16)
             order, packed = np.argsort(of, kind="stable"), []
@@ -172,11 +175,11 @@ def _indexed(ranges: int):
                 k, s = keys[own] & np.uint64(0xFFFFFFFFFFFF), owners[own]
                 pairs, crowd, kept = _crowded(k, s)
                 k, s = k[kept], s[kept]
-                known, number = np.unique(s, return_inverse=True)
+                named, number = np.unique(s, return_inverse=True)
                 packed.append({"range": i, "low": k.astype("<u4").tobytes(),
                                "high": (k >> np.uint64(32)).astype("<u2").tobytes(),
-                               "number": number.astype("<u2" if len(known) < 65536 else "<u4").tobytes(),
-                               "sets": known.tobytes(), "pairs": pairs.tobytes(), "crowd": crowd.tobytes(),
+                               "number": number.astype("<u2" if len(named) < 65536 else "<u4").tobytes(),
+                               "sets": named.tobytes(), "pairs": pairs.tobytes(), "crowd": crowd.tobytes(),
                                "rows": np.array(rows[i::ranges], np.int64).tobytes()})
             yield pd.DataFrame(packed)
 

@@ -57,6 +57,26 @@ def test_components_match_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == brute_force(range(len(texts)), texts)
 
 
+def test_copies_of_a_text_do_not_hide_its_longer_variants(spark):
+    """Made-up texts: in both partitions thirty copies of a text, and in each one of two similar longer variants."""
+    rng, parts = random.Random(5), ([], [])
+    for _ in range(12):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(198)]
+        for part in parts:
+            part += [" ".join(base)] * 30
+        for _ in range(4):
+            longer = base + [f"w{rng.randrange(10**6)}" for _ in range(72)]
+            for part in parts:
+                part.append(edited(rng, longer, 2))
+    texts = parts[0] + parts[1]
+    found = J.link_documents(spark.createDataFrame(
+        spark.sparkContext.parallelize(list(enumerate(texts)), 2), "doc_id long, text string"))
+    groups = {r.doc_id: r.component_id for r in found.collect()}
+    first = {i: t for i, t in enumerate(parts[0]) if t.count(" ") > 200}
+    assert len(first) == 48
+    assert all(groups[i] == groups[i + len(parts[0])] == i for i in first)
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert J.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     found = J.link_documents(spark.createDataFrame([(4, "a b"), (4, "a b"), (2, "a b")], "doc_id long, text string"))
