@@ -9,10 +9,11 @@ band are indexed in the next one as well. Documents that share as many entries a
 sets of their sizes must are compared exactly.
 
 Equal sets are one from the start. An entry shared by a few sets pairs them all; one
-shared by more pairs each of them with one pivot, which changes from entry to entry.
-These pairs matter only to sets that have too few other entries to be sure of being
-paired with all similar ones: members of a large group of near copies, which are linked
-through the pivots.
+shared by more pairs each of them with one pivot, which changes from entry to entry and
+links most of a large group of near copies. Sets with too few other entries to be sure of
+being paired with all similar ones are then joined once more, by their rarest shingles: of
+two similar sets, each has one of the other's among the first quarter of its own, in any
+order that both follow. Only pairs that the links so far leave apart are compared.
 
 Documents without words have no shingles and no links; with fewer than five words the
 whole text is one shingle. Null texts count as empty, and an empty table gives no rows.
@@ -36,6 +37,11 @@ from skyledger.llm.worker_cache import forget
 SHINGLE_WORDS = 5
 #: Sets that one index entry pairs with each other; text bytes whose entries one task merges.
 PAIRED, RANGE_BYTES = 10, 40_000_000
+#: One in so many crowded sets tells which shingles are frequent, how many of those are told apart, and the
+#: pairs of two components that are compared at first, before the others are looked at again.
+SAMPLED, FREQUENT, FIRST_TURNS = 8, 1_000_000, 4
+#: Pairs that one step of the join by shingles holds in memory.
+PAIRS_AT_ONCE = 4_000_000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _PAIRS = "kind int, a long, b long, n int, whole int"
@@ -239,7 +245,7 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if name not in known:
                     known[name] = shingles(text)
             held.append(similar(known[a], known[b]))
-        yield batch.loc[held, ["a", "b"]]
+        yield batch.loc[held].drop(columns=["text_a", "text_b"])
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -264,16 +270,27 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def candidates(merged: DataFrame) -> DataFrame:
+def set_sizes(merged: DataFrame) -> DataFrame:
+    """Every ``set``, its ``size``, its whole segments that are not crowded (``sure``), and whether it is ``open``.
+
+    An open set may be similar to one with which it shares only crowded entries. Others
+    are indexed in one band only, where they share more whole segments with any similar set than are crowded.
+    """
+    crowd = merged.where("kind = 2").groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("crowded"))
+    one_band = F.length(F.bin(F.floor(4 * F.col("size") / 3))) == F.length(F.bin("size"))
+    sure = F.col("whole") - F.coalesce("crowded", F.lit(0))
+    return (merged.where("kind = 1 and n > 0").groupBy(F.col("b").alias("set"))
+            .agg(F.max("n").alias("size"), F.max("whole").alias("whole")).join(crowd, "set", "left")
+            .select("set", "size", sure.alias("sure"),
+                    (F.col("crowded").isNotNull() & ~(one_band & (3 * sure > F.col("size")))).alias("open")))
+
+
+def candidates(merged: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pairs of sets (``a``, ``b``) of matching sizes with enough common entries.
 
     Similar sets agree on all whole segments of the larger but as many as they
     differ in; entries too crowded to have been counted are taken off.
     """
-    crowd = merged.where("kind = 2").groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("crowded"))
-    sizes = stored(merged.where("kind = 1 and n > 0").groupBy(F.col("b").alias("set"))
-                   .agg(F.max("n").alias("size"), F.max("whole").alias("whole")).join(crowd, "set", "left")
-                   .select("set", "size", (F.col("whole") - F.coalesce("crowded", F.lit(0))).alias("sure")), "set_sizes")
     pairs = merged.where("kind = 0").groupBy("a", "b").agg(F.sum("n").alias("common"))
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("set").alias(side), F.struct("size", "sure").alias(f"of_{side}")), side)
@@ -282,24 +299,146 @@ def candidates(merged: DataFrame) -> DataFrame:
     return pairs.where((4 * smaller["size"] >= 3 * larger["size"]) & (F.col("common") >= needed)).select("a", "b")
 
 
+def _rarest_shingles(names: np.ndarray, times: np.ndarray, ranges: int):
+    """For each range of shingles the first quarter of every set, rare ones first, and their places, packed."""
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            firsts, places, sizes = [], [], []
+            for text in batch["text"]:
+                found = shingles(text)
+                at = np.searchsorted(names[:-1], found)
+                order = np.lexsort((found, np.where(names[at] == found, times[at], 0)))[:len(found) // 4 + 1]
+                firsts.append(found[order])
+                places.append(np.arange(len(order)))
+                sizes.append(len(found))
+            owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
+            first, place = np.concatenate(firsts), np.concatenate(places)
+            of = ((first >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            about = np.stack([batch["set"], batch["component"], sizes]).astype(np.int64)
+            for i in range(ranges):
+                own = np.flatnonzero(of == i)
+                used, number = np.unique(owner[own], return_inverse=True)
+                yield pd.DataFrame([{"range": i, "shingles": first[own].tobytes(), "places": place[own].astype("<u4").tobytes(),
+                                     "number": number.astype("<u4").tobytes(), "sets": about[:, used].tobytes()}])
+
+    return index
+
+
+def join_rarest(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of sets of two components that may be similar, as far as one common shingle and its places tell.
+
+    What follows the first common shingle in each set bounds what they have in common. Of
+    each shingle's sets, those of the component that holds most of them are not paired with each other.
+    """
+    shingle = np.concatenate([np.frombuffer(s, np.uint64) for s in rows["shingles"]])
+    about = []
+    for places, number, sets in zip(rows["places"], rows["number"], rows["sets"]):
+        own = np.frombuffer(sets, np.int64).reshape(3, -1)[:, np.frombuffer(number, "<u4")]
+        about.append(np.concatenate([own, own[2:] - np.frombuffer(places, "<u4")]))
+    about = np.concatenate(about, 1)
+    order = np.lexsort((about[1], shingle))
+    shingle, about = shingle[order], about[:, order]
+    first = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])) if len(shingle) else np.zeros(0, int)
+    counts = np.diff(np.append(first, len(shingle)))
+    mixed = about[1, first] != about[1, first + counts - 1]
+    most = np.repeat(about[1, first + counts // 2][mixed], counts[mixed])
+    group = np.repeat(np.arange(mixed.sum()), counts[mixed])
+    about = about[:, np.repeat(mixed, counts)]
+    order = np.lexsort((about[2], group))
+    group, most, (name, part, size, rest) = group[order], most[order], about[:, order]
+    place = (group << 32) + size
+    asking = np.flatnonzero(part != most)
+    least, greatest = (3 * size[asking] + 3) // 4, np.maximum((7 * rest[asking] - 3 * size[asking]) // 3, 0)
+    low = np.searchsorted(place, (group[asking] << 32) + least)
+    many = np.maximum(np.searchsorted(place, (group[asking] << 32) + greatest, "right") - low, 0)
+    ends, found, at = np.cumsum(many), np.zeros((4, 0), np.int64), 0
+    while at < len(asking):
+        before = ends[at] - many[at]
+        to = max(at + 1, int(np.searchsorted(ends, before + PAIRS_AT_ONCE, "right")))
+        n = many[at:to]
+        a = np.repeat(asking[at:to], n)
+        b = np.arange(len(a)) + np.repeat(low[at:to] - (ends[at:to] - n - before), n)
+        fit = (part[a] != part[b]) & (7 * rest[b] >= 3 * (size[a] + size[b]))
+        a, b = a[fit], b[fit]
+        a, b = np.where(name[a] < name[b], a, b), np.where(name[a] < name[b], b, a)
+        found = np.unique(np.concatenate([found, np.stack([name[a], name[b], part[a], part[b]])], 1), axis=1)
+        at = to
+    return pd.DataFrame(dict(zip(("a", "b", "of_a", "of_b"), found)))
+
+
+def join_components(texts: DataFrame, ranges: int) -> DataFrame | None:
+    """Which components (``node``) belong to a smaller one (``component``), by all similar pairs among some sets.
+
+    ``texts`` has ``set``, ``component`` and ``text``. The sample only decides which shingles come
+    last in the sets; any order finds all pairs. Of two components with many pairs some are compared
+    first, and the others only if these leave them apart.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = np.concatenate([np.zeros(0, np.uint64), *map(shingles, batch["text"])])
+            names, times = np.unique(found.view(np.int64), return_counts=True)
+            yield pd.DataFrame({"shingle": names, "n": times})
+
+    frequent = (texts.where(F.pmod("set", F.lit(SAMPLED)) == 0).select("text").mapInPandas(count, "shingle long, n long")
+                .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "shingle")
+                .limit(FREQUENT).toArrow())
+    names, times = (np.append(frequent[c].to_numpy(), 0) for c in ("shingle", "n"))
+    order = np.append(np.argsort(names[:-1].view(np.uint64)), len(names) - 1)
+    packed = texts.mapInPandas(_rarest_shingles(names[order].view(np.uint64), times[order], ranges),
+                               "range int, shingles binary, places binary, number binary, sets binary")
+    pairs = packed.groupBy("range").applyInPandas(join_rarest, "a long, b long, of_a long, of_b long").distinct()
+    pairs = stored(pairs, "crowded_pairs")
+    between = pairs.groupBy("of_a", "of_b").agg(F.count("*").alias("n"))
+    turn = F.pmod(F.xxhash64("a", "b"), F.lit(2**31)) / 2**31 * F.col("n")
+    pairs = pairs.join(between, ["of_a", "of_b"]).select("a", "b", "of_a", "of_b", turn.alias("turn"))
+    turns, links, roots = FIRST_TURNS, None, None
+    while not pairs.isEmpty():
+        both = (pairs.where(F.col("turn") < turns).select("a", "b", "of_a", "of_b")
+                .join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b"))
+        new = stored(both.mapInPandas(_verified, "a long, b long, of_a long, of_b long")
+                     .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "component_links")
+        links = new if links is None else links.union(new)
+        roots = connected(links)
+        left = pairs.where(F.col("turn") >= turns)
+        for side in ("of_a", "of_b"):
+            left = left.join(roots.select(F.col("node").alias(side), F.col("component").alias(f"root_{side}")), side, "left")
+        apart = F.coalesce("root_of_a", "of_a") != F.coalesce("root_of_b", "of_b")
+        pairs = stored(left.where(apart).select("a", "b", "of_a", "of_b", "turn"), "crowded_pairs")
+        turns *= 16
+    return roots
+
+
 def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = documents.select(F.col(id_col), F.xxhash64(id_col, text).alias("row_key"), text.alias("text"))
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    ranges = max(1, round(size / RANGE_BYTES))
     packed = rows.select("row_key", "text").mapInPandas(
-        _indexed(max(1, round(size / RANGE_BYTES))),
+        _indexed(ranges),
         "range int, low binary, high binary, number binary, sets binary, pairs binary, crowd binary, rows binary")
     merged = stored(packed.groupBy("range").applyInPandas(merge_entries, _PAIRS), "shingle_index")
-    pairs = stored(candidates(merged), "candidate_pairs")
+    sizes = stored(set_sizes(merged), "set_sizes")
+    pairs = stored(candidates(merged, sizes), "candidate_pairs")
+    crowded = sizes.where("open").select("set")
     sets = merged.where("kind = 1").select(F.col("a").alias("row_key"), F.col("b").alias("set"), F.col("n").alias("n_shingles"))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(crowded).distinct()
     holders = sets.groupBy("set").agg(F.min("row_key").alias("row_key")).join(asked, "set")
     texts = stored(rows.select("row_key", "text").join(holders, "row_key").dropDuplicates(["set"])
                    .select("set", "text"), "compared_texts")
     both = (pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b"))
     components = connected(both.mapInPandas(_verified, "a long, b long"))
+    if not crowded.isEmpty():
+        nodes = (crowded.join(components.withColumnRenamed("node", "set"), "set", "left")
+                 .select("set", F.coalesce("component", "set").alias("component")))
+        roots = join_components(stored(texts.join(nodes, "set").select("set", "component", "text"), "crowded_texts"), ranges)
+        if roots is not None:
+            own = components.join(nodes, components["node"] == nodes["set"], "full").select(
+                F.coalesce("node", "set").alias("node"), F.coalesce(components["component"], "set").alias("old"))
+            components = own.join(roots.select(F.col("node").alias("old"), "component"), "old", "left").select(
+                "node", F.coalesce("component", "old").alias("component"))
     known = (rows.select(id_col, "row_key").join(sets.distinct(), "row_key")
              .join(components.withColumnRenamed("node", "set"), "set", "left")
              .select(id_col, F.col("n_shingles").cast("long").alias("n_shingles"),

@@ -57,6 +57,20 @@ def test_components_match_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == brute_force(range(len(texts)), texts)
 
 
+@pytest.mark.parametrize("turns", [4, 0.01])
+def test_a_template_links_its_many_extensions(spark, monkeypatch, turns):
+    """Made-up texts: each extension is similar to the bare template, but hardly any to another extension."""
+    monkeypatch.setattr(J, "FIRST_TURNS", turns)
+    monkeypatch.setattr(J, "RANGE_BYTES", 60_000)
+    rng, texts = random.Random(4), []
+    for size in (60, 200):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        texts += [" ".join(base + [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(size // 5, size // 3 + 3))])
+                  for _ in range(100)] + [" ".join(base)]
+    found = J.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {tuple(r) for r in found.collect()} == brute_force(range(len(texts)), texts)
+
+
 def test_copies_of_a_text_do_not_hide_its_longer_variants(spark):
     """Made-up texts: in both partitions thirty copies of a text, and in each one of two similar longer variants."""
     rng, parts = random.Random(5), ([], [])
