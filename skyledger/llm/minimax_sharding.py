@@ -4,8 +4,8 @@ Texts are hashed into an ordered row of small atomic groups. The smallest
 capacity with which the ordered groups fit into the wanted number of shards is
 found by binary search, each candidate being checked by greedy filling; the
 shards are cut where that filling ends them. The driver only sees one size per
-atomic group, a fixed number. A group of copies larger than an even share keeps
-one shard to itself, which then sets the capacity.
+atomic group, a fixed number. A group larger than an even share gets a shard to
+itself, and the others are cut into the remaining shards as if it were not there.
 
 Null texts count as empty, repeated rows count each time, and an empty table
 gives no rows.
@@ -47,6 +47,17 @@ def minimax_cuts(sizes: Sequence[int], shards: int) -> list[int]:
     return greedy_cuts(sizes, low)
 
 
+def oversized(sizes: Sequence[int], shards: int) -> list[int]:
+    """Groups larger than an even share of what the groups before them leave, largest first."""
+    found, left = [], sum(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        if len(found) + 1 >= shards or sizes[i] * (shards - len(found)) <= left:
+            break
+        found.append(i)
+        left -= sizes[i]
+    return found
+
+
 def numbered_within(rows: DataFrame, key: str, name: str) -> DataFrame:
     """``rows``, a stored table with ``part`` and ``seq``, numbered from 0 within each ``key``.
 
@@ -77,7 +88,12 @@ def shard_documents(documents: DataFrame, shards: int = 16, groups: int = ATOMIC
     sizes = [0] * groups
     for atom, size in rows.groupBy("atom").agg(F.sum("size")).collect():
         sizes[atom] = size
-    shard = F.lit(0)
-    for cut in minimax_cuts(sizes, shards):
+    alone = oversized(sizes, shards)
+    for atom in alone:
+        sizes[atom] = 0
+    shard = F.lit(len(alone))
+    for cut in minimax_cuts(sizes, shards - len(alone)):
         shard = shard + (F.col("atom") >= cut).cast("int")
+    for number, atom in enumerate(alone):
+        shard = F.when(F.col("atom") == atom, number).otherwise(shard)
     return numbered_within(rows.withColumn("shard", shard).drop("atom"), "shard", "slot")

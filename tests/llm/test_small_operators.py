@@ -26,6 +26,14 @@ def test_cuts_have_the_smallest_largest_run():
         assert len(cuts) < shards and largest(cuts) == min(map(largest, options))
 
 
+def test_a_large_group_of_copies_leaves_no_shard_empty(spark):
+    rows = [(i, "copied" * 10 if i % 3 == 0 else f"{i:060d}") for i in range(6000)]
+    found = M.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 16).collect()
+    held = sorted(sum(r["size"] for r in found if r.shard == shard) for shard in range(16))
+    assert sum(held) == 6000 * 61 and held[-1] >= 2000 * 61
+    assert held[-2] < 1.05 * held[0]
+
+
 def test_shards_keep_equal_texts_together(spark):
     rows = [(i if i % 9 else None, ["same", None, "", f"text {i}"][i % 4], "x") for i in range(200)]
     found = M.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, shard string"), 4).collect()
