@@ -4,8 +4,8 @@ Words carry the mark that stands for the space before them. Their substrings of
 bounded length are joined to the table of pieces;
 the matches are the edges of a lattice, and a fold over the word's positions keeps the
 most probable path to each (Viterbi). A character without a piece becomes its bytes.
-Vocabularies of merged pairs have ranks in place of probabilities; there a piece's
-probability falls with its rank as Zipf's law says, so paths can differ from the merges'.
+Vocabularies of merged pairs have ranks in place of probabilities; there the neighbours
+that make the piece of the best rank are merged first, until no two make a piece.
 
 Where no piece of the vocabulary holds a letter beside another kind of character, words
 are cut there first: no path can cross such a place, and the units between come up more
@@ -18,7 +18,7 @@ gives no rows.
 
 from __future__ import annotations
 
-import math
+import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -36,18 +36,16 @@ MARK = "▁"
 COMMON_UNITS, COMMON_LETTERS, COMMON_TIMES = 400_000, 24, 3
 #: Letters or other characters in a row, with the marks before them; and whole words.
 _LIKE, _WHOLE = regex.compile(rf"{MARK}*(?:\p{{L}}+|[^\p{{L}}{MARK}]+)|{MARK}+"), regex.compile("(?s:.+)")
+_WORD = regex.compile(rf"{MARK}*[^{MARK}]+|{MARK}+")
 #: Bytes of text whose other units one task encodes; their lattices take many times that.
 TASK_BYTES = 4_000_000
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
-    """``piece``, ``id`` and ``score`` (a log-probability) of the ordinary pieces of a model file, and its bytes."""
+    """``piece``, ``id`` and ``score`` (a log-probability, or a whole number that ranks merges) of the ordinary pieces of a model file, and its bytes."""
     known = sentencepiece.SentencePieceProcessor(model_file=model)
     ids = [i for i in range(known.get_piece_size()) if not (known.is_control(i) or known.is_unknown(i) or known.is_unused(i))]
     scores = {i: known.get_score(i) for i in ids if not known.is_byte(i)}
-    if all(float(s).is_integer() for s in scores.values()):
-        total = math.log(len(scores)) + 0.577
-        scores = {i: -math.log((1 - s) * total) for i, s in scores.items()}
     rows = [(known.id_to_piece(i), i, float(scores.get(i, -100.0)), known.is_byte(i)) for i in ids]
     return spark.createDataFrame(rows, "piece string, id int, score double, is_byte boolean")
 
@@ -59,6 +57,46 @@ def _byte_ids(character: Column, first: int) -> Column:
     return F.transform(at, lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + first)
 
 
+def merged_pieces(word: str, scores: dict[str, float]) -> list[str]:
+    """``word`` after merging neighbours that make a piece, the highest score first and then the leftmost."""
+    parts, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+    waiting: list[tuple[float, int, int, str]] = []
+
+    def offer(left: int, right: int) -> None:
+        if left >= 0 and right < len(parts) and (piece := parts[left] + parts[right]) in scores:
+            heapq.heappush(waiting, (-scores[piece], left, right, piece))
+
+    for i in range(len(parts) - 1):
+        offer(i, i + 1)
+    while waiting:
+        _, left, right, piece = heapq.heappop(waiting)
+        if not parts[left] or not parts[right] or len(parts[left]) + len(parts[right]) != len(piece):
+            continue
+        parts[left], parts[right], after[left] = piece, "", after[right]
+        if after[left] < len(parts):
+            before[after[left]] = left
+        offer(before[left], left)
+        offer(left, after[left])
+    return [p for p in parts if p]
+
+
+def merge_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``ids`` of every row of ``words`` by the merges of ``pieces``; rows stay where they are."""
+    rows = pieces.collect()
+    first = next((r["id"] for r in rows if r["piece"] == "<0x00>"), 0)
+    shared = words.sparkSession.sparkContext.broadcast(
+        ({r["piece"]: r["score"] for r in rows if not r["is_byte"]}, {r["piece"]: r["id"] for r in rows if not r["is_byte"]}))
+
+    @F.pandas_udf("array<int>")
+    def ids(column: pd.Series) -> pd.Series:
+        scores, known = shared.value
+        return pd.Series([[i for p in merged_pieces(word, scores)
+                           for i in ([known[p]] if p in known else [first + b for b in p.encode()])] for word in column],
+                         dtype=object)
+
+    return words.select("*", ids("word").alias("ids"))
+
+
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """The best ``ids`` for every row of ``words``, distinct rows with a non-empty ``word``.
 
@@ -94,6 +132,11 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return edges.select(*keys, F.element_at(best, -1)["ids"].alias("ids"))
 
 
+def marked_words(text: str) -> list[str]:
+    """The words of a text, each with the marks of all spaces before it."""
+    return _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
+
+
 def unit_pattern(pieces: Iterable[str]) -> regex.Pattern:
     """Finds the units of a marked word, which none of the ``pieces`` crosses."""
     return _LIKE if all(map(_LIKE.fullmatch, pieces)) else _WHOLE
@@ -105,9 +148,9 @@ def _repeated_units(units: regex.Pattern):
         for batch in batches:
             words, seen = Counter(), Counter()
             for text in batch["text"]:
-                words.update(text.split(" "))
+                words.update(marked_words(text))
             for word, n in words.items():
-                for unit in units.findall(MARK + word):
+                for unit in units.findall(word):
                     seen[unit] += n
             found = [(u, n) for u, n in seen.items() if n >= COMMON_TIMES and len(u) <= COMMON_LETTERS]
             yield pd.DataFrame(found, columns=["word", "n"])
@@ -122,11 +165,13 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
     rows = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                             F.xxhash64(id_col, text_col).alias("row_key"))
     names = {r["id"]: (r["piece"], r["is_byte"]) for r in pieces.collect()}
+    merged = all(r["score"].is_integer() for r in pieces.where("not is_byte").collect())
+    encoded = merge_words if merged else encode_words
     units = unit_pattern(p for p, is_byte in names.values() if not is_byte)
     counted = rows.where("text <> ''").select("text").mapInPandas(_repeated_units(units), "word string, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_UNITS)
     tasks = spark.sparkContext.defaultParallelism
-    known = stored(encode_words(top.select("word").repartition(tasks, "word"), pieces), "common_units")
+    known = stored(encoded(top.select("word").repartition(tasks, "word"), pieces), "common_units")
     shared = spark.sparkContext.broadcast({r["word"]: np.array(r["ids"], "<i4").tobytes() for r in known.toLocalIterator()})
     letters = spark.sparkContext.broadcast({i: bytes([int(p[3:5], 16)]) if b else p.encode() for i, (p, b) in names.items()})
 
@@ -134,10 +179,10 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
         for batch in batches:
             common, found, lacking = shared.value, [], {}
             for key, text in zip(batch["row_key"], batch["text"]):
-                own = set(text.split(" ")) if text else set()
+                own = set(marked_words(text))
                 for word in own:
                     if word not in lacking:
-                        lacking[word] = [u for u in units.findall(MARK + word) if u not in common]
+                        lacking[word] = [u for u in units.findall(word) if u not in common]
                 if rare := {u for word in own for u in lacking[word]}:
                     found.append((key, " ".join(sorted(rare))))
             yield pd.DataFrame(found, columns=["row_key", "words"])
@@ -147,10 +192,10 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
         common, found, restored, known = shared.value, [], [], {}
         for text, own in zip(texts, rare):
             extra = {r["word"]: np.array(r["ids"], "<i4").tobytes() for r in own} if own is not None else {}
-            words = text.split(" ") if text else []
+            words = marked_words(text)
             for word in words:
                 if word not in known:
-                    known[word] = b"".join([common.get(u) or extra[u] for u in units.findall(MARK + word)])
+                    known[word] = b"".join([common.get(u) or extra[u] for u in units.findall(word)])
             found.append(np.frombuffer(b"".join([known[w] for w in words]), "<i4"))
             restored.append(decode_ids(found[-1].tolist(), letters.value) == text)
         return pd.DataFrame({"ids": found, "restored": restored})
@@ -159,7 +204,7 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
     others = (rows.select("row_key", "text").mapInPandas(rare_units, "row_key long, words string")
               .repartition(max(tasks, round(size / TASK_BYTES)), "row_key").distinct()
               .select("row_key", F.explode(F.split("words", " ")).alias("word")))
-    rare = encode_words(others, pieces).groupBy("row_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+    rare = encoded(others, pieces).groupBy("row_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     return rows.join(rare, "row_key", "left").select(id_col, assemble("text", "rare").alias("found")).select(id_col, "found.*")
 
 

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+import sentencepiece
 
 from skyledger.llm import piece_lattice as L
 
@@ -20,18 +21,25 @@ def best_path(word, scores, longest):
 
 
 @pytest.mark.parametrize("common", [400_000, 3])
-def test_texts_come_back_and_paths_are_best(spark, monkeypatch, model, common):
+def test_texts_come_back_with_the_ids_of_the_library(spark, monkeypatch, model, common):
     monkeypatch.setattr(L, "COMMON_UNITS", common)
-    texts = [None, "", " ", "The quick, brown fox.\n(End)", "été  déjà\nvu ", "日本 🙂 \x01", "un" * 40, "The quick brown fox", "a▁b"]
+    texts = [None, "", " ", "The quick, brown fox.\n(End)", "été  déjà\nvu ", "日本 🙂 \x01", "un" * 40, "The quick brown fox", "a▁b",
+             "hello  hell   unbelievable    internationalisation x  ", "aaaaaaa (((("]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(3, texts[3], "x")]
     found = L.encode(spark.createDataFrame(rows, "doc_id long, text string, ids string"), model).collect()
     assert len(found) == len(rows)
     assert {r.doc_id for r in found if not r.restored} == {8}
-    pieces = {r["id"]: r for r in L.piece_table(spark, model).collect()}
-    scores = {r["piece"]: r["score"] for r in pieces.values() if not r["is_byte"]}
-    ids = next(r.ids for r in found if r.doc_id == 3)
-    want = sum(best_path(L.MARK + w, scores, 16) for w in texts[3].split(" "))
-    assert sum(pieces[i]["score"] for i in ids) == pytest.approx(want)
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert all(list(r.ids) == library.encode(texts[r.doc_id] or "") for r in found)
+
+
+def test_paths_are_the_most_probable(spark):
+    scores = {L.MARK: -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "ba": -2.2, L.MARK + "a": -4.0, "aba": -6.0}
+    pieces = spark.createDataFrame([(p, i, s, False) for i, (p, s) in enumerate(scores.items())],
+                                   "piece string, id int, score double, is_byte boolean")
+    words = [L.MARK + w for w in ("a", "ab", "abab", "babba", "aabab")]
+    for r in L.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces).collect():
+        assert sum(list(scores.values())[i] for i in r.ids) == pytest.approx(best_path(r.word, scores, 3))
 
 
 def test_empty_table(spark, model):
