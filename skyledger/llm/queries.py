@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import (bestfit_packing, bloom_lookup, jaccard_join, language_chain, latent_neighbours,
                            minimax_sharding, piece_lattice, quality_rules as rules_of, suffix_dedup, warc_archive)
+from skyledger.llm.line_index import LineIndex
 from skyledger.llm.tables import read_table, stored
 from skyledger.session import new_run_dir
 
@@ -98,3 +99,12 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc_archive.read_archives(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that a document with a smaller id holds too."""
+    documents = read_table(spark, data_dir, "documents")
+    index = LineIndex(spark, new_run_dir(spark, "line_index"))
+    index.add(documents)
+    return index.without_repeats(documents).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
