@@ -168,9 +168,10 @@ def _grow(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _meet(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Closes the sums of the nodes on the border paths of all tasks."""
-    found = pd.concat(list(rows), ignore_index=True)
-    if found.empty:
+    batches = list(rows)
+    if not batches:
         return
+    found = pd.concat(batches, ignore_index=True)
     at = {node: i for i, node in enumerate(found["node"])}
     parent = [at.get(p, -1) for p in found["parent"]]
     sums = {c: found[c].tolist() for c in ("n_children", "n_leaves", "saved_tokens")}
