@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators import climate as C
+from .operators import corrections as K
+from .operators import gaps
 from .operators import history as H
 from .operators import ingest as I
 from .operators import mart as M
 from .operators import payloads as P
-from .operators.clean import clean_observations, count_invalid_times, drop_invalid_times as _drop_invalid
+from .operators import places as N
+from .operators.clean import clean_observations as _clean, count_invalid_times, drop_invalid_times as _drop_invalid
 from .sources import geocode as G
 from .sources import snapshot as SN
 from .sources import tables as TB
@@ -29,7 +33,7 @@ def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts without place ids, which the summaries do not need: one pass over the history."""
-    return M.daily_aggregates(clean_observations(_obs(spark, data_dir)))
+    return M.daily_aggregates(_clean(_obs(spark, data_dir)))
 
 
 def _with_report(result: DataFrame, report: DataFrame, name: str) -> DataFrame:
@@ -52,6 +56,15 @@ def drop_invalid_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_report(_drop_invalid(obs).select("ingest_seq", "ts"), counts, "dropped_rows")
 
 
+def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean hourly rows on which the mart is built, by place and time. Stores how many rows were dropped."""
+    from .operators.clean import sorted_history
+
+    obs = _obs(spark, data_dir)
+    counts = obs.agg(F.count(F.lit(1)).alias("rows_read"), count_invalid_times().alias("rows_dropped"))
+    return _with_report(sorted_history(_clean(obs).drop("landed_at", "chunk_file")), counts, "dropped_rows")
+
+
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival and number of copies per place and hour."""
     return H.deduplicate(_obs(spark, data_dir))
@@ -102,6 +115,42 @@ def unknown_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.unknown_places(_obs(spark, data_dir), TB.read_locations(spark, data_dir))
 
 
+def repair_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per true place and hour. Stores the history under the true names, and the names that no place has."""
+    obs, run = _obs(spark, data_dir), _run_dir(spark, "repair_place_names")
+    names = N.true_names(obs, TB.read_locations(spark, data_dir))
+    names.write.parquet(run + "/names")
+    names = spark.read.parquet(run + "/names")
+    names.where("not listed").select("province_name").write.parquet(run + "/unlisted_names")
+    renamed = N.under_true_names(obs, names)
+    H.one_row_per_key(renamed).write.parquet(run + "/history")
+    return N.repaired_hours(renamed)
+
+
+def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for outages of up to six hours in the hourly series."""
+    return gaps.fill_short_gaps(_obs(spark, data_dir))
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose facts change when the latest delivery of each hour wins.
+
+    Stores that history, and a mart of first deliveries in which only these days are restated.
+    """
+    from .sinks.history_store import HistoryStore
+    from .sinks.mart_store import restate_days, write_mart
+
+    obs, run = _obs(spark, data_dir), _run_dir(spark, "apply_corrections")
+    write_mart(spark, H.deduplicated_history(obs), run + "/mart")
+    HistoryStore(spark, run + "/history").create(K.latest_history(obs))
+    K.corrected_days(obs).write.parquet(run + "/days")
+    days = spark.read.parquet(run + "/days")
+    K.restated_facts(obs, days, latest=True).write.parquet(run + "/restated")
+    restated = spark.read.parquet(run + "/restated")
+    restate_days(spark, run + "/mart", restated)
+    return K.before_and_after(days, K.restated_facts(obs, days, latest=False), restated)
+
+
 # Crawl planning and the fetch log.
 
 def pending_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,17 +230,17 @@ def read_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place dimension of the clean history."""
-    return M.location_dim(clean_observations(_obs(spark, data_dir)))
+    return M.location_dim(_clean(_obs(spark, data_dir)))
 
 
 def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar dimension of the observed dates."""
-    return M.date_dim(clean_observations(_obs(spark, data_dir)))
+    return M.date_dim(_clean(_obs(spark, data_dir)))
 
 
 def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily facts per place."""
-    return M.daily_facts(clean_observations(_obs(spark, data_dir)))
+    return M.daily_facts(_clean(_obs(spark, data_dir)))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +278,21 @@ def seasonal_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.seasonal_rainfall(_days(spark, data_dir))
 
 
+def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wet and dry spells of each place."""
+    return C.rain_spells(_days(spark, data_dir))
+
+
+def climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's temperature and rain against what is normal for the place."""
+    return C.climate_anomalies(_days(spark, data_dir))
+
+
+def temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature and coordinates of each listed place with a history."""
+    return C.temperature_map(_days(spark, data_dir), TB.read_locations(spark, data_dir))
+
+
 # Jobs that store tables or files. Each writes into a fresh run folder.
 
 def _run_dir(spark: SparkSession, job: str) -> str:
@@ -375,10 +439,11 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``source_id`` (``ingest_seq`` or ``fetch_id``), as the batch merge of
     committed valid answers gives.
     """
-    from .streaming.ingest import seed_history, start_ingest_stream
+    from .sinks.history_store import seed_history
+    from .streaming.ingest import merge_landed_runs, start_ingest_stream
 
     run = _run_dir(spark, "ingest_stream")
-    seed_history(_obs(spark, data_dir), run + "/history")
+    store = seed_history(_obs(spark, data_dir), run + "/history")
     table = TB.table_path(data_dir, TB.FETCH_RESULTS)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(table)
@@ -386,10 +451,9 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         landing, glob = table, None
     else:
         landing, glob = data_dir, f"{TB.FETCH_RESULTS}.parquet"
-    q = start_ingest_stream(spark, landing, run + "/history", run + "/checkpoint", glob=glob)
-    q.awaitTermination()
-    out = spark.read.parquet(run + "/history")
-    return out.select(
+    start_ingest_stream(spark, landing, run + "/landed", run + "/checkpoint", glob=glob).awaitTermination()
+    merge_landed_runs(spark, run + "/landed", store)
+    return store.read().select(
         "province_name", "ts",
         F.when(F.col("fetch_id").isNull(), F.lit(I.STORED)).otherwise(F.lit(I.FETCHED)).alias("origin"),
         F.coalesce(F.col("ingest_seq"), F.col("fetch_id")).alias("source_id"),
@@ -398,13 +462,13 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: raw rows, fact rows, places, first and last fact date of the mart."""
-    clean = clean_observations(_obs(spark, data_dir))
+    clean = _clean(_obs(spark, data_dir))
     return M.mart_statistics(clean, M.daily_facts(clean))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily facts with both dimensions attached, the wide table a report tool models."""
-    clean = clean_observations(_obs(spark, data_dir))
+    clean = _clean(_obs(spark, data_dir))
     facts = M.daily_facts(clean)
     return M.star_join(facts, M.location_dim_from_days(facts), M.date_dim(clean))
 
@@ -428,7 +492,7 @@ def daily_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from .plans.refresh import refresh_store
     from .sinks.mart_store import write_mart
-    from .streaming.ingest import seed_history
+    from .sinks.history_store import seed_history
 
     run = _run_dir(spark, "daily_refresh_incremental")
     seed_history(_obs(spark, data_dir), run + "/store")

@@ -56,7 +56,7 @@ def observed_drop_count(df: DataFrame, name: str, text_col: str = "obs_time"):
 
 
 def fill_numeric(df: DataFrame, value: float | None = 0) -> DataFrame:
-    """Replaces nulls with ``value`` in every int and double column."""
+    """Replaces nulls and NaN with ``value`` in every int and double column."""
     if value is None:
         return df
     numeric = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
@@ -64,7 +64,13 @@ def fill_numeric(df: DataFrame, value: float | None = 0) -> DataFrame:
         f.name for f in df.schema.fields
         if isinstance(f.dataType, numeric) and f.name not in ("ingest_seq",)
     ]
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType)) for c in targets})
+
+    def filled(c: str) -> Column:
+        kind = df.schema[c].dataType
+        known = F.nanvl(F.col(c), F.lit(None).cast(kind)) if isinstance(kind, (T.DoubleType, T.FloatType)) else F.col(c)
+        return F.coalesce(known, F.lit(value).cast(kind))
+
+    return df.withColumns({c: filled(c) for c in targets})
 
 
 def clean_observations(observations: DataFrame, fill: float | None = 0, text_col: str = "obs_time") -> DataFrame:

@@ -58,11 +58,22 @@ def deduplicate(observations: DataFrame) -> DataFrame:
     return first_arrivals(valid_rows(observations).select(*KEY, ARRIVAL), keep=[])
 
 
+def one_row_per_key(rows: DataFrame, latest: bool = False, key: list[str] = KEY, order: str = ARRIVAL) -> DataFrame:
+    """Whole rows, of each key the one that arrived first, or last with ``latest``.
+
+    Arrival numbers alone decide which row of a repeated key stays. Few keys are
+    repeated, so the wide rows meet a small table that is usually broadcast.
+    """
+    pick = F.max if latest else F.min
+    repeated = rows.groupBy(*key).agg(pick(order).alias("_chosen"), F.count(F.lit(1)).alias("_copies"))
+    chosen = repeated.where("_copies > 1").drop("_copies")
+    return rows.join(chosen, key, "left").where(F.coalesce(F.col("_chosen") == F.col(order), F.lit(True))).drop("_chosen")
+
+
 def deduplicated_history(observations: DataFrame) -> DataFrame:
     """The 45-column history with one row per (place, valid time): the first to arrive."""
-    rows = valid_rows(observations)
-    keep = [c for c in S.HISTORY_COLUMNS if c not in KEY]
-    return first_arrivals(rows.select(*KEY, ARRIVAL, *keep), keep=keep).drop("copies")
+    rows = valid_rows(observations).select(*KEY, ARRIVAL, *[c for c in S.HISTORY_COLUMNS if c not in KEY])
+    return one_row_per_key(rows)
 
 
 def history_summary(observations: DataFrame) -> DataFrame:

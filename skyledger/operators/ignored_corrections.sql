@@ -1,11 +1,11 @@
 -- Repeated place-hours whose later copies differ from the first arrival.
-WITH v AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') THEN TRY_CAST(replace(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), 'T', ' ') AS TIMESTAMP) END AS ts FROM observations),
+WITH v AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') THEN TRY_CAST(replace(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), 'T', ' ') AS TIMESTAMP) END AS ts FROM observations AS o(ingest_seq, province_name, condition_code, daily_condition_code)),
 r AS (SELECT * FROM v WHERE ts IS NOT NULL),
 f AS (SELECT province_name, ts, count(*) AS copies, min(ingest_seq) AS first_seq FROM r GROUP BY 1, 2 HAVING count(*) > 1),
 fr AS (SELECT r.* FROM r JOIN f ON r.province_name = f.province_name AND r.ts = f.ts AND r.ingest_seq = f.first_seq)
 SELECT f.province_name, f.ts, f.copies, f.first_seq,
   count(*) FILTER (WHERE r.ingest_seq <> f.first_seq AND (
-    r.weather_code IS DISTINCT FROM fr.weather_code OR r.daily_weather_code IS DISTINCT FROM fr.daily_weather_code OR
+    r.condition_code IS DISTINCT FROM fr.condition_code OR r.daily_condition_code IS DISTINCT FROM fr.daily_condition_code OR
     r.temperature_2m IS DISTINCT FROM fr.temperature_2m OR r.relative_humidity_2m IS DISTINCT FROM fr.relative_humidity_2m OR
     r.dew_point_2m IS DISTINCT FROM fr.dew_point_2m OR r.apparent_temperature IS DISTINCT FROM fr.apparent_temperature OR
     r.pressure_msl IS DISTINCT FROM fr.pressure_msl OR r.surface_pressure IS DISTINCT FROM fr.surface_pressure OR

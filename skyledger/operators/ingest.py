@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from .history import ARRIVAL, KEY, high_water_marks, valid_rows
+from .history import ARRIVAL, KEY, high_water_marks, one_row_per_key, valid_rows
 from .payloads import ACCEPTED_VERDICTS, attach_daily, classify_payloads
 
 # First day the archive is crawled from, when a place has no history.
@@ -32,11 +32,15 @@ def pending_ranges(locations: DataFrame, observations: DataFrame, as_of: _dt.dat
                    origin: _dt.date = CRAWL_ORIGIN) -> DataFrame:
     """Per listed place: the inclusive range from the day after its mark (or the origin) to yesterday.
 
-    Places already current do not appear. The place list is small, so the
-    marks (one row per place) are joined to it without shuffling the history.
+    Places already current do not appear.
     """
-    marks = high_water_marks(observations).select(S.PROVINCE, "last_date")
-    joined = locations.select(S.PROVINCE, "lat", "lon").join(marks, S.PROVINCE, "left")
+    return ranges_after(locations, high_water_marks(observations), as_of, origin)
+
+
+def ranges_after(locations: DataFrame, marks: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
+                 origin: _dt.date = CRAWL_ORIGIN) -> DataFrame:
+    """The pending ranges of places whose history ends at ``last_date`` of ``marks``; others start at ``origin``."""
+    joined = locations.select(S.PROVINCE, "lat", "lon").join(marks.select(S.PROVINCE, "last_date"), S.PROVINCE, "left")
     out = joined.select(
         S.PROVINCE, "lat", "lon",
         F.coalesce(F.date_add("last_date", 1), F.lit(origin)).alias("range_start"),
@@ -120,25 +124,6 @@ def committed_increment(fetch_results: DataFrame, known_stops: DataFrame | None
     return attach_daily(fetch_results.join(committed, "fetch_id", "left_semi"))
 
 
-def _candidates(history: DataFrame, increment: DataFrame, carry: list[str]) -> DataFrame:
-    """Stored and fetched rows of every key, ranked: stored first, then by request order."""
-    stored = history.select(
-        *KEY,
-        F.struct(F.lit(0).alias("prio"), F.col(ARRIVAL).cast("long").alias("seq"),
-                 F.lit(None).cast("timestamp_ntz").alias("requested_at"),
-                 F.lit(None).cast("long").alias("fetch_id"), F.lit(None).cast("int").alias("position"),
-                 *[F.col(c) for c in carry]).alias("_c"),
-    )
-    fetched = increment.where(F.col(S.TS).isNotNull()).select(
-        *KEY,
-        F.struct(F.lit(1).alias("prio"), F.lit(None).cast("long").alias("seq"),
-                 F.col("requested_at").cast("timestamp_ntz").alias("requested_at"),
-                 F.col("fetch_id").cast("long").alias("fetch_id"), F.col("position").cast("int").alias("position"),
-                 *[F.col(c) for c in carry]).alias("_c"),
-    )
-    return stored.unionByName(fetched)
-
-
 def merge_increment(observations: DataFrame, increment: DataFrame) -> DataFrame:
     """One row per place-hour of the history or the increment, saying which row wins.
 
@@ -163,6 +148,22 @@ def merge_increment(observations: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
+def first_answers(increment: DataFrame) -> DataFrame:
+    """One increment row per key: the first by request time, request id and position in its answer."""
+    carry = [c for c in S.HISTORY_COLUMNS if c not in KEY]
+    firsts = increment.where(F.col(S.TS).isNotNull()).groupBy(*KEY).agg(F.min(F.struct(
+        F.col("requested_at").cast("timestamp_ntz").alias("requested_at"), F.col("fetch_id").alias("fetch_id"),
+        F.col("position").alias("position"), F.col("run_id").alias("run_id"), *[F.col(c) for c in carry])).alias("_c"))
+    return firsts.select(S.PROVINCE, *[F.col("_c")[c].alias(c) for c in carry], S.TS,
+                         F.lit(None).cast("long").alias(ARRIVAL), F.col("_c.fetch_id").alias("fetch_id"),
+                         F.col("_c.run_id").alias("run_id"))
+
+
+def new_rows(history_keys: DataFrame, increment: DataFrame) -> DataFrame:
+    """Increment rows whose key the stored history lacks, one per key (request order)."""
+    return first_answers(increment).join(history_keys.select(*KEY), KEY, "left_anti").drop("run_id")
+
+
 def merged_history(history: DataFrame, increment: DataFrame) -> DataFrame:
     """The 45-column history after a merge: one row per key, stored rows winning.
 
@@ -170,32 +171,9 @@ def merged_history(history: DataFrame, increment: DataFrame) -> DataFrame:
     (``ingest_seq``); the output keeps ``ingest_seq`` for stored rows and
     ``fetch_id`` for fetched ones so the origin of every row stays traceable.
     """
-    carry = [c for c in S.HISTORY_COLUMNS if c not in KEY]
-    cands = _candidates(history.where(F.col(S.TS).isNotNull()), increment, carry)
-    best = cands.groupBy(*KEY).agg(F.min("_c").alias("_c"))
-    return best.select(
-        F.col(S.PROVINCE),
-        *[F.col("_c")[c].alias(c) for c in carry],
-        F.col(S.TS),
-        F.col("_c.seq").alias(ARRIVAL),
-        F.col("_c.fetch_id").alias("fetch_id"),
-    ).select(*S.HISTORY_COLUMNS, ARRIVAL, "fetch_id")
-
-
-def new_rows(history_keys: DataFrame, increment: DataFrame) -> DataFrame:
-    """Increment rows whose key the stored history lacks, one per key (request order).
-
-    This is the append-only merge for a store that is already one row per key:
-    only the stored keys are read (two columns), and only new keys are written.
-    """
-    carry = [c for c in S.HISTORY_COLUMNS if c not in KEY]
-    fetched = increment.where(F.col(S.TS).isNotNull())
-    firsts = fetched.groupBy(*KEY).agg(F.min(F.struct(
-        F.col("requested_at").cast("timestamp_ntz").alias("requested_at"), F.col("fetch_id").alias("fetch_id"),
-        F.col("position").alias("position"), *[F.col(c) for c in carry])).alias("_c"))
-    fresh = firsts.join(history_keys.select(*KEY), KEY, "left_anti")
-    return fresh.select(S.PROVINCE, *[F.col("_c")[c].alias(c) for c in carry], S.TS,
-                        F.lit(None).cast("long").alias(ARRIVAL), F.col("_c.fetch_id").alias("fetch_id"))
+    stored = one_row_per_key(history.where(F.col(S.TS).isNotNull()).select(*S.HISTORY_COLUMNS, ARRIVAL))
+    both = stored.withColumn("fetch_id", F.lit(None).cast("long")).unionByName(new_rows(history, increment))
+    return both.select(*S.HISTORY_COLUMNS, ARRIVAL, "fetch_id")
 
 
 def fetch_status_summary(fetch_results: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ MOVING_AVERAGE_ROWS = 30
 FACT_COLUMNS = [
     "date_key", "province_name", "location_id", "avg_temp_c", "max_temp_c", "min_temp_c",
     "avg_humidity_pct", "total_precipitation_mm", "avg_wind_speed", "max_gust_speed",
-    "avg_cloud_cover_pct", "avg_pressure_hpa", "weather_code", "record_count",
+    "avg_cloud_cover_pct", "avg_pressure_hpa", "condition_code", "record_count",
 ]
 
 
@@ -72,7 +72,7 @@ def daily_aggregates(clean: DataFrame) -> DataFrame:
         F.coalesce(F.max(f("wind_gusts_10m")), F.lit(0.0).cast("float")).alias("max_gust_speed"),
         F.coalesce(F.avg(f("cloud_cover")), F.lit(0.0)).alias("avg_cloud_cover_pct"),
         F.coalesce(F.avg(f("pressure_msl")), F.lit(0.0)).alias("avg_pressure_hpa"),
-        F.coalesce(F.max(F.col("daily_weather_code").cast("int")), F.lit(0)).alias("weather_code"),
+        F.coalesce(F.max(F.col("daily_condition_code").cast("int")), F.lit(0)).alias("condition_code"),
         F.count(F.lit(1)).alias("record_count"),
     )
 
@@ -129,8 +129,9 @@ def attach_location(df: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def attach_calendar(facts: DataFrame) -> DataFrame:
-    """Adds year, month and season, computed from ``date_key`` as in the date dimension."""
-    parts = {"year": F.year("date_key").cast("long"), "month": F.month("date_key").cast("long"),
+    """Adds year, month and season of ``date_key``, as in the date dimension; a stored ``year`` is used as it is."""
+    year = F.col("year") if "year" in facts.columns else F.year("date_key")
+    parts = {"year": year.cast("long"), "month": F.month("date_key").cast("long"),
              "season": season(F.month("date_key"))}
     return facts.withColumns(parts)
 

@@ -62,13 +62,17 @@ DAILY_SUN = ["sunrise", "sunset"]
 
 DAILY_PREFIX = "daily_"
 
+# The archive service and the stored tables call the condition code of an hour or a day by another name.
+SERVICE_CODE = "weather_code"
+STORED_NAMES = {SERVICE_CODE: "condition_code", DAILY_PREFIX + SERVICE_CODE: "daily_condition_code"}
+
 # The 41 numeric measures of a history row (2 codes, 20 hourly, 19 daily).
 NUMERIC_MEASURES = (
-    ["weather_code", "daily_weather_code"]
+    ["condition_code", "daily_condition_code"]
     + HOURLY_DOUBLES
     + [DAILY_PREFIX + c for c in DAILY_DOUBLES]
 )
-INT_MEASURES = ["weather_code", "daily_weather_code"]
+INT_MEASURES = ["condition_code", "daily_condition_code"]
 DOUBLE_MEASURES = HOURLY_DOUBLES + [DAILY_PREFIX + c for c in DAILY_DOUBLES]
 SUN_COLUMNS = [DAILY_PREFIX + c for c in DAILY_SUN]
 
@@ -90,8 +94,8 @@ def history_schema(time_type: T.DataType = T.TimestampNTZType()) -> T.StructType
 # CSV and database labels of the 45 history columns, in interchange order.
 CSV_LABELS = {
     "province_name": "Tinh_thanh",
-    "weather_code": "Mã thời tiết",
-    "daily_weather_code": "Mã thời tiết ngày",
+    "condition_code": "Mã thời tiết",
+    "daily_condition_code": "Mã thời tiết ngày",
     "temperature_2m": "Nhiệt độ (°C)",
     "relative_humidity_2m": "Độ ẩm tương đối (%)",
     "dew_point_2m": "Điểm sương (°C)",

@@ -16,14 +16,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .csv import KEEP_SPACES
+from .csv import EXACT_TEXT
 from .mart_store import DATE_DIM, FACTS, LOCATION_DIM, MONTHLY, RAINFALL, TRENDS, Mart
 
 # Published objects, in publishing order, with their descriptions.
 EXPORT_OBJECTS = [
     (LOCATION_DIM, "Dimension table: locations"),
     (DATE_DIM, "Dimension table: dates"),
-    (FACTS, "Fact table: daily facts"),
+    (FACTS, "Fact table: daily climate facts"),
     (MONTHLY, "View: monthly aggregated summary"),
     (TRENDS, "View: temperature trends with 30-day MA"),
     (RAINFALL, "View: monthly rainfall patterns"),
@@ -41,14 +41,14 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "parquet":
         w.parquet(path)
     else:
-        w.option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path)
+        w.option("header", True).option("encoding", "UTF-8").options(**EXACT_TEXT).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
     """Reads one exported object back (CSV with the object's schema)."""
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path)
+    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").options(**EXACT_TEXT).csv(path)
 
 
 def export_mart(spark: SparkSession, mart: Mart, root: str, fmt: str = "parquet",
@@ -66,7 +66,7 @@ def export_mart(spark: SparkSession, mart: Mart, root: str, fmt: str = "parquet"
     for name, description in objects:
         path = f"{folder}/{name}.{fmt}"
         try:
-            df = mart.objects[name]
+            df = mart.objects[name].drop("year") if name == FACTS else mart.objects[name]
             _write(df, path, fmt)
             count = read_export(spark, path, fmt, df.schema).count()
             results.append((name, description, path, int(count), "ok"))

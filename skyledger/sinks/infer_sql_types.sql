@@ -1,7 +1,7 @@
 -- Relational type of each of the 45 interchange columns, from all rows.
 SELECT CAST(1 AS INTEGER) AS position, 'province_name' AS column_name, (SELECT CASE WHEN coalesce(bool_and(NOT (province_name IS NOT NULL AND province_name <> '') OR regexp_full_match(province_name, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')), true) THEN 'NUMERIC' WHEN coalesce(bool_and(NOT (province_name IS NOT NULL AND province_name <> '') OR (regexp_full_match(trim(province_name), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') AND TRY_CAST(replace(trim(province_name), 'T', ' ') AS TIMESTAMP) IS NOT NULL)), true) THEN 'TIMESTAMP' ELSE 'TEXT' END FROM observations) AS sql_type
-UNION ALL SELECT CAST(2 AS INTEGER) AS position, 'weather_code' AS column_name, 'NUMERIC' AS sql_type
-UNION ALL SELECT CAST(3 AS INTEGER) AS position, 'daily_weather_code' AS column_name, 'NUMERIC' AS sql_type
+UNION ALL SELECT CAST(2 AS INTEGER) AS position, 'condition_code' AS column_name, 'NUMERIC' AS sql_type
+UNION ALL SELECT CAST(3 AS INTEGER) AS position, 'daily_condition_code' AS column_name, 'NUMERIC' AS sql_type
 UNION ALL SELECT CAST(4 AS INTEGER) AS position, 'temperature_2m' AS column_name, 'NUMERIC' AS sql_type
 UNION ALL SELECT CAST(5 AS INTEGER) AS position, 'relative_humidity_2m' AS column_name, 'NUMERIC' AS sql_type
 UNION ALL SELECT CAST(6 AS INTEGER) AS position, 'dew_point_2m' AS column_name, 'NUMERIC' AS sql_type

@@ -22,6 +22,7 @@ import datetime as _dt
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,13 +137,21 @@ def read_raw(spark: SparkSession, raw_paths: list[str]) -> DataFrame:
     return out
 
 
+def read_facts(spark: SparkSession, paths: dict) -> DataFrame:
+    """The facts of the given year folders, with ``year``, so that a filter on it opens only that year's folder."""
+    folders: dict[str, list[str]] = {}
+    for path in paths.values():
+        folders.setdefault(path.rsplit("/", 1)[0], []).append(path)
+    parts = [spark.read.option("basePath", base).parquet(*years) for base, years in folders.items()]
+    return reduce(DataFrame.unionByName, parts).select(*M.FACT_COLUMNS, "year")
+
+
 def _open(spark: SparkSession, root: str, build: str, paths: dict, register_views: bool) -> Mart:
     raw = read_raw(spark, paths[RAW]).select(*S.HISTORY_COLUMNS)
     loc = spark.read.parquet(paths[LOCATION_DIM])
     dates = spark.read.parquet(paths[DATE_DIM])
-    fact_paths = [paths[FACTS][y] for y in sorted(paths[FACTS])]
-    facts = (spark.read.parquet(*fact_paths).select(*M.FACT_COLUMNS) if fact_paths
-             else spark.createDataFrame([], M.daily_facts(raw).schema))
+    facts = (read_facts(spark, paths[FACTS]) if paths[FACTS]
+             else spark.createDataFrame([], M.daily_facts(raw).schema.add("year", "integer")))
     objects = {
         RAW: raw, LOCATION_DIM: loc, DATE_DIM: dates, FACTS: facts,
         MONTHLY: M.monthly_summary(facts),
@@ -281,3 +290,24 @@ def append_to_mart(spark: SparkSession, root: str, new_rows: DataFrame, fill: fl
         facts_paths.update({y: f"{facts_root}/year={y}" for y in written})
     paths = {RAW: raw_paths, FACTS: facts_paths, **_write_dims(spark, facts_paths, build)}
     return _finish(spark, root, build, paths)
+
+
+def restate_days(spark: SparkSession, root: str, days: DataFrame) -> Mart:
+    """Stores a new build in which ``days`` replace the facts of the same places and dates, and no others.
+
+    ``days`` are daily aggregates. Only the years they touch are written again, from
+    the stored facts; all other parts are listed from the earlier build.
+    """
+    current = open_mart(spark, root, register_views=False)
+    build = _new_build(root)
+    key = ["date_key", S.PROVINCE]
+    years = [r["year"] for r in days.select(F.year("date_key").alias("year")).distinct().collect()]
+    facts = {int(y): p for y, p in current.paths[FACTS].items()}
+    touched = {y: facts[y] for y in years if y in facts}
+    if not touched:
+        return open_mart(spark, root)
+    new = M.attach_location(days, current.objects[LOCATION_DIM]).select(*M.FACT_COLUMNS)
+    kept = read_facts(spark, touched).drop("year").join(new.select(key), key, "left_anti")
+    written = _write_facts(kept.unionByName(new), f"{build}/{FACTS}")
+    facts.update({y: f"{build}/{FACTS}/year={y}" for y in written})
+    return _finish(spark, root, build, {**current.paths, FACTS: facts})

@@ -1,11 +1,11 @@
 -- The deduplicated history as interchange rows: labelled columns, the time as text.
-WITH v AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') THEN TRY_CAST(replace(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), 'T', ' ') AS TIMESTAMP) END AS ts FROM observations),
+WITH v AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') THEN TRY_CAST(replace(regexp_replace(obs_time, '^\s+|\s+$', '', 'g'), 'T', ' ') AS TIMESTAMP) END AS ts FROM observations AS o(ingest_seq, province_name, condition_code, daily_condition_code)),
 f AS (SELECT *, row_number() OVER (PARTITION BY province_name, ts ORDER BY ingest_seq) AS rn
       FROM v WHERE ts IS NOT NULL)
 SELECT
   province_name AS "Tinh_thanh",
-  weather_code AS "Mã thời tiết",
-  daily_weather_code AS "Mã thời tiết ngày",
+  condition_code AS "Mã thời tiết",
+  daily_condition_code AS "Mã thời tiết ngày",
   temperature_2m AS "Nhiệt độ (°C)",
   relative_humidity_2m AS "Độ ẩm tương đối (%)",
   dew_point_2m AS "Điểm sương (°C)",

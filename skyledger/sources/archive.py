@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .. import schema as S
 
@@ -29,10 +30,15 @@ TIMEZONE = "Asia/Ho_Chi_Minh"
 MAX_ATTEMPTS = 6
 RETRY_STATUSES = (500, 502, 503, 504)
 
+# Seconds to wait between two blocks of a place, and before the next place.
+BLOCK_PAUSE = (5.0, 10.0)
+PLACE_PAUSE = (40.0, 80.0)
+
 RESULT_SCHEMA = (
-    "province_name string, lat double, lon double, block_start date, block_end date, "
+    "fetch_id long, run_id long, province_name string, lat double, lon double, block_start date, block_end date, "
     "status string, http_status int, attempts int, requested_at timestamp, payload string"
 )
+RESULT_COLUMNS = [c.split()[0] for c in RESULT_SCHEMA.split(", ")]
 
 
 class HttpTransport:
@@ -49,8 +55,8 @@ class HttpTransport:
     def __call__(self, lat: float, lon: float, start: str, end: str) -> tuple[int | None, str | None]:
         params = {
             "latitude": lat, "longitude": lon, "start_date": start, "end_date": end,
-            "hourly": ",".join(["weather_code", *S.HOURLY_DOUBLES]),
-            "daily": ",".join(["weather_code", *S.DAILY_DOUBLES, *S.DAILY_SUN]),
+            "hourly": ",".join([S.SERVICE_CODE, *S.HOURLY_DOUBLES]),
+            "daily": ",".join([S.SERVICE_CODE, *S.DAILY_DOUBLES, *S.DAILY_SUN]),
             "timezone": TIMEZONE, "wind_speed_unit": "ms", "temperature_unit": "celsius",
             "pressure_unit": "hPa",
         }
@@ -91,39 +97,42 @@ def request_block(transport, lat, lon, start, end, sleep: Callable[[float], None
     return "exhausted", code, max_attempts, None
 
 
-def _crawl(transport_factory, sleep, seed: int):
+def _crawl(transport_factory, sleep, seed: int, block_pause: tuple[float, float], place_pause: tuple[float, float]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         rng = random.Random(seed)
-        stopped: set[str] = set()
+        last, stopped = None, None
         for b in batches:
-            out = []
             for r in b.itertuples(index=False):
-                if r.province_name in stopped:
+                if r.province_name == stopped:
                     continue
-                start, end = str(r.block_start), str(r.block_end)
-                requested_at = pd.Timestamp.now()
-                status, code, attempts, payload = request_block(transport, r.lat, r.lon, start, end, sleep, rng)
+                if last is not None:
+                    sleep(rng.uniform(*(block_pause if r.province_name == last else place_pause)))
+                last = r.province_name
+                requested_at = pd.Timestamp.now(tz="UTC")
+                status, code, attempts, payload = request_block(transport, r.lat, r.lon, str(r.block_start),
+                                                                str(r.block_end), sleep, rng)
                 if status == "exhausted":
-                    stopped.add(r.province_name)
-                out.append((r.province_name, r.lat, r.lon, r.block_start, r.block_end, status, code, attempts,
-                            requested_at, payload))
-            yield pd.DataFrame(out, columns=["province_name", "lat", "lon", "block_start", "block_end", "status",
-                                             "http_status", "attempts", "requested_at", "payload"]).astype(
-                {"http_status": "Int32", "attempts": "Int32"})
+                    stopped = r.province_name
+                yield pd.DataFrame([(*r, status, code, attempts, requested_at, payload)], columns=RESULT_COLUMNS).astype(
+                    {"http_status": "Int32", "attempts": "Int32"})
     return run
 
 
-def fetch_blocks(blocks: DataFrame, transport_factory: Callable[[], Callable],
-                 partitions: int | None = None, sleep: Callable[[float], None] = time.sleep,
-                 seed: int = 0) -> DataFrame:
+def fetch_blocks(blocks: DataFrame, transport_factory: Callable[[], Callable], run_id: int = 0,
+                 partitions: int | None = None, sleep: Callable[[float], None] = time.sleep, seed: int = 0,
+                 block_pause: tuple[float, float] = BLOCK_PAUSE,
+                 place_pause: tuple[float, float] = PLACE_PAUSE) -> DataFrame:
     """Requests every planned block; one output row per request made.
 
     All blocks of a place go to one task, in date order, because a place's
     crawl must stop at its first exhausted block. ``transport_factory`` builds
-    the transport once per task, e.g. ``lambda: HttpTransport(url)``.
+    the transport once per task, e.g. ``lambda: HttpTransport(url)``. A request's
+    id follows from its run, place and first day. Store the result before using it:
+    each evaluation of this frame asks the service again.
     """
     n = partitions or blocks.sparkSession.sparkContext.defaultParallelism
-    ordered = blocks.repartition(n, S.PROVINCE).sortWithinPartitions(S.PROVINCE, "block_start")
-    return ordered.select(S.PROVINCE, "lat", "lon", "block_start", "block_end").mapInPandas(
-        _crawl(transport_factory, sleep, seed), RESULT_SCHEMA)
+    named = blocks.select(F.xxhash64(F.lit(run_id), S.PROVINCE, "block_start").alias("fetch_id"),
+                          F.lit(run_id).cast("long").alias("run_id"), S.PROVINCE, "lat", "lon", "block_start", "block_end")
+    ordered = named.repartition(n, S.PROVINCE).sortWithinPartitions(S.PROVINCE, "block_start")
+    return ordered.mapInPandas(_crawl(transport_factory, sleep, seed, block_pause, place_pause), RESULT_SCHEMA)

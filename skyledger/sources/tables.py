@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
-from ..functions.times import local_time
 
 OBSERVATIONS = "observations"
 LOCATIONS = "locations"
@@ -30,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history as landed: one row per stored CSV line, time as text."""
-    return read_table(spark, data_dir, OBSERVATIONS)
+    return read_table(spark, data_dir, OBSERVATIONS).withColumnsRenamed(S.STORED_NAMES)
 
 
 def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +51,3 @@ def read_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocoder answers: candidates per place query, ranked."""
     return read_table(spark, data_dir, GAZETTEER)
 
-
-def history_with_times(observations: DataFrame) -> DataFrame:
-    """The stored history with its 45 columns, ``ts`` parsed from ``obs_time``.
-
-    Rows whose time is invalid keep a null ``ts``; bookkeeping columns
-    (``ingest_seq``, ``landed_at``, ``chunk_file``) are carried along when present.
-    """
-    extra = [c for c in ("ingest_seq", "landed_at", "chunk_file") if c in observations.columns]
-    cols = [c for c in S.HISTORY_COLUMNS if c != S.TS]
-    return observations.select(*extra, *cols, local_time("obs_time").alias(S.TS))

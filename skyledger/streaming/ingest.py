@@ -1,15 +1,12 @@
-"""The daily crawl as a stream: landed fetch records merged into the history store.
-
-Fetch records (one per archive request, with the answer) land as Parquet
-files. Each micro-batch flattens the committed valid answers and appends to
-the history store only the place-hours it lacks. The merge is an anti-join on
-the key, so it needs no streaming state, accepts backfills of any age, and a
-batch replayed after a failure adds nothing twice. Timestamps stay
-``TIMESTAMP_NTZ`` (wall-clock), which is why no event-time watermark is used.
-A run's records may land over several batches: the first exhausted request of
-each run and place is kept in a small stop table beside the store, so later
-batches of the run still commit nothing after it. An ok record requested after
-the stop but landing in an earlier batch than the stop cannot be held back.
+"""The daily crawl as a stream of landed request records.
+
+Records may land in any order and over many files. Each micro-batch flattens its
+valid answers into a log beside the history and notes where retries ran out;
+nothing reaches the history yet. When a run is over, its hours are merged as a
+batch would merge them: only answers requested before the place's first exhausted
+request, the earliest answer of an hour first. The order in which records landed
+thus has no influence, and a batch that is written twice after a failure changes
+nothing, since equal rows decide alike.
 """
 
 from __future__ import annotations
@@ -18,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import history as H
-from ..session import path_exists
+from .. import schema as S
 from ..operators import ingest as I
+from ..operators import payloads as P
+from ..session import path_exists
+from ..sinks.history_store import HistoryStore
 
 
 def fetch_record_schema() -> T.StructType:
@@ -34,47 +33,34 @@ def fetch_record_schema() -> T.StructType:
     ])
 
 
-def stops_path(history_path: str) -> str:
-    return history_path.rstrip("/") + "_stops"
-
-
-def merge_batch(spark: SparkSession, records: DataFrame, history_path: str) -> int:
-    """Appends the new place-hours of one batch of fetch records; returns rows appended.
+def log_batch(records: DataFrame, log: str) -> None:
+    """Appends the hours of a batch's valid answers, and the places' stops, to the log."""
+    I.first_exhausted(records).write.partitionBy("run_id").mode("append").parquet(f"{log}/stops")
+    P.attach_daily(records).write.partitionBy("run_id").mode("append").parquet(f"{log}/answers")
 
-    The batch's stops are stored first, so a replayed batch sees them too.
-    """
-    from pyspark.sql import Observation
 
-    stops_at = stops_path(history_path)
-    I.first_exhausted(records).write.mode("append").parquet(stops_at)
-    known = spark.read.parquet(stops_at) if path_exists(spark, stops_at) else None
-    existing = spark.read.parquet(history_path).select(*H.KEY)
-    fresh = I.new_rows(existing, I.committed_increment(records, known))
-    obs = Observation("stream_batch")
-    fresh = fresh.observe(obs, F.count(F.lit(1)).alias("rows"))
-    fresh.write.mode("append").parquet(history_path)
-    return int(obs.get.get("rows", 0))
-
-
-def start_ingest_stream(spark: SparkSession, landing: str, history_path: str, checkpoint: str,
-                        glob: str | None = None, available_now: bool = True, files_per_batch: int | None = None):
-    """Starts the stream from ``landing`` into ``history_path``; returns the running query."""
+def start_ingest_stream(spark: SparkSession, landing: str, log: str, checkpoint: str, glob: str | None = None,
+                        available_now: bool = True, files_per_batch: int | None = None):
+    """Starts the stream from the folder ``landing`` into ``log``; returns the running query."""
     reader = spark.readStream.schema(fetch_record_schema())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    records = reader.parquet(landing)
-
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(spark, batch, history_path)
-
-    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(landing).writeStream.foreachBatch(lambda batch, _: log_batch(batch, log))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def seed_history(observations: DataFrame, history_path: str) -> None:
-    """Writes the stored first arrivals as the starting history store."""
-    base = H.deduplicated_history(observations).withColumn("fetch_id", F.lit(None).cast("long"))
-    base.write.mode("error").parquet(history_path)
+def merge_landed_runs(spark: SparkSession, log: str, store: HistoryStore, through_run: int | None = None) -> None:
+    """Merges the logged answers of all runs that are over, which is up to ``through_run``, into the history."""
+    if not path_exists(spark, f"{log}/answers"):
+        return
+    answers = spark.read.parquet(f"{log}/answers")
+    stops = spark.read.parquet(f"{log}/stops").groupBy("run_id", S.PROVINCE).agg(F.min("_stop").alias("_stop"))
+    if through_run is not None:
+        answers, stops = answers.where(F.col("run_id") <= through_run), stops.where(F.col("run_id") <= through_run)
+    request = F.struct("requested_at", "fetch_id")
+    store.merge(answers.join(stops, ["run_id", S.PROVINCE], "left").where(
+        F.col("_stop").isNull() | (request < F.col("_stop"))).drop("_stop"))

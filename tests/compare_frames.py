@@ -20,13 +20,18 @@ def _norm(v):
     return v
 
 
-def _same(a, b):
+# Columns rounded to two places, which may differ by one unit in the last place at a tie.
+ROUNDED = {"avg_temperature", "max_temperature", "min_temperature", "avg_humidity", "total_precipitation", "avg_wind_speed",
+           "avg_cloud_cover", "total_rainfall", "avg_daily_rainfall", "rainy_days_pct", "temp_30day_ma", "precip_30day_ma",
+           "temp_anomaly", "rain_ratio"}
+
+
+def _same(a, b, rounded):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         diff = abs(float(a) - float(b))
-        # Rounded outputs may differ by one unit in the last place at a tie.
-        return diff <= 1e-6 * max(1.0, abs(float(a))) or diff <= 0.0100001
+        return diff <= 1e-9 * max(1.0, abs(float(a))) or (rounded and diff <= 0.0100001)
     return str(a) == str(b)
 
 
@@ -39,11 +44,12 @@ def frame_diff(got: pd.DataFrame, want: pd.DataFrame) -> str | None:
         return f"rows {len(got)} vs {len(want)}"
 
     def key(r):
-        return tuple(str(x) for x in r)
+        # Sums may differ in their last digits, so numbers are sorted after everything else, and by few of them.
+        return [str(x) for x in r if not isinstance(x, float)] + [f"{x:.6g}" for x in r if isinstance(x, float)]
 
     a = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=key)
     b = sorted((tuple(_norm(v) for v in r) for r in want.itertuples(index=False)), key=key)
     for x, y in zip(a, b):
-        if not all(_same(p, q) for p, q in zip(x, y)):
+        if not all(_same(p, q, c in ROUNDED) for p, q, c in zip(x, y, cols)):
             return f"first difference {x} vs {y}"
     return None

@@ -1,25 +1,31 @@
 """The streaming ingest equals the batch merge; the replay and refresh jobs hold their laws."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import history as H
+from skyledger.operators.ingest import committed_increment, first_answers
 from skyledger.plans.refresh import crawl_increment, daily_refresh, replay_crawl_runs
 from skyledger.sources import tables as TB
-from skyledger.streaming.ingest import seed_history, start_ingest_stream
+from skyledger.sinks.history_store import HistoryStore, seed_history
+from skyledger.streaming.ingest import merge_landed_runs, start_ingest_stream
+
+
+def streamed_rows(spark, landing, folder, store, **options):
+    start_ingest_stream(spark, landing, folder + "/log", folder + "/ck", **options).awaitTermination()
+    merge_landed_runs(spark, folder + "/log", store)
+    return store.read().select("province_name", "ts", "fetch_id", "ingest_seq")
 
 
 def test_stream_equals_batch(spark, sf001, scratch):
     obs = TB.read_observations(spark, sf001)
     fr = TB.read_fetch_results(spark, sf001)
-    seed_history(obs, scratch + "/h")
-    q = start_ingest_stream(spark, sf001, scratch + "/h", scratch + "/ck", glob="fetch_results.parquet")
-    q.awaitTermination()
-    streamed = spark.read.parquet(scratch + "/h").select("province_name", "ts", "fetch_id", "ingest_seq")
+    store = seed_history(obs, scratch + "/h")
+    streamed = streamed_rows(spark, sf001, scratch, store, glob="fetch_results.parquet")
     batch = crawl_increment(obs, fr).select("province_name", "ts", "fetch_id", "ingest_seq")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    again = start_ingest_stream(spark, sf001, scratch + "/h", scratch + "/ck", glob="fetch_results.parquet")
-    again.awaitTermination()
-    assert spark.read.parquet(scratch + "/h").count() == streamed.count()
+    again = streamed_rows(spark, sf001, scratch, store, glob="fetch_results.parquet")
+    assert again.count() == batch.count()
 
 
 def test_replay_adds_each_key_once(spark, sf001, scratch):
@@ -45,7 +51,6 @@ def test_refresh_raw_equals_merged_history(spark, sf001, scratch):
 
 def test_store_refresh_equals_batch_merge_and_repeats_add_nothing(spark, sf001, scratch):
     from skyledger.plans.refresh import refresh_store
-    from skyledger.streaming.ingest import seed_history
 
     obs = TB.read_observations(spark, sf001)
     fr = TB.read_fetch_results(spark, sf001)
@@ -59,24 +64,39 @@ def test_store_refresh_equals_batch_merge_and_repeats_add_nothing(spark, sf001,
     assert again == 0 and added == batch.count() - H.deduplicate(obs).count()
 
 
-def test_stream_over_many_small_batches_equals_batch(spark, sf001, scratch):
-    """Each crawl run lands as its own files and the stream takes one file per batch."""
+def test_any_landing_order_gives_the_batch_result(spark, sf001, scratch):
+    """Records land one file at a time in shuffled orders, so stops often land after the answers they forbid."""
     obs = TB.read_observations(spark, sf001)
     fr = TB.read_fetch_results(spark, sf001)
-    fr.repartition(4, "fetch_id").write.partitionBy("run_id").parquet(scratch + "/landing")
-    landed = spark.read.parquet(scratch + "/landing")
-    seed_history(obs, scratch + "/h")
-    q = start_ingest_stream(spark, scratch + "/landing", scratch + "/h", scratch + "/ck", files_per_batch=1)
-    q.awaitTermination()
-    streamed = spark.read.parquet(scratch + "/h").select("province_name", "ts")
-    batch = crawl_increment(obs, landed.select(*fr.columns)).select("province_name", "ts")
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    batch = crawl_increment(obs, fr).select("province_name", "ts", "fetch_id", "ingest_seq")
+    for name, order in (("latest_first", F.desc("requested_at")), ("shuffled", F.xxhash64("fetch_id"))):
+        folder = f"{scratch}/{name}"
+        (fr.withColumn("part", F.ntile(3).over(Window.orderBy(order))).repartition("part").write.partitionBy("part")
+         .parquet(folder + "/landing"))
+        store = seed_history(obs, folder + "/h")
+        streamed = streamed_rows(spark, folder + "/landing", folder, store, files_per_batch=1)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_merge_moves_no_stored_rows(spark, sf001, scratch):
+    """The history side of the merge is read in its buckets: only the fetched rows are exchanged."""
+    store = seed_history(TB.read_observations(spark, sf001), scratch + "/h")
+    increment = committed_increment(TB.read_fetch_results(spark, sf001))
+    increment.write.parquet(scratch + "/increment")
+    fresh = store.missing(first_answers(spark.read.parquet(scratch + "/increment")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored_side = plan[:plan.rindex("Bucketed: true")].rsplit("Join", 1)[-1]
+    stored_side = stored_side[stored_side.rindex("+- Sort"):]
+    assert "Exchange" not in stored_side, plan
 
 
 def test_incremental_mart_equals_full_rebuild(spark, sf001, scratch):
     from skyledger.plans.refresh import refresh_store
     from skyledger.sinks.mart_store import write_mart
-    from skyledger.streaming.ingest import seed_history
 
     obs = TB.read_observations(spark, sf001)
     fr = TB.read_fetch_results(spark, sf001)
@@ -112,16 +132,13 @@ def test_refresh_quarantines_malformed_answers_and_logs_drops(spark, data_root,
 
 def test_refresh_after_an_interruption_and_on_a_quiet_day(spark, sf001, scratch):
     """A refresh that stopped after storing its rows loses none of them, and one without new rows changes nothing."""
-    from skyledger.operators import ingest as I
     from skyledger.plans.refresh import refresh_store
     from skyledger.sinks.mart_store import RAW, write_mart
 
     fr = TB.read_fetch_results(spark, sf001)
     seed_history(TB.read_observations(spark, sf001), scratch + "/store")
     write_mart(spark, spark.read.parquet(scratch + "/store"), scratch + "/mart")
-    stored = spark.read.parquet(scratch + "/store").select(*H.KEY)
-    I.new_rows(stored, I.committed_increment(fr)).write.parquet(scratch + "/landed")
-    spark.read.parquet(scratch + "/landed").write.mode("append").parquet(scratch + "/store")
+    HistoryStore(spark, scratch + "/store").merge(committed_increment(fr))
     mart, _, added = refresh_store(spark, scratch + "/store", fr, scratch + "/r1", mart_root=scratch + "/mart")
     assert added == 0 and mart.objects[RAW].count() == spark.read.parquet(scratch + "/store").count()
     again, _, added = refresh_store(spark, scratch + "/store", fr, scratch + "/r2", mart_root=scratch + "/mart")
