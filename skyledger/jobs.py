@@ -10,6 +10,8 @@ wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from .operators import mart as M
 from .operators import payloads as P
 from .operators import places as N
 from .operators.clean import clean_observations as _clean, count_invalid_times, drop_invalid_times as _drop_invalid
+from .session import is_local, new_run_dir as _run_dir, shared_root
 from .sources import geocode as G
 from .sources import snapshot as SN
 from .sources import tables as TB
@@ -165,8 +168,9 @@ def plan_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict and array lengths of every successful answer. Stores the rejected answers with their verdict."""
-    fetched = TB.read_fetch_results(spark, data_dir)
-    return _with_report(P.validate_payloads(fetched), P.rejected_payloads(fetched), "rejected_payloads")
+    verdicts = _run_dir(spark, "payload_verdicts")
+    checked = P.with_verdicts(TB.read_fetch_results(spark, data_dir), verdicts)
+    return _with_report(spark.read.parquet(verdicts), P.rejected_payloads(checked), "rejected_payloads")
 
 
 def payload_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +205,13 @@ def merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates of each listed place from the geocoder's best answer. Stores them and the names without one."""
+    """Coordinates of each listed place from the geocoder's best answer. Stores the names without one.
+
+    Places found by an earlier run over the same folder are not looked up again.
+    """
     names, answers = TB.read_locations(spark, data_dir), TB.read_gazetteer(spark, data_dir)
-    found = G.resolve_locations(spark, names, answers, _run_dir(spark, "geocoded_places"))
+    saved = f"{shared_root(spark)}/geocoded_places/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    found = G.resolve_locations(spark, names, answers, saved)
     return _with_report(found, G.unresolved_names(names, answers), "unresolved_names")
 
 
@@ -239,8 +247,11 @@ def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily facts per place."""
-    return M.daily_facts(_clean(_obs(spark, data_dir)))
+    """Daily facts per place. The history is aggregated once and stored before the place ids are derived from it."""
+    path = _run_dir(spark, "daily_aggregates")
+    _days(spark, data_dir).write.parquet(path)
+    days = spark.read.parquet(path)
+    return M.attach_location(days, M.location_dim_from_days(days)).select(*M.FACT_COLUMNS)
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,12 +306,6 @@ def temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs that store tables or files. Each writes into a fresh run folder.
 
-def _run_dir(spark: SparkSession, job: str) -> str:
-    from .session import new_run_dir
-
-    return new_run_dir(spark, job)
-
-
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the mart built from the history; one row per object with its row count."""
     from .sinks.mart_store import write_mart
@@ -381,6 +386,8 @@ def _jdbc_target(spark: SparkSession, job: str) -> tuple[str, dict[str, str], st
             if v:
                 props[k] = v
         return url, props, dialect
+    if not is_local(spark):
+        raise RuntimeError("set spark.skyledger.jdbc.url: executors do not share a database inside a process")
     name = f"{job}_{uuid.uuid4().hex[:8]}"
     return f"jdbc:derby:memory:{name};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, "derby"
 
@@ -461,16 +468,21 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: raw rows, fact rows, places, first and last fact date of the mart."""
-    clean = _clean(_obs(spark, data_dir))
-    return M.mart_statistics(clean, M.daily_facts(clean))
+    """One row: raw rows, fact rows, places, first and last fact date of a stored mart, and its size in GiB."""
+    from .sinks.mart_store import FACTS, RAW, stored_bytes, write_mart
+
+    mart = write_mart(spark, _obs(spark, data_dir), _run_dir(spark, "mart_statistics") + "/mart")
+    found = M.mart_statistics(mart.objects[RAW], mart.objects[FACTS])
+    return found.withColumn("size_gib", F.round(F.lit(stored_bytes(spark, mart) / 1024 ** 3), 4))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily facts with both dimensions attached, the wide table a report tool models."""
-    clean = _clean(_obs(spark, data_dir))
-    facts = M.daily_facts(clean)
-    return M.star_join(facts, M.location_dim_from_days(facts), M.date_dim(clean))
+    path = _run_dir(spark, "daily_aggregates")
+    _days(spark, data_dir).write.parquet(path)
+    days = spark.read.parquet(path)
+    places = M.location_dim_from_days(days)
+    return M.star_join(M.attach_location(days, places).select(*M.FACT_COLUMNS), places, M.date_dim_from_days(days))
 
 
 def export_facts(spark: SparkSession, data_dir: str) -> DataFrame:

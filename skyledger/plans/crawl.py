@@ -30,10 +30,11 @@ def request_blocks(blocks: DataFrame, ledger: str, transport_factory: Callable[[
     return entries.where(F.col("run_id") == run_id)
 
 
-def _merge_run(requests: DataFrame, store: HistoryStore, quarantine: str) -> None:
+def _merge_run(requests: DataFrame, store: HistoryStore, folder: str, run_id: int) -> None:
     """Sets malformed answers aside and merges the hours that were fetched before a place's stop."""
-    P.rejected_payloads(requests).write.partitionBy("run_id").mode("append").parquet(quarantine)
-    store.merge(I.committed_increment(requests))
+    checked = P.with_verdicts(requests, f"{folder}/verdicts/run-{run_id}")
+    P.rejected_payloads(checked).write.partitionBy("run_id").mode("append").parquet(f"{folder}/quarantine")
+    store.merge(I.committed_increment(checked))
 
 
 def crawl_history(spark: SparkSession, locations: DataFrame, store: HistoryStore, folder: str,
@@ -53,7 +54,7 @@ def crawl_history(spark: SparkSession, locations: DataFrame, store: HistoryStore
     marks = store.read().groupBy(S.PROVINCE).agg(F.to_date(F.max(S.TS)).alias("last_date"))
     blocks = I.plan_blocks(I.ranges_after(locations, marks, as_of or _dt.date.today()))
     requests = request_blocks(blocks, f"{folder}/requests", transport_factory, run_id, **pacing)
-    _merge_run(requests, store, f"{folder}/quarantine")
+    _merge_run(requests, store, folder, run_id)
     asked = requests.groupBy(S.PROVINCE).agg(
         F.count(F.lit(1)).alias("blocks"), F.count_if(F.col("status") == "skipped").alias("skipped"),
         F.count_if(F.col("status") == "exhausted").alias("exhausted"), F.sum("attempts").alias("attempts"))
@@ -76,7 +77,7 @@ def refill_gaps(locations: DataFrame, store: HistoryStore, folder: str, transpor
     missing = locations.sparkSession.read.parquet(missing_at)
     ranges = G.date_ranges(missing).join(locations.select(S.PROVINCE, "lat", "lon"), S.PROVINCE)
     requests = request_blocks(I.plan_blocks(ranges), f"{folder}/requests", transport_factory, run_id, **pacing)
-    _merge_run(requests, store, f"{folder}/quarantine")
+    _merge_run(requests, store, folder, run_id)
     added = store.read().where(F.col("run_id") == run_id).groupBy(S.PROVINCE, F.to_date(S.TS).alias("obs_date")).agg(
         F.count(F.lit(1)).alias("hours_added"))
     return missing.join(added, [S.PROVINCE, "obs_date"], "left").select(

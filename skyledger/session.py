@@ -48,7 +48,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
@@ -60,7 +60,7 @@ def shared_root(spark: SparkSession) -> str:
     ckpt = _conf(spark, CHECKPOINT_DIR_CONF)
     if ckpt:
         return ckpt.rstrip("/") + "/skyledger"
-    if _is_local(spark):
+    if is_local(spark):
         return tempfile.mkdtemp(prefix="skyledger-")
     raise RuntimeError(
         f"set {OUTPUT_DIR_CONF} or {CHECKPOINT_DIR_CONF} to a folder shared by all executors"

@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from .csv import read_history_csv, write_history_csv
 
 DEFAULT_CHUNK_ROWS = 100_000
@@ -26,34 +27,39 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _chunk_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the chunks in a folder, as many as a manifest may list."""
+    fs, path = _fs(spark, folder)
+    return {s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".csv")}
+
+
 def write_snapshot_chunks(spark: SparkSession, history: DataFrame, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                           store: str = STORE_FOLDER, now: _dt.datetime | None = None) -> tuple[DataFrame, str]:
     """Writes ``history`` as chunks under ``<root>/<store>/chunks`` and a manifest beside them.
 
     Returns the per-chunk report (``filename`` relative to ``root``, ``rows``)
-    and the manifest path. Chunk names are unique per write, so a new snapshot
-    never overwrites chunks an older manifest still lists.
+    and the manifest path. Chunk names are unique, so a new snapshot never
+    overwrites chunks that an older manifest still lists.
     """
     now = now or _dt.datetime.now()
     stamp = now.strftime("%Y%m%d_%H%M%S")
-    chunk_dir = f"{root.rstrip('/')}/{store}/chunks/{stamp}"
-    write_history_csv(history, chunk_dir, mode="error", max_records=chunk_rows)
-    written = read_history_csv(spark, chunk_dir)
-    fs, base = _fs(spark, root.rstrip("/"))
-    prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
-    counts = written.groupBy("_path").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.when(F.col("_path").startswith(prefix), F.substring("_path", len(prefix) + 1, 1 << 30))
-        .otherwise(F.col("_path")).alias("filename"),
-        F.col("rows").cast("long"),
-    )
-    listing = counts.orderBy("filename").collect()
+    root = root.rstrip("/")
+    folder = f"{root}/{store}/chunks"
+    earlier = _chunk_names(spark, folder) if path_exists(spark, folder) else set()
+    write_history_csv(history, folder, mode="append", max_records=chunk_rows)
+    names = sorted(_chunk_names(spark, folder) - earlier)
+    rows = {}
+    if names:
+        counted = read_history_csv(spark, [f"{folder}/{n}" for n in names]).groupBy("_path").agg(F.count(F.lit(1)).alias("rows"))
+        rows = {r["_path"].rsplit("/", 1)[-1]: r["rows"] for r in counted.collect()}
+    listing = [{"filename": f"{store}/chunks/{n}", "rows": rows[n]} for n in names if n in rows]
     manifest = {
         "total_chunks": len(listing),
         "total_rows": int(sum(r["rows"] for r in listing)),
         "created_at": now.isoformat(timespec="seconds"),
         "chunks": [{"filename": r["filename"]} for r in listing],
     }
-    manifest_path = f"{root.rstrip('/')}/{store}/metadata_{stamp}.json"
+    manifest_path = f"{root}/{store}/metadata_{stamp}.json"
     mfs, mp = _fs(spark, manifest_path)
     out = mfs.create(mp, False)
     try:

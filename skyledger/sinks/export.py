@@ -12,6 +12,7 @@ measured by a distributed scan of the written files.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ EXPORT_OBJECTS = [
     (TRENDS, "View: temperature trends with 30-day MA"),
     (RAINFALL, "View: monthly rainfall patterns"),
 ]
+LOG = logging.getLogger(__name__)
 FORMATS = ("parquet", "csv")
 MIB = 1024 * 1024
 
@@ -71,6 +73,7 @@ def export_mart(spark: SparkSession, mart: Mart, root: str, fmt: str = "parquet"
             count = read_export(spark, path, fmt, df.schema).count()
             results.append((name, description, path, int(count), "ok"))
         except Exception:
+            LOG.exception("%s was not exported", name)
             results.append((name, description, path, None, "failed"))
     written = [(n, d, p) for n, d, p, _, st in results if st == "ok"]
     if written:

@@ -173,6 +173,13 @@ def open_mart(spark: SparkSession, root: str, register_views: bool = True) -> Ma
     return _open(spark, root, build, paths, register_views)
 
 
+def stored_bytes(spark: SparkSession, mart: Mart) -> int:
+    """Bytes of all files that make up a stored mart; only their lengths are read."""
+    paths = [p for part in mart.paths.values() for p in (part.values() if isinstance(part, dict) else [part] if isinstance(part, str) else part)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").load(paths)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def _write_raw(clean: DataFrame, path: str) -> None:
     """Stores clean rows partitioned by year of their time, sorted by place and time in each file."""
     (clean.withColumn("year", F.year(S.TS)).hint("rebalance", "year").sortWithinPartitions("year", S.PROVINCE, S.TS)

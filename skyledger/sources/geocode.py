@@ -38,11 +38,12 @@ def unresolved_names(names: DataFrame, gazetteer: DataFrame, suffix: str = COUNT
 
 
 def resolve_locations(spark: SparkSession, names: DataFrame, gazetteer: DataFrame, saved_path: str) -> DataFrame:
-    """Geocoded places, reusing the result saved at ``saved_path`` when one exists."""
+    """Geocoded places; only names that earlier runs did not save at ``saved_path`` are looked up."""
+    new = names
     if path_exists(spark, saved_path):
-        return spark.read.parquet(saved_path)
-    geocode_locations(names, gazetteer).write.mode("error").parquet(saved_path)
-    return spark.read.parquet(saved_path)
+        new = names.join(spark.read.parquet(saved_path), S.PROVINCE, "left_anti")
+    geocode_locations(new, gazetteer).write.mode("append").parquet(saved_path)
+    return spark.read.parquet(saved_path).join(names.select(S.PROVINCE), S.PROVINCE, "left_semi")
 
 
 # Mean Earth radius in kilometres, for great-circle distances.

@@ -94,3 +94,15 @@ def test_a_year_filter_reads_one_folder(spark, sf001, scratch):
         files = mart.objects[name].where(f"year = {year}")
         plan = files._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(year" in plan, plan
+
+
+def test_mart_statistics(spark, sf001):
+    from skyledger import jobs
+    from skyledger.operators import history as H
+    from skyledger.sources import tables as TB
+
+    valid = H.valid_rows(TB.read_observations(spark, sf001)).toPandas()
+    days = valid["ts"].dt.date
+    got = jobs.mart_statistics(spark, sf001).first()
+    assert tuple(got)[:5] == (len(valid), len(set(zip(valid["province_name"], days))), valid["province_name"].nunique(), days.min(), days.max())
+    assert got["size_gib"] > 0

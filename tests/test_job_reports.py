@@ -35,6 +35,11 @@ def test_every_place_is_geocoded_or_reported(spark, sf001, outputs):
     assert names.exceptAll(found.union(outputs("unresolved_names"))).isEmpty()
 
 
+def test_second_run_looks_up_no_place_again(spark, sf001, outputs):
+    first = jobs.geocode_locations(spark, sf001).count()
+    assert jobs.geocode_locations(spark, sf001).count() == first == outputs("geocoded_places").count()
+
+
 def test_snapshot_counts_are_stored(spark, sf001, outputs):
     rows = jobs.load_latest_snapshot(spark, sf001).count()
     assert [r["rows_read"] for r in outputs("snapshot_report").collect()] == [rows]
