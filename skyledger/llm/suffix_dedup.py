@@ -290,11 +290,11 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     spans = copied
     if n_open:
         runs = hits.where("open").groupBy("k1", "k2").agg(
-            F.min("gram").alias("home"), F.collect_list(F.struct("first", "end", "gram", "kinds")).alias("runs"))
+            F.min("gram").alias("home"), F.collect_set(F.struct("first", "end", "gram", "kinds")).alias("runs"))
         texts = keyed.select("k1", "k2", "text").join(runs, ["k1", "k2"]).dropDuplicates(["k1", "k2"])
         tasks = max(1, round(n_open / SHARD_BYTES))
         ranges = max(1, round(n_open / MERGED_WINDOWS))
-        settled = stored(texts.repartition(tasks, "home").sortWithinPartitions("home", "k1", "k2")
+        settled = stored(texts.repartitionByRange(tasks, "home", "k1", "k2").sortWithinPartitions("home", "k1", "k2")
                          .select("k1", "k2", "text", "runs").mapInPandas(
             _shard_rows(ranges), "k1 long, k2 long, first long, end long, range int, keys binary, open binary, owners binary"),
             "suffix_shards")

@@ -59,6 +59,19 @@ def test_empty_table_and_repeated_rows(spark):
     assert [(r["n_removed"], r["n_spans"]) for r in found] == [(len(text.encode()), 1)] * 2
 
 
+def test_passage_of_a_repeated_row_goes_from_its_partner_in_another_shard(spark, monkeypatch):
+    monkeypatch.setattr(S, "SHARD_BYTES", 4_000)
+    monkeypatch.setattr(S, "MERGED_WINDOWS", 3_000)
+    rng, rows = random.Random(9), []
+    for pair in range(30):
+        passage = prose(rng, 130)
+        first, second = (f"{prose(rng, 90)} {passage} {prose(rng, 90)}" for _ in range(2))
+        rows += [(2 * pair, first), (2 * pair, first), (2 * pair + 1, second)]
+    found = {r["row"]["doc_id"]: r["n_removed"] for r in S.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = {doc: int(gone.sum()) for (doc, _), gone in zip(rows, brute_force([t.encode() for _, t in rows]))}
+    assert found == want
+
+
 @pytest.mark.parametrize("letters", [1, 2, 26])
 def test_suffix_array_and_common_prefixes(letters):
     rng = random.Random(letters)
