@@ -24,16 +24,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.worker_cache import kept
+from skyledger.llm.worker_cache import give_back, kept
 
 UNDETERMINED = "und"
 #: Labelled documents to learn from at most, the runs of words taken from each, and their length.
 LABELLED_ROWS, RUNS, RUN_WORDS = 5000, 3, 24
 #: Rows of the weight table, words that one worker remembers, words labelled at a time, new words scored at a time.
-WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE, SCORED_AT_ONCE = 1 << 17, 400_000, 250_000, 20_000
-#: First rows of the weight table, one for each language of the lexicon; letters of a word that count.
+WEIGHT_ROWS, CACHED_WORDS, WORDS_AT_ONCE, SCORED_AT_ONCE = 1 << 17, 150_000, 100_000, 20_000
+#: First rows of the weight table, one for each language of the lexicon; letters of a word, longer ones are cut into several.
 LEXICON_ROWS, MAX_LETTERS = 256, 40
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]{1,%d}" % MAX_LETTERS)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -60,9 +60,9 @@ def word_features(words: Sequence[str], lexicon: dict[str, int]) -> WordFeatures
     ``<`` and ``>`` mark its ends, so that the n-grams that hold them are its
     prefixes and suffixes. The first rows of the table belong to the lexicon.
     """
-    text = "".join([f"<{w[:MAX_LETTERS]}>" for w in words])
+    text = "".join([f"<{w}>" for w in words])
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    sizes = np.fromiter((min(len(w), MAX_LETTERS) + 2 for w in words), np.int64, len(words))
+    sizes = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
     word = np.repeat(np.arange(len(words)), sizes)
     rows, owner = [np.fromiter((lexicon.get(w, 0) for w in words), np.int64, len(words))], [np.arange(len(words))]
     gram = chars.copy()
@@ -247,7 +247,10 @@ class Labeller:
 
 def learn(documents: DataFrame, usable: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", rows: int = LABELLED_ROWS) -> ChainModel:
-    """A model of runs of words from at most ``rows`` documents with a known language, taken by the hash of their id."""
+    """A model of runs of words from at most ``rows`` documents with a known language, taken by the hash of their id.
+
+    Of rows with equal ids one counts, the first by language and text.
+    """
     known = documents.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
     known = known.where(usable) if usable is not None else known
     taken = known.select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id")).limit(rows).distinct()
@@ -258,11 +261,11 @@ def learn(documents: DataFrame, usable: Column | None = None, id_col: str = "doc
             for language, text in zip(batch["lang"], batch["text"]):
                 words = words_of(text)
                 starts = {i * max(0, len(words) - RUN_WORDS) // max(1, RUNS - 1) for i in range(RUNS)} if words else ()
-                found += [(language, " ".join(w[:40] for w in words[s:s + RUN_WORDS])) for s in sorted(starts)]
+                found += [(language, " ".join(words[s:s + RUN_WORDS])) for s in sorted(starts)]
             yield pd.DataFrame(found, columns=["lang", "run"])
 
     sample = (known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-              .join(F.broadcast(taken), "_id").select("lang", "text").limit(2 * rows)
+              .join(F.broadcast(taken), "_id").groupBy("_id").agg(F.min(F.struct("lang", "text")).alias("one")).select("one.*")
               .mapInPandas(runs, "lang string, run string").collect())
     return train([(language, run.split(" ")) for language, run in sorted(map(tuple, sample))])
 
@@ -274,6 +277,7 @@ def identifier(spark: SparkSession, model: ChainModel) -> Callable[[str], Column
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         languages, share = Labeller.of(ChainModel(*shared.value)).label(texts.tolist())
+        give_back()
         return pd.DataFrame({"lang_pred": languages, "score": share})
 
     return identify

@@ -105,6 +105,7 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
           id_col: str = "doc_id", text_col: str = "text", rows: int = LABELLED_ROWS) -> LatentModel:
     """A model of at most ``rows`` labelled documents, taken by the hash of their id.
 
+    Of rows with equal ids one counts, the first by label and text.
     ``usable`` says of a row of ``labels`` whether it may be learned from.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -117,7 +118,7 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
             yield pd.DataFrame({"label": batch["label"], "terms": [term_vector(t).tobytes() for t in batch["text"]]})
 
     sample = (documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-              .join(F.broadcast(taken), "_id").select("label", "text").limit(2 * rows)
+              .join(F.broadcast(taken), "_id").groupBy("_id").agg(F.min(F.struct("label", "text")).alias("one")).select("one.*")
               .mapInPandas(vectors, "label int, terms binary").collect())
     sample.sort(key=lambda r: (bytes(r["terms"]), r["label"]))
     terms = np.frombuffer(b"".join(bytes(r["terms"]) for r in sample), np.float32).reshape(-1, TERMS)

@@ -7,9 +7,12 @@ empty it.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _kept: dict[Hashable, Any] = {}
 
 
@@ -23,3 +26,12 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
 
 def forget() -> None:
     _kept.clear()
+    give_back()
+
+
+def give_back() -> None:
+    """Returns freed memory to the system, so that idle workers leave room for those of the next step."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
