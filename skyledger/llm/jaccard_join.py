@@ -178,6 +178,8 @@ def _indexed(ranges: int):
             cuts = np.searchsorted(of[order], np.arange(ranges + 1))
             for i in range(ranges):
                 own = order[cuts[i]:cuts[i + 1]]
+                if not len(own) and not rows[i::ranges]:
+                    continue
                 k, s = keys[own] & np.uint64(0xFFFFFFFFFFFF), owners[own]
                 pairs, crowd, kept = _crowded(k, s)
                 k, s = k[kept], s[kept]
@@ -317,6 +319,8 @@ def _rarest_shingles(names: np.ndarray, times: np.ndarray, ranges: int):
             about = np.stack([batch["set"], batch["component"], sizes]).astype(np.int64)
             for i in range(ranges):
                 own = np.flatnonzero(of == i)
+                if not len(own):
+                    continue
                 used, number = np.unique(owner[own], return_inverse=True)
                 yield pd.DataFrame([{"range": i, "shingles": first[own].tobytes(), "places": place[own].astype("<u4").tobytes(),
                                      "number": number.astype("<u4").tobytes(), "sets": about[:, used].tobytes()}])

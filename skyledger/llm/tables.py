@@ -26,5 +26,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor is lost, and see the same rows each time.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
