@@ -36,7 +36,7 @@ from skyledger.llm.worker_cache import forget
 
 SHINGLE_WORDS = 5
 #: Sets that one index entry pairs with each other; text bytes whose entries one task merges.
-PAIRED, RANGE_BYTES = 10, 40_000_000
+PAIRED, RANGE_BYTES = 10, 15_000_000
 #: One in so many crowded sets tells which shingles are frequent, how many of those are told apart, and the
 #: pairs of two components that are compared at first, before the others are looked at again.
 SAMPLED, FREQUENT, FIRST_TURNS = 8, 1_000_000, 4
@@ -224,6 +224,7 @@ def merge_entries(rows: pd.DataFrame) -> pd.DataFrame:
     crowd, times = np.unique(np.concatenate([crowd, *[np.frombuffer(c, np.int64) for c in rows["crowd"]]]),
                              return_counts=True)
     own = np.concatenate([np.frombuffer(r, np.int64) for r in rows["rows"]]).reshape(-1, 4)
+    forget()
     return pd.concat([
         pd.DataFrame({"kind": 0, "a": pairs[0], "b": pairs[1], "n": pairs[2], "whole": 0}),
         pd.DataFrame({"kind": 1, "a": own[:, 0], "b": own[:, 1], "n": own[:, 2], "whole": own[:, 3]}),
