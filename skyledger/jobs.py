@@ -304,8 +304,35 @@ def temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.temperature_map(_days(spark, data_dir), TB.read_locations(spark, data_dir))
 
 
+def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage, shortage and runoff of each place's soil per day."""
+    return C.soil_water_balance(_obs(spark, data_dir))
+
+
 # Jobs that store tables or files. Each writes into a fresh run folder.
 
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures that neighbouring places contradict. Stores them for review."""
+    from .operators.neighbours import suspect_readings as find
+
+    path = _run_dir(spark, "suspect_readings")
+    find(_obs(spark, data_dir), TB.read_locations(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of each place's mean temperature one day ahead. Stores the model and its error."""
+    from .operators import forecast as FC
+
+    run = _run_dir(spark, "forecast_temperature")
+    FC.days_ahead(_days(spark, data_dir)).write.parquet(run + "/days")
+    days = spark.read.parquet(run + "/days")
+    FC.fit(days).write.parquet(run + "/model")
+    found = FC.forecasts(days, spark.read.parquet(run + "/model"))
+    FC.errors(found).write.parquet(run + "/errors")
+    return found.drop("previous")
+
+
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the mart built from the history; one row per object with its row count."""
     from .sinks.mart_store import write_mart

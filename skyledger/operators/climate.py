@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.calendar import round2
+from .history import deduplicated_history
 from .mart import attach_calendar, broadcast_if_small, climate_normals
 
 
@@ -42,3 +44,27 @@ def temperature_map(facts: DataFrame, locations: DataFrame) -> DataFrame:
     means = facts.groupBy(S.PROVINCE).agg(F.count(F.lit(1)).alias("days"), F.avg("avg_temp_c").alias("avg_temperature"))
     listed = locations.select(S.PROVINCE, "lat", "lon")
     return means.join(broadcast_if_small(listed), S.PROVINCE).select(S.PROVINCE, "lat", "lon", "days", "avg_temperature")
+
+
+def soil_water_balance(observations: DataFrame, capacity: float = 100.0) -> DataFrame:
+    """Water in each place's soil day by day, in mm: rain, demand, storage, shortage and runoff.
+
+    The soil is full at first. Rain fills it up to ``capacity``, what is above runs
+    off; evaporation empties it, what it lacks is the shortage. A day depends on the
+    one before, so a place's days, one row each, are followed in one task.
+    """
+    amount = lambda c: F.coalesce(F.sum(F.nanvl(F.col(c), F.lit(0.0))), F.lit(0.0))
+    days = deduplicated_history(observations).groupBy(S.PROVINCE, F.to_date(S.TS).alias("date_key")).agg(
+        amount("precipitation").alias("rain"), amount("et0_fao_evapotranspiration").alias("demand"))
+
+    def follow(place: pd.DataFrame) -> pd.DataFrame:
+        place = place.sort_values("date_key")
+        held, found = capacity, []
+        for change in place["rain"] - place["demand"]:
+            balance = held + change
+            held = min(max(balance, 0.0), capacity)
+            found.append((held, max(-balance, 0.0), max(balance - capacity, 0.0)))
+        return place.assign(**dict(zip(("storage", "shortage", "runoff"), map(list, zip(*found)))))
+
+    return days.groupBy(S.PROVINCE).applyInPandas(follow, f"{S.PROVINCE} string, date_key date, rain double, demand double, "
+                                                          "storage double, shortage double, runoff double")

@@ -22,10 +22,15 @@ from ..sinks.history_store import HistoryStore
 from ..sources.archive import RESULT_SCHEMA, fetch_blocks
 
 
+#: Answers are texts of up to a megabyte, and Spark's reader holds those of one file at once.
+ANSWERS_A_FILE = 16
+
+
 def request_blocks(blocks: DataFrame, ledger: str, transport_factory: Callable[[], Callable], run_id: int,
                    **pacing) -> DataFrame:
     """Requests all blocks once and returns the run's entries in the ledger."""
-    fetch_blocks(blocks, transport_factory, run_id, **pacing).write.partitionBy("run_id").mode("append").parquet(ledger)
+    requests = fetch_blocks(blocks, transport_factory, run_id, **pacing)
+    requests.write.option("maxRecordsPerFile", ANSWERS_A_FILE).partitionBy("run_id").mode("append").parquet(ledger)
     entries = blocks.sparkSession.read.schema(RESULT_SCHEMA).parquet(ledger)
     return entries.where(F.col("run_id") == run_id)
 
