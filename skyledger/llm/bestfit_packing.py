@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.tables import stored
 from skyledger.llm.tokens import CachedTokenizer, tokenizer_json
+from skyledger.llm.worker_cache import give_back
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -59,6 +60,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_LE
                 for piece, (start, n) in enumerate(cut_pieces(len(ids) // 4, length)):
                     rows.append((doc, piece, start, n, zlib.crc32(ids[4 * start:4 * (start + n)])))
             yield pd.DataFrame(rows, columns=[id_col, "piece", "start", "length", "ids_crc32"])
+            give_back()
 
     kind = documents.schema[id_col].dataType.simpleString()
     return documents.select(id_col, text_col).mapInPandas(

@@ -330,6 +330,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
         found = [remove_spans(t.encode("utf-8", "surrogatepass"), s) for t, s in zip(text, spans)]
+        forget()
         return pd.DataFrame(found, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = keyed.join(repeated_spans(keyed), ["k1", "k2"], "left")
@@ -338,5 +339,8 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def whole_characters(kept: Column) -> Column:
     """Bytes as text, without the characters of which only a part is left."""
-    return F.pandas_udf(lambda column: column.map(lambda b: b.decode("utf-8", "ignore")), "string",
-                        F.PandasUDFType.SCALAR)(kept)
+    def decoded(column: pd.Series) -> pd.Series:
+        forget()
+        return column.map(lambda b: b.decode("utf-8", "ignore"))
+
+    return F.pandas_udf(decoded, "string")(kept)
