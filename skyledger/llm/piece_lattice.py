@@ -5,13 +5,15 @@ bounded length are joined to the table of pieces;
 the matches are the edges of a lattice, and a fold over the word's positions keeps the
 most probable path to each (Viterbi). A character without a piece becomes its bytes.
 Vocabularies of merged pairs have ranks in place of probabilities; there the neighbours
-that make the piece of the best rank are merged first, until no two make a piece.
+that make the piece of the best rank are merged first, until no two make a piece. That
+needs no join, so texts stay where they are and each is split once.
 
 Where no piece of the vocabulary holds a letter beside another kind of character, words
 are cut there first: no path can cross such a place, and the units between come up more
-often than whole words. Units that come up again and again are encoded once and broadcast,
-up to a fixed number. All others are encoded next to the document that holds them, so that
-only they and the texts are shuffled, both by document. Decoding gives back every text without the mark itself.
+often than whole words. For the lattice, units that come up again and again are encoded
+once and broadcast, up to a fixed number. All others are encoded next to the document that
+holds them, so that only they and the texts are shuffled, both by document. Decoding gives
+back every text without the mark itself.
 Null and empty texts have no ids. Repeated rows are encoded alike, and an empty table
 gives no rows.
 """
@@ -26,10 +28,12 @@ import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.tables import stored
+from skyledger.llm.worker_cache import give_back, kept
 
 MARK = "▁"
 #: Units whose encodings are broadcast, at most, the letters that such a unit may have, and how often a batch holds it.
@@ -39,6 +43,8 @@ _LIKE, _WHOLE = regex.compile(rf"{MARK}*(?:\p{{L}}+|[^\p{{L}}{MARK}]+)|{MARK}+")
 _WORD = regex.compile(rf"{MARK}*[^{MARK}]+|{MARK}+")
 #: Bytes of text whose other units one task encodes; their lattices take many times that.
 TASK_BYTES = 4_000_000
+#: Words that a worker remembers with their ids; it starts anew when it has more.
+CACHED_WORDS = 400_000
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -80,21 +86,56 @@ def merged_pieces(word: str, scores: dict[str, float]) -> list[str]:
     return [p for p in parts if p]
 
 
-def merge_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The ``ids`` of every row of ``words`` by the merges of ``pieces``; rows stay where they are."""
-    rows = pieces.collect()
-    first = next((r["id"] for r in rows if r["piece"] == "<0x00>"), 0)
-    shared = words.sparkSession.sparkContext.broadcast(
-        ({r["piece"]: r["score"] for r in rows if not r["is_byte"]}, {r["piece"]: r["id"] for r in rows if not r["is_byte"]}))
+class WordMerger:
+    """Encodes marked words by the merges of a vocabulary, given as rows of :func:`piece_table`, and remembers them.
 
-    @F.pandas_udf("array<int>")
-    def ids(column: pd.Series) -> pd.Series:
-        scores, known = shared.value
-        return pd.Series([[i for p in merged_pieces(word, scores)
-                           for i in ([known[p]] if p in known else [first + b for b in p.encode()])] for word in column],
-                         dtype=object)
+    New units whose characters are all pieces are merged many at a time by ``tiktoken``,
+    which starts from bytes: the first ranks build the characters, the next ones the
+    longer pieces in their order.
+    """
 
-    return words.select("*", ids("word").alias("ids"))
+    def __init__(self, rows: list[tuple[str, int, float, bool]]):
+        self.scores = {piece: score for piece, _, score, is_byte in rows if not is_byte}
+        self.ids = {piece: i for piece, i, _, is_byte in rows if not is_byte}
+        self.first_byte = next((i for piece, i, _, _ in rows if piece == "<0x00>"), 0)
+        self.letters = {i: bytes([int(p[3:5], 16)]) if is_byte else p.encode() for p, i, _, is_byte in rows}
+        self.units = unit_pattern(self.scores)
+        self.words: dict[str, bytes] = {}
+        self.alphabet = {p for p in self.ids if len(p) == 1 and p != "\n"}
+        longer = [p for p in sorted(self.scores, key=self.scores.get, reverse=True) if self.alphabet.issuperset(p) and len(p) > 1]
+        heads = {c.encode()[:n] for c in self.alphabet for n in range(2, len(c.encode()) + 1)}
+        units = [*(bytes([b]) for b in range(256)), *sorted(heads), *map(str.encode, longer)]
+        known = {p.encode(): i for p, i in self.ids.items()}
+        self.id_of_rank = np.array([known.get(unit, -1) for unit in units], "<i4")
+        self.bulk = tiktoken.Encoding("units", pat_str=r"\n|[^\n]+", special_tokens={},
+                                      mergeable_ranks={unit: rank for rank, unit in enumerate(units)})
+        # A unit that is a piece is taken whole in bulk, even if its own merges end elsewhere.
+        self.unreached = {p for p in longer if len(merged_pieces(p, self.scores)) > 1}
+
+    def _merged(self, unit: str) -> bytes:
+        found = [i for p in merged_pieces(unit, self.scores)
+                 for i in ([self.ids[p]] if p in self.ids else [self.first_byte + b for b in p.encode()])]
+        return np.array(found, "<i4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {word: self.units.findall(word) for word in words}
+        new = {u for units in parts.values() for u in units}
+        plain = [u for u in new if self.alphabet.issuperset(u) and u not in self.unreached]
+        ranks = np.array(self.bulk.encode_ordinary("".join([f"{u}\n" for u in plain])), np.int64)
+        ends, ids, start, known = np.flatnonzero(ranks == 10), self.id_of_rank[ranks].tobytes(), 0, {}
+        for unit, end in zip(plain, ends.tolist()):
+            known[unit] = ids[4 * start:4 * end]
+            start = end + 1
+        known.update((u, self._merged(u)) for u in new.difference(known))
+        self.words.update((word, b"".join([known[u] for u in units])) for word, units in parts.items())
+
+    def encode(self, text: str) -> np.ndarray:
+        words = marked_words(text)
+        if missing := set(words).difference(self.words):
+            if len(self.words) > CACHED_WORDS:
+                self.words, missing = {}, set(words)
+            self._learn(missing)
+        return np.frombuffer(b"".join([self.words[w] for w in words]), "<i4")
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -134,7 +175,11 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def marked_words(text: str) -> list[str]:
     """The words of a text, each with the marks of all spaces before it."""
-    return _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
+    if not text:
+        return []
+    if MARK in text or "  " in text or text[0] == " " or text[-1] == " ":
+        return _WORD.findall(MARK + text.replace(" ", MARK))
+    return [MARK + word for word in text.split(" ")]
 
 
 def unit_pattern(pieces: Iterable[str]) -> regex.Pattern:
@@ -160,18 +205,39 @@ def _repeated_units(units: regex.Pattern):
 
 def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column, ``ids`` and whether decoding them gives the text back (``restored``)."""
-    spark = documents.sparkSession
-    pieces = piece_table(spark, model)
-    rows = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                            F.xxhash64(id_col, text_col).alias("row_key"))
-    names = {r["id"]: (r["piece"], r["is_byte"]) for r in pieces.collect()}
+    pieces = piece_table(documents.sparkSession, model)
+    rows = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     merged = all(r["score"].is_integer() for r in pieces.where("not is_byte").collect())
-    encoded = merge_words if merged else encode_words
+    return (encode_by_merges if merged else encode_by_lattice)(rows, pieces)
+
+
+def encode_by_merges(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The first column of ``rows``, the ``ids`` of its ``text`` and ``restored``, in one pass without a shuffle."""
+    shared = rows.sparkSession.sparkContext.broadcast([tuple(r) for r in pieces.collect()])
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def assemble(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        merger = kept(("pieces", hash(tuple(shared.value))), lambda: WordMerger(shared.value))
+        for texts in batches:
+            found = [merger.encode(text) for text in texts]
+            restored = [decode_ids(ids.tolist(), merger.letters) == text for ids, text in zip(found, texts)]
+            yield pd.DataFrame({"ids": found, "restored": restored})
+            del found
+            give_back()
+
+    return rows.select(rows.columns[0], assemble("text").alias("found")).select(rows.columns[0], "found.*")
+
+
+def encode_by_lattice(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The same by the most probable paths; words are shuffled, common ones once."""
+    spark, id_col = rows.sparkSession, rows.columns[0]
+    rows = rows.withColumn("row_key", F.xxhash64(id_col, "text"))
+    names = {r["id"]: (r["piece"], r["is_byte"]) for r in pieces.collect()}
     units = unit_pattern(p for p, is_byte in names.values() if not is_byte)
     counted = rows.where("text <> ''").select("text").mapInPandas(_repeated_units(units), "word string, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_UNITS)
     tasks = spark.sparkContext.defaultParallelism
-    known = stored(encoded(top.select("word").repartition(tasks, "word"), pieces), "common_units")
+    known = stored(encode_words(top.select("word").repartition(tasks, "word"), pieces), "common_units")
     shared = spark.sparkContext.broadcast({r["word"]: np.array(r["ids"], "<i4").tobytes() for r in known.toLocalIterator()})
     letters = spark.sparkContext.broadcast({i: bytes([int(p[3:5], 16)]) if b else p.encode() for i, (p, b) in names.items()})
 
@@ -204,7 +270,7 @@ def encode(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: s
     others = (rows.select("row_key", "text").mapInPandas(rare_units, "row_key long, words string")
               .repartition(max(tasks, round(size / TASK_BYTES)), "row_key").distinct()
               .select("row_key", F.explode(F.split("words", " ")).alias("word")))
-    rare = encoded(others, pieces).groupBy("row_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+    rare = encode_words(others, pieces).groupBy("row_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
     return rows.join(rare, "row_key", "left").select(id_col, assemble("text", "rare").alias("found")).select(id_col, "found.*")
 
 
