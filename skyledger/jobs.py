@@ -320,6 +320,13 @@ def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def storm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms over neighbouring places: when each began and ended, how far it spread and how much fell."""
+    from .operators.storms import storm_events as find
+
+    return find(_days(spark, data_dir), TB.read_locations(spark, data_dir), _run_dir(spark, "storm_events"))
+
+
 def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of each place's mean temperature one day ahead. Stores the model and its error."""
     from .operators import forecast as FC
