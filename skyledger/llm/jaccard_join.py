@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.tables import stored
+from skyledger.llm.tables import stored, stored_by
 from skyledger.llm.worker_cache import forget
 
 SHINGLE_WORDS = 5
@@ -371,10 +371,17 @@ def join_rarest(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(("a", "b", "of_a", "of_b"), found)))
 
 
-def join_components(texts: DataFrame, ranges: int) -> DataFrame | None:
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the texts of their sets ``a`` and ``b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs
+
+
+def join_components(nodes: DataFrame, texts: DataFrame, ranges: int) -> DataFrame | None:
     """Which components (``node``) belong to a smaller one (``component``), by all similar pairs among some sets.
 
-    ``texts`` has ``set``, ``component`` and ``text``. The sample only decides which shingles come
+    ``nodes`` has each ``set`` and its ``component``, ``texts`` its ``text``. The sample only decides which shingles come
     last in the sets; any order finds all pairs. Of two components with many pairs some are compared
     first, and the others only if these leave them apart.
     """
@@ -384,12 +391,13 @@ def join_components(texts: DataFrame, ranges: int) -> DataFrame | None:
             names, times = np.unique(found.view(np.int64), return_counts=True)
             yield pd.DataFrame({"shingle": names, "n": times})
 
-    frequent = (texts.where(F.pmod("set", F.lit(SAMPLED)) == 0).select("text").mapInPandas(count, "shingle long, n long")
+    crowded = texts.join(nodes, "set").select("set", "component", "text")
+    frequent = (crowded.where(F.pmod("set", F.lit(SAMPLED)) == 0).select("text").mapInPandas(count, "shingle long, n long")
                 .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "shingle")
                 .limit(FREQUENT).toArrow())
     names, times = (np.append(frequent[c].to_numpy(), 0) for c in ("shingle", "n"))
     order = np.append(np.argsort(names[:-1].view(np.uint64)), len(names) - 1)
-    packed = texts.mapInPandas(_rarest_shingles(names[order].view(np.uint64), times[order], ranges),
+    packed = crowded.mapInPandas(_rarest_shingles(names[order].view(np.uint64), times[order], ranges),
                                "range int, shingles binary, places binary, number binary, sets binary")
     pairs = packed.groupBy("range").applyInPandas(join_rarest, "a long, b long, of_a long, of_b long").distinct()
     pairs = stored(pairs, "crowded_pairs")
@@ -398,9 +406,7 @@ def join_components(texts: DataFrame, ranges: int) -> DataFrame | None:
     pairs = pairs.join(between, ["of_a", "of_b"]).select("a", "b", "of_a", "of_b", turn.alias("turn"))
     turns, links, roots = FIRST_TURNS, None, None
     while not pairs.isEmpty():
-        both = (pairs.where(F.col("turn") < turns).select("a", "b", "of_a", "of_b")
-                .join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b"))
+        both = with_texts(pairs.where(F.col("turn") < turns).select("a", "b", "of_a", "of_b"), texts)
         new = stored(both.mapInPandas(_verified, "a long, b long, of_a long, of_b long")
                      .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "component_links")
         links = new if links is None else links.union(new)
@@ -430,15 +436,13 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = merged.where("kind = 1").select(F.col("a").alias("row_key"), F.col("b").alias("set"), F.col("n").alias("n_shingles"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(crowded).distinct()
     holders = sets.groupBy("set").agg(F.min("row_key").alias("row_key")).join(asked, "set")
-    texts = stored(rows.select("row_key", "text").join(holders, "row_key").dropDuplicates(["set"])
-                   .select("set", "text"), "compared_texts")
-    both = (pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b"))
-    components = connected(both.mapInPandas(_verified, "a long, b long"))
+    texts = stored_by("set", rows.select("row_key", "text").join(holders, "row_key").dropDuplicates(["row_key"])
+                      .select("set", "text"), "compared_texts")
+    components = connected(with_texts(pairs, texts).mapInPandas(_verified, "a long, b long"))
     if not crowded.isEmpty():
-        nodes = (crowded.join(components.withColumnRenamed("node", "set"), "set", "left")
-                 .select("set", F.coalesce("component", "set").alias("component")))
-        roots = join_components(stored(texts.join(nodes, "set").select("set", "component", "text"), "crowded_texts"), ranges)
+        nodes = stored(crowded.join(components.withColumnRenamed("node", "set"), "set", "left")
+                       .select("set", F.coalesce("component", "set").alias("component")), "crowded_sets")
+        roots = join_components(nodes, texts, ranges)
         if roots is not None:
             own = components.join(nodes, components["node"] == nodes["set"], "full").select(
                 F.coalesce("node", "set").alias("node"), F.coalesce(components["component"], "set").alias("old"))

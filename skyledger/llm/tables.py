@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import new_run_dir
@@ -28,3 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(key: str, df: DataFrame, name: str) -> DataFrame:
+    """As ``stored``, in buckets of ``key``: later joins on it read the rows where they lie and move only the other side.
+
+    The key must be spread evenly. The session's catalog gets a table for it, which is how Spark knows the buckets.
+    """
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.option("compression", "zstd").option("path", new_run_dir(spark, name))
+     .bucketBy(buckets, key).saveAsTable(table))
+    return spark.table(table)
