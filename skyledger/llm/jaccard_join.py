@@ -403,7 +403,7 @@ def join_components(nodes: DataFrame, texts: DataFrame, ranges: int) -> DataFram
     pairs = stored(pairs, "crowded_pairs")
     between = pairs.groupBy("of_a", "of_b").agg(F.count("*").alias("n"))
     turn = F.pmod(F.xxhash64("a", "b"), F.lit(2**31)) / 2**31 * F.col("n")
-    pairs = pairs.join(between, ["of_a", "of_b"]).select("a", "b", "of_a", "of_b", turn.alias("turn"))
+    pairs = stored(pairs.join(between, ["of_a", "of_b"]).select("a", "b", "of_a", "of_b", turn.alias("turn")), "crowded_pairs")
     turns, links, roots = FIRST_TURNS, None, None
     while not pairs.isEmpty():
         both = with_texts(pairs.where(F.col("turn") < turns).select("a", "b", "of_a", "of_b"), texts)
@@ -448,7 +448,7 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 F.coalesce("node", "set").alias("node"), F.coalesce(components["component"], "set").alias("old"))
             components = own.join(roots.select(F.col("node").alias("old"), "component"), "old", "left").select(
                 "node", F.coalesce("component", "old").alias("component"))
-    known = (rows.select(id_col, "row_key").join(sets.distinct(), "row_key")
+    known = (rows.select(id_col, "row_key").join(sets.dropDuplicates(["row_key"]), "row_key")
              .join(components.withColumnRenamed("node", "set"), "set", "left")
              .select(id_col, F.col("n_shingles").cast("long").alias("n_shingles"),
                      F.coalesce("component", "set").alias("component")))
