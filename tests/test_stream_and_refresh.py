@@ -152,3 +152,12 @@ def test_mart_of_a_history_without_valid_times(spark, scratch):
     observation_rows(spark, [(1, "A", "not a time", 1.0, 0.0, 1.0, 1.0)]).write.parquet(scratch + "/landed")
     mart = write_mart(spark, spark.read.parquet(scratch + "/landed"), scratch + "/mart")
     assert all(df.count() == 0 for df in mart.objects.values())
+
+
+def test_answers_are_flattened_once_for_all_runs(spark, sf001, scratch):
+    fetched = TB.read_fetch_results(spark, sf001)
+    report = replay_crawl_runs(spark, TB.read_observations(spark, sf001), fetched, scratch + "/replay")
+    added = {r["run_id"]: r["n"] for r in report.groupBy("run_id").agg(F.sum("rows_added").alias("n")).collect()}
+    answers = spark.read.parquet(scratch + "/replay/answers").groupBy("run_id").count().collect()
+    assert {r["run_id"] for r in answers} >= {run for run, n in added.items() if n}
+    assert all(added[r["run_id"]] <= r["count"] for r in answers)
