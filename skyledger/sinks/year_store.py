@@ -9,6 +9,7 @@ is never opened. Files of earlier states stay until the store's owner removes th
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from .mart_store import MANIFEST, _new_build, _read_text, _write_text, latest_bu
 
 TARGET_MB = 128
 MIB = 1024 * 1024
+#: Years whose files are merged at the same time, each by a Spark job of its own.
+YEARS_AT_ONCE = 16
 
 
 class YearStore:
@@ -33,9 +36,12 @@ class YearStore:
         _write_text(self.spark, f"{state}/{MANIFEST}", json.dumps(years))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Starts the store with ``rows``, which have a ``year``; each value of the column ``batch`` gets files of its own."""
+        """Starts the store with ``rows``, which have a ``year``; each value of the column ``batch`` gets files of its own.
+
+        Large batches are split over several tasks.
+        """
         state = _new_build(self.root)
-        rows.repartition("year", batch).write.partitionBy("year", batch).parquet(f"{state}/data")
+        rows.hint("rebalance", "year", batch).write.partitionBy("year", batch).parquet(f"{state}/data")
         found = self.spark.read.parquet(f"{state}/data").select("year").distinct().collect()
         self.publish(state, {r["year"]: f"{state}/data/year={r['year']}" for r in found})
 
@@ -54,7 +60,8 @@ class YearStore:
     def compact(self, target_mb: int = TARGET_MB) -> list[int]:
         """Merges the files of years that have more than their size needs; returns the years written again.
 
-        Sizes are looked at again afterwards, as merged files take less room.
+        Files are joined where they lie, without a shuffle: a task reads whole files of one year,
+        about as many as make one new file. Sizes are looked at again afterwards, as merged files take less room.
         """
         written: set[int] = set()
         while True:
@@ -63,8 +70,12 @@ class YearStore:
             if not many:
                 return sorted(written)
             state, years = _new_build(self.root), self.years()
-            part = F.pmod(F.xxhash64("ingest_seq"), F.element_at(F.create_map(*[F.lit(v) for kv in many.items() for v in kv]), F.col("year")))
-            rows = self.read().where(F.col("year").isin(*many)).repartition(sum(many.values()), "year", part)
-            rows.write.partitionBy("year").parquet(f"{state}/data")
+
+            def merge(year: int) -> None:
+                rows = self.spark.read.parquet(years[year])
+                rows.coalesce(many[year]).write.parquet(f"{state}/data/year={year}")
+
+            with ThreadPoolExecutor(YEARS_AT_ONCE) as pool:
+                list(pool.map(merge, many))
             self.publish(state, years | {y: f"{state}/data/year={y}" for y in many})
             written |= set(many)

@@ -97,3 +97,19 @@ def test_compaction_keeps_every_row_and_readers_whole(spark, scratch):
     # A state without a manifest, as an interrupted run leaves it, is not opened.
     rows.limit(1).write.partitionBy("year").parquet(scratch + "/store/build-99990101T000000-cut/data")
     assert store.read().count() == 4005
+
+
+def test_large_batches_are_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")
+    try:
+        rows = spark.range(0, 40000, 1, 8).select(F.col("id").alias("ingest_seq"), F.sha2(F.col("id").cast("string"), 256).alias("text"),
+                                                  F.lit(2001).alias("year"), F.lit(1).alias("batch"))
+        store = YearStore(spark, scratch + "/store")
+        store.write(rows, "batch")
+        assert store.files().first()["files"] > 1
+    finally:
+        spark.conf.set(size, before)
+    assert store.compact() == [2001] and store.files().first()["files"] == 1
+    assert store.read().select("ingest_seq").distinct().count() == store.read().count() == 40000
