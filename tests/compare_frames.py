@@ -40,6 +40,9 @@ def frame_diff(got: pd.DataFrame, want: pd.DataFrame) -> str | None:
     if [c for c in cols if c not in want.columns]:
         return f"columns {cols} vs {list(want.columns)}"
     want = want[cols]
+    # Whole numbers come as floats from one side only if pandas has no other place for nulls: one kind sorts alike.
+    mixed = [c for c in cols if {got[c].dtype.kind, want[c].dtype.kind} in ({"i", "f"}, {"u", "f"})]
+    got, want = got.astype(dict.fromkeys(mixed, "float64")), want.astype(dict.fromkeys(mixed, "float64"))
     if len(got) != len(want):
         return f"rows {len(got)} vs {len(want)}"
 
