@@ -94,6 +94,15 @@ def test_merge_moves_no_stored_rows(spark, sf001, scratch):
     assert "Exchange" not in stored_side, plan
 
 
+def test_fetched_rows_are_moved_once_and_days_stay_together(spark, sf001, scratch):
+    store = seed_history(TB.read_observations(spark, sf001), scratch + "/h")
+    days = store.read().select("province_name", F.to_date("ts").alias("date"), F.input_file_name().alias("file")).distinct()
+    assert days.groupBy("province_name", "date").count().where("count > 1").isEmpty()
+    committed_increment(TB.read_fetch_results(spark, sf001)).write.parquet(scratch + "/increment")
+    plan = store.new_hours(spark.read.parquet(scratch + "/increment"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
 def test_incremental_mart_equals_full_rebuild(spark, sf001, scratch):
     from skyledger.plans.refresh import refresh_store
     from skyledger.sinks.mart_store import write_mart
