@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from skyledger import schema as S
+from skyledger.operators.clean import sort_tasks, sorted_history
 from skyledger.operators.history import one_row_per_key
 from skyledger.operators.sketch import may_be_among, may_repeat
 
@@ -32,3 +34,14 @@ def test_sketches_miss_no_key(spark):
     assert set(range(10)) <= set(repeated) and len(repeated) < 40
     among = [r["key"] for r in rows.where(may_be_among(spark.range(500, 600).toDF("key"), ["key"])).collect()]
     assert set(range(500, 600)) <= set(among) and len(among) < 120
+
+
+def test_a_large_history_is_sorted_by_many_tasks_in_one_order(spark):
+    hour = F.timestamp_seconds(F.col("id") * 17 % 3000 * 3600).cast("timestamp_ntz")
+    history = spark.range(0, 3000, 1, 4).select(F.concat(F.lit("place "), F.col("id") % 7).alias(S.PROVINCE),
+                                                F.when(F.col("id") % 50 > 0, hour).alias(S.TS))
+    ordered = sorted_history(history, rows=2_950_000)
+    assert ordered.rdd.getNumPartitions() == 30
+    got = [tuple(r) for r in ordered.collect()]
+    assert len(got) == 3000 and got == sorted(got, key=lambda r: (r[0], r[1] is None, str(r[1])))
+    assert [sort_tasks(n) for n in (0, 250_000, 174_000_000, 900_000_000)] == [1, 3, 200, 901]
