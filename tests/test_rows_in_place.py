@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from skyledger import schema as S
+from skyledger.operators import clean
 from skyledger.operators.clean import sort_tasks, sorted_history
 from skyledger.operators.history import one_row_per_key
 from skyledger.operators.sketch import may_be_among, may_repeat
+from skyledger.sinks.mart_store import RAW, write_mart
+from tests.helpers import observation_rows
 
 
 def _rows(spark):
@@ -45,3 +48,15 @@ def test_a_large_history_is_sorted_by_many_tasks_in_one_order(spark):
     got = [tuple(r) for r in ordered.collect()]
     assert len(got) == 3000 and got == sorted(got, key=lambda r: (r[0], r[1] is None, str(r[1])))
     assert [sort_tasks(n) for n in (0, 250_000, 174_000_000, 900_000_000)] == [1, 3, 200, 901]
+
+
+def test_a_year_of_the_mart_is_sorted_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_A_TASK", 50)
+    times = [f"2020-01-{day:02d} {hour:02d}:00" for day in range(1, 11) for hour in range(24)] + ["no time"]
+    landed = observation_rows(spark, [(i, "A", text, float(i), 0.0, 1.0, 1.0) for i, text in enumerate(times)])
+    mart = write_mart(spark, landed, scratch + "/mart")
+    files = mart.objects[RAW].groupBy(F.input_file_name()).agg(
+        F.count("*").alias("n"), F.min(S.TS).alias("first"), F.max(S.TS).alias("last")).orderBy("first").collect()
+    assert len(files) >= 4 and sum(f["n"] for f in files) == 240
+    assert all(a["last"] < b["first"] for a, b in zip(files, files[1:]))
+    assert (mart.rows_read, mart.rows_dropped) == (241, 1)
