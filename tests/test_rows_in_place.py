@@ -7,6 +7,7 @@ from skyledger.operators import clean
 from skyledger.operators.clean import sort_tasks, sorted_history
 from skyledger.operators.history import one_row_per_key
 from skyledger.operators.sketch import may_be_among, may_repeat
+from skyledger.sinks.history_store import buckets_of
 from skyledger.sinks.mart_store import RAW, write_mart
 from tests.helpers import observation_rows
 
@@ -60,3 +61,7 @@ def test_a_year_of_the_mart_is_sorted_by_several_tasks(spark, scratch, monkeypat
     assert len(files) >= 4 and sum(f["n"] for f in files) == 240
     assert all(a["last"] < b["first"] for a, b in zip(files, files[1:]))
     assert (mart.rows_read, mart.rows_dropped) == (241, 1)
+
+
+def test_large_stores_have_buckets_that_rows_are_sent_to_directly():
+    assert [buckets_of(n) for n in (0, 29_000_000, 174_000_000, 900_000_000)] == [16, 117, 200, 901]
